@@ -1,0 +1,64 @@
+"""Bounded-memory summaries computed in one pass.
+
+``heavy_hitters`` keeps a Misra-Gries summary of at most ``counters`` items
+per partition (Misra and Gries 1982; merged as in Agarwal et al.,
+"Mergeable Summaries", PODS 2012).  A summary never over-counts and
+under-counts any item by at most n/(counters+1), where n is the number of
+items summarised, so the merged estimate of every item lies within
+N/(counters+1) below its true count.  Partition summaries are merged by an
+ordinary grouped sum, so only ``counters`` rows per partition are shuffled
+however large the input.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _prune(counts: pd.Series, counters: int) -> pd.Series:
+    """Misra-Gries reduction: subtract the (counters+1)-th largest count, keep positives."""
+    if len(counts) <= counters:
+        return counts
+    cut = counts.nlargest(counters + 1).iloc[-1]
+    kept = counts[counts > cut] - cut
+    return kept
+
+
+def _summaries(counters: int):
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc = pd.Series(dtype="int64")
+        total = 0
+        for pdf in batches:
+            items = pdf["item"].dropna()
+            total += len(items)
+            if not len(items):
+                continue
+            vc = items.value_counts()
+            acc = vc if acc.empty else acc.add(vc, fill_value=0).astype("int64")
+            acc = _prune(acc, counters)
+        out = pd.DataFrame({"item": acc.index.astype(object), "count": acc.values.astype("int64"), "total": 0})
+        yield out
+        yield pd.DataFrame({"item": [None], "count": [0], "total": [total]})
+
+    return summarize
+
+
+def heavy_hitters(df: DataFrame, column: str, *, report_share: float, counters: int = 10_000) -> DataFrame:
+    """Items of ``column`` whose estimated count is at least ``report_share`` of all non-NULL items.
+
+    Returns ``(item column, count)`` where count is the merged Misra-Gries
+    estimate.  With ``counters`` = c, every item with true share at least
+    ``report_share + 1/(c+1)`` is reported and no item with a true share
+    below ``report_share`` is.
+    """
+    items = df.select(F.col(column).cast("string").alias("item")).where(F.col("item").isNotNull())
+    summary = items.mapInPandas(_summaries(counters), "item string, count long, total long")
+    merged = summary.groupBy("item").agg(F.sum("count").alias("count"), F.sum("total").alias("total"))
+    n = merged.where(F.col("item").isNull()).select("total").scalar()
+    return merged.where(
+        F.col("item").isNotNull() & (F.col("count") >= n * F.lit(report_share))
+    ).select(F.col("item").alias(column), "count")
