@@ -42,18 +42,21 @@ def spark():
     s.stop()
 
 
-@pytest.fixture(scope="session")
-def duck():
+def duck_for(path: str):
     import duckdb
 
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    base = folder("sf0.01")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}/{t}.parquet')")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck():
+    return duck_for(folder("sf0.01"))
+
+
 def _norm_value(v):
     if v is None:
         return None
