@@ -204,8 +204,24 @@ def read_csv_feed(files: DataFrame, columns: list[str] | None = None) -> Quarant
 
 
 def read_csv_inferred(spark: SparkSession, paths: list[str] | str, **options: str) -> DataFrame:
-    """CSV files with a header, column types inferred from the data by the reader."""
-    return spark.read.options(header="true", inferSchema="true", **options).csv(paths)
+    """CSV files with a header, column types inferred from the data by the reader.
+
+    The reader infers the types in one pass; the files are then read as text
+    and each column converted with ``try_cast``, so a value that does not fit
+    its column's type (a misaligned or damaged row) becomes NULL instead of
+    failing the whole read.
+    """
+    reader = spark.read.options(header="true", **options)
+    inferred = reader.option("inferSchema", "true").csv(paths).schema
+    text = reader.option("inferSchema", "false").csv(paths)
+    return text.select(
+        *[
+            F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name)
+            if not isinstance(f.dataType, T.StringType)
+            else F.col(f"`{f.name}`")
+            for f in inferred.fields
+        ]
+    )
 
 
 # -- XML ----------------------------------------------------------------------
