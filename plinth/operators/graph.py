@@ -114,22 +114,23 @@ def top_ranked(df: DataFrame, k: int, order: list, columns: list[str]) -> DataFr
 
 
 def degrees(links: DataFrame) -> DataFrame:
-    """Per name: links it starts, links it receives, distinct other names it touches."""
+    """Per name: links it starts, links it receives, distinct other names it touches.
+
+    Both ends of every link are counted in one aggregation (a self-link
+    once at each end), then joined with the counterpart counts.
+    """
     u = usable_links(links)
-    out_l = u.groupBy(F.col("source").alias("name")).agg(F.count(F.lit(1)).alias("out_links"))
-    in_l = u.groupBy(F.col("target").alias("name")).agg(F.count(F.lit(1)).alias("in_links"))
-    cp = counterparts(links)
-    names = endpoint_names(u)
-    return (
-        names.join(out_l, "name", "left")
-        .join(in_l, "name", "left")
-        .join(cp, "name", "left")
-        .select(
-            "name",
-            F.coalesce("out_links", F.lit(0)).cast("long").alias("out_links"),
-            F.coalesce("in_links", F.lit(0)).cast("long").alias("in_links"),
-            F.coalesce("counterparts", F.lit(0)).cast("long").alias("counterparts"),
-        )
+    ends = u.select(
+        F.explode(F.array(
+            F.struct(F.col("source").alias("name"), F.lit(1).alias("o"), F.lit(0).alias("i")),
+            F.struct(F.col("target").alias("name"), F.lit(0).alias("o"), F.lit(1).alias("i")),
+        )).alias("e")
+    ).select("e.*")
+    counts = ends.groupBy("name").agg(
+        F.sum("o").cast("long").alias("out_links"), F.sum("i").cast("long").alias("in_links")
+    )
+    return counts.join(counterparts(links), "name", "left").select(
+        "name", "out_links", "in_links", F.coalesce("counterparts", F.lit(0)).cast("long").alias("counterparts")
     )
 
 

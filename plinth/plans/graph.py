@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plinth.operators import graph as ops
+from plinth.operators.components import connected_components
 from plinth.session import read_table
 
 
@@ -253,3 +254,25 @@ SELECT * FROM (
   SELECT CAST(row_number() OVER (ORDER BY counterparts DESC, name) AS INTEGER) AS rank, name, counterparts
   FROM c) WHERE rank <= 20
 """
+
+
+def party_name_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The name-to-id table behind ``index_graph``: every register and link name with its 64-bit id."""
+    return name_index(spark, folder)
+
+
+def party_components_propagation(spark: SparkSession, folder: str) -> DataFrame:
+    """``party_components`` computed by min-label propagation instead of star rounds.
+
+    Propagation needs as many rounds as the graph's diameter, so it is the
+    slower method on long chains; it serves as an independent check of the
+    default algorithm, and both must give the same labels.
+    """
+    lk = links(spark, folder)
+    vertices = ops.graph_vertices(parties(spark, folder), lk)
+    edges = ops.usable_links(lk).select(F.col("source").alias("src"), F.col("target").alias("dst"))
+    labels = connected_components(vertices.select(F.col("name").alias("id")), edges, algorithm="propagation", max_rounds=512)
+    return labels.select(F.col("id").alias("name"), "component")
+
+
+PARTY_COMPONENTS_PROPAGATION_SQL = PARTY_COMPONENTS_SQL

@@ -82,10 +82,19 @@ SELECT partition, "offset", key, event, trainId, line, stopTime, passengerOn, pa
 """
 
 
-def passenger_json_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Undecodable non-NULL values with their message position: the error records of decoding."""
+def passenger_decode_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """The error records of JSON decoding: one per undecodable non-NULL value, raw text kept."""
+    from plinth.sources.feeds import error_records
+
     _, rejected = ops.decode_passengers(topic(spark, folder))
-    return rejected
+    return error_records(spark, rejected)
+
+
+PASSENGER_DECODE_ERRORS_VALUES_SQL = f"""
+WITH {DECODED_CTE}
+SELECT value FROM passenger_messages
+WHERE value IS NOT NULL AND ("partition", "offset") NOT IN (SELECT ("partition", "offset") FROM decoded)
+"""
 
 
 def encode_passenger_json(spark: SparkSession, folder: str) -> DataFrame:

@@ -161,21 +161,27 @@ def dedup(
     Each batch keeps its first delivery per value, anti-joins the digests
     against the ledger of earlier batches only (a replayed batch is never
     filtered by its own entries), and rewrites its own output and ledger
-    partitions.  Digests are uniformly spread, so the anti-join shuffles
-    evenly however skewed the values are.
+    partitions.  The ledger is probed with the batch's digests, so a batch
+    costs a scan of the ledger, not a shuffle of it; digests are uniformly
+    spread, so any shuffle is even however skewed the values are.
     """
     spark = source.sparkSession
     out = BatchTable(spark, sink_path, MESSAGE_OUT_SCHEMA)
     ledger = BatchTable(spark, ledger_path, LEDGER_SCHEMA)
 
     def batch(df: DataFrame, batch_id: int) -> None:
+        candidates = first_deliveries(df).persist()
         seen = ledger.before(batch_id).select("digest")
         if prior_ledger is not None:
             seen = seen.unionByName(prior_ledger.select("digest"))
-        fresh = first_deliveries(df).join(seen, "digest", "left_anti").persist()
+        # Probe the ledger with this batch's digests: the ledger is only
+        # scanned, and the batch side is what gets shuffled or broadcast.
+        already = seen.join(candidates.select("digest"), "digest", "left_semi")
+        fresh = candidates.join(already, "digest", "left_anti").persist()
         out.write(fresh, batch_id)
         ledger.write(fresh.select("digest", F.col("timestamp").alias("first_seen")), batch_id)
         fresh.unpersist()
+        candidates.unpersist()
 
     return _start(source, checkpoint, trigger, batch_fn=batch)
 

@@ -95,3 +95,22 @@ def test_sorted_outputs_are_sorted(spark):
     names = [(r.last_name, r.first_name) for r in accounts.people_sorted_by_name(spark, folder()).collect()]
     key = lambda t: tuple((x is not None, x or "") for x in t)
     assert names == sorted(names, key=key)
+
+
+def test_propagation_matches_star(spark, duck):
+    assert_same(graph.party_components_propagation(spark, folder()), duck, graph.PARTY_COMPONENTS_SQL)
+
+
+def test_decode_errors_are_the_undecodable_values(spark, duck):
+    got = sorted(r.value for r in messages.passenger_decode_errors(spark, folder()).collect())
+    want = sorted(r[0] for r in duck.execute(messages.PASSENGER_DECODE_ERRORS_VALUES_SQL).fetchall())
+    assert got == want
+
+
+def test_name_ids_are_distinct_and_cover_all_names(spark, duck):
+    ids = graph.party_name_ids(spark, folder())
+    names = duck.execute(
+        "SELECT count(*) FROM (SELECT name FROM parties UNION SELECT source FROM party_links WHERE source IS NOT NULL "
+        "UNION SELECT target FROM party_links WHERE target IS NOT NULL)"
+    ).fetchall()[0][0]
+    assert ids.count() == names == ids.select("id").distinct().count()
