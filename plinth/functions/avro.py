@@ -6,14 +6,16 @@ strings as their UTF-8 byte length in that form followed by the bytes.
 
 Encoding is a pure column expression, so it runs inside whole-stage codegen
 on any Spark build, with or without the spark-avro module.  Decoding needs
-running byte offsets, so it is an Arrow-batched pandas UDF; each datum is
-walked once and checked to be neither cut short nor followed by extra bytes.
+running byte offsets, so it is one Arrow-batched ``mapInPandas`` pass that
+reads each field for the whole batch at once with numpy; every datum is
+checked to be neither cut short nor followed by extra bytes.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,29 +29,29 @@ def zigzag(n: Column) -> Column:
     return F.shiftleft(n, 1).bitwiseXOR(F.shiftright(n, 63))
 
 
-def _ushr(z: Column, bits: Column) -> Column:
-    return F.call_function("shiftrightunsigned", z, bits)
+def varint(z: Column, max_bytes: int = 10) -> Column:
+    """Unsigned LEB128 bytes of a 64-bit value (7 bits per byte, low group first).
 
-
-def varint(z: Column) -> Column:
-    """Unsigned LEB128 bytes of a 64-bit value (7 bits per byte, low group first)."""
-    groups = F.filter(
-        F.sequence(F.lit(0), F.lit(9)),
-        lambda i: (i == 0) | (_ushr(z, i * 7) != 0),
-    )
-    def byte_hex(i: Column) -> Column:
-        low = _ushr(z, i * 7).bitwiseAND(F.lit(0x7F))
-        more = (i < 9) & (_ushr(z, (i + 1) * 7) != 0)
-        return F.lpad(F.hex(low.bitwiseOR(F.when(more, F.lit(0x80)).otherwise(F.lit(0)))), 2, "0")
-
-    return F.unhex(F.array_join(F.transform(groups, byte_hex), ""))
+    Unrolled into one plain expression per byte, so it compiles into
+    whole-stage code; ``max_bytes`` is 5 for 32-bit fields, 10 for 64-bit.
+    """
+    parts = []
+    for i in range(max_bytes):
+        group = F.shiftrightunsigned(z, 7 * i)
+        more = F.shiftrightunsigned(z, 7 * (i + 1)) != 0 if i < 9 else F.lit(False)
+        byte = group.bitwiseAND(F.lit(0x7F)).bitwiseOR(F.when(more, F.lit(0x80)).otherwise(F.lit(0)))
+        present = F.lit(True) if i == 0 else (group != 0)
+        parts.append(F.when(present, F.lpad(F.hex(byte), 2, "0")).otherwise(F.lit("")))
+    return F.unhex(F.concat(*parts))
 
 
 def encode_field(c: Column, kind: str) -> Column:
-    if kind in (INT, LONG):
+    if kind == INT:
+        return varint(zigzag(c), 5)
+    if kind == LONG:
         return varint(zigzag(c))
     if kind == STRING:
-        return F.concat(varint(zigzag(F.octet_length(c))), F.encode(c, "UTF-8"))
+        return F.concat(varint(zigzag(F.octet_length(c)), 5), F.encode(c, "UTF-8"))
     raise ValueError(f"unsupported field kind {kind!r}")
 
 
@@ -58,80 +60,106 @@ def encode_record(fields: list[tuple[Column, str]]) -> Column:
     return F.concat(*[encode_field(c, kind) for c, kind in fields])
 
 
-def _read_varint(buf: bytes, pos: int) -> tuple[int, int]:
-    shift = 0
-    result = 0
-    while True:
-        if pos >= len(buf):
-            raise ValueError("datum cut short")
-        b = buf[pos]
-        pos += 1
-        result |= (b & 0x7F) << shift
-        if not b & 0x80:
+def _read_varints(buf: np.ndarray, pos: np.ndarray, ends: np.ndarray, bad: np.ndarray) -> np.ndarray:
+    """Read one zig-zag varint per datum at ``pos`` (advanced in place); flag overruns in ``bad``."""
+    result = np.zeros(len(pos), dtype=np.uint64)
+    done = np.zeros(len(pos), dtype=bool)
+    for k in range(10):
+        live = ~done
+        if not live.any():
             break
-        shift += 7
-        if shift > 63:
-            raise ValueError("varint too long")
-    return (result >> 1) ^ -(result & 1), pos
+        at = np.minimum(pos, len(buf) - 1)
+        b = buf[at].astype(np.uint64)
+        bad |= live & (pos >= ends)
+        result[live] |= (b[live] & np.uint64(0x7F)) << np.uint64(7 * k)
+        pos[live] += 1
+        done |= live & ((b & np.uint64(0x80)) == 0)
+    bad |= ~done
+    return (result >> np.uint64(1)).astype(np.int64) ^ -((result & np.uint64(1)).astype(np.int64))
 
 
-def _decode_one(buf: bytes, kinds: list[str]) -> list:
-    pos = 0
-    out = []
+def decode_datums(values: list, kinds: list[str]) -> tuple[list[list], list]:
+    """Decode a batch of datums field by field, vectorised across the batch.
+
+    Returns one value list per field and one error (or None) per datum.
+    """
+    n = len(values)
+    present = np.array([v is not None for v in values], dtype=bool)
+    raw = [bytes(v) if v is not None else b"" for v in values]
+    lens = np.fromiter((len(v) for v in raw), dtype=np.int64, count=n)
+    data = b"".join(raw)
+    buf = np.frombuffer(data + b"\x00" * 16, dtype=np.uint8)
+    ends = np.cumsum(lens)
+    pos = ends - lens
+    short = np.zeros(n, dtype=bool)
+    invalid = np.zeros(n, dtype=bool)
+    out: list[list] = []
     for kind in kinds:
-        v, pos = _read_varint(buf, pos)
+        v = _read_varints(buf, pos, ends, short)
         if kind == STRING:
-            if v < 0 or pos + v > len(buf):
-                raise ValueError("datum cut short")
-            out.append(buf[pos : pos + v].decode("utf-8"))
-            pos += v
-        elif kind == INT:
-            if not -(2**31) <= v < 2**31:
-                raise ValueError("int out of range")
-            out.append(v)
+            invalid |= v < 0
+            short |= pos + np.maximum(v, 0) > ends
+            texts = []
+            for i in range(n):
+                if short[i] or invalid[i] or not present[i]:
+                    texts.append(None)
+                    continue
+                try:
+                    texts.append(data[pos[i] : pos[i] + v[i]].decode("utf-8"))
+                except UnicodeDecodeError:
+                    invalid[i] = True
+                    texts.append(None)
+            pos += np.where(short | invalid, 0, np.maximum(v, 0))
+            out.append(texts)
         else:
+            if kind == INT:
+                invalid |= (v < -(2**31)) | (v >= 2**31)
             out.append(v)
-    if pos != len(buf):
-        raise ValueError("bytes left over after datum")
-    return out
+    leftover = pos != ends
+    errors: list = [None] * n
+    for i in np.flatnonzero(~present | short | invalid | leftover):
+        if not present[i]:
+            errors[i] = "NULL datum"
+        elif short[i]:
+            errors[i] = "datum cut short"
+        elif invalid[i]:
+            errors[i] = "invalid value in datum"
+        else:
+            errors[i] = "bytes left over after datum"
+    return out, errors
 
 
 _SPARK_KIND = {INT: T.IntegerType(), LONG: T.LongType(), STRING: T.StringType()}
 
 
-def decoder(fields: list[tuple[str, str]]):
-    """A pandas UDF decoding datums into ``struct<fields..., _error string>``.
+def decode_frame(df: DataFrame, value: str, fields: list[tuple[str, str]]) -> DataFrame:
+    """Decode the datums in column ``value`` into the record fields plus ``_error``.
 
-    A malformed datum gives NULL fields and the reason in ``_error``, so the
-    caller can quarantine it or fail.
+    One Arrow-batched pass over the rows (``mapInPandas``); the other
+    columns pass through.  A malformed datum gives NULL fields and its
+    reason in ``_error``, so the caller can quarantine it or fail.
     """
-    names = [n for n, _ in fields]
-    kinds = [k for _, k in fields]
+    keep = [f for f in df.schema.fields if f.name != value]
     schema = T.StructType(
-        [T.StructField(n, _SPARK_KIND[k]) for n, k in fields] + [T.StructField("_error", T.StringType())]
+        keep + [T.StructField(n, _SPARK_KIND[k]) for n, k in fields] + [T.StructField("_error", T.StringType())]
     )
-
-    @F.pandas_udf(schema)
-    def decode(datums: pd.Series) -> pd.DataFrame:
-        cols: dict[str, list] = {n: [] for n in names}
-        errors: list = []
-        for d in datums:
-            try:
-                if d is None:
-                    raise ValueError("NULL datum")
-                vals = _decode_one(bytes(d), kinds)
-                err = None
-            except (ValueError, UnicodeDecodeError) as e:
-                vals = [None] * len(names)
-                err = str(e)
-            for n, v in zip(names, vals):
-                cols[n].append(v)
-            errors.append(err)
-        out = pd.DataFrame({n: pd.Series(cols[n], dtype="object") for n in names})
-        for n, k in fields:
-            if k in (INT, LONG):
-                out[n] = pd.array(cols[n], dtype="Int32" if k == INT else "Int64")
-        out["_error"] = pd.Series(errors, dtype="object")
-        return out
-
-    return decode
+    names = [n for n, _ in fields]
+    kinds = [k for _, k in fields]
+    keep_names = [f.name for f in keep]
+
+    def decode(batches):
+        for pdf in batches:
+            cols, errors = decode_datums(list(pdf[value]), kinds)
+            out = pdf[keep_names].copy()
+            ok = np.array([e is None for e in errors], dtype=bool)
+            for name, kind, vals in zip(names, kinds, cols):
+                if kind == STRING:
+                    out[name] = pd.Series(vals, dtype="object", index=pdf.index)
+                else:
+                    arr = pd.array(np.asarray(vals), dtype="Int32" if kind == INT else "Int64")
+                    arr[~ok] = pd.NA
+                    out[name] = pd.Series(arr, index=pdf.index)
+            out["_error"] = pd.Series(errors, dtype="object", index=pdf.index)
+            yield out
+
+    return df.mapInPandas(decode, schema)

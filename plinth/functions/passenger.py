@@ -41,7 +41,11 @@ def parse_json(value: Column) -> tuple[Column, Column]:
     right JSON types (a quoted number does not count) and an ISO-8601 UTC
     stopTime.  Extra fields and white space between tokens are ignored.
     """
-    p = F.from_json(value, _WIRE, _JSON_OPTIONS)
+    return _checked(value, F.from_json(value, _WIRE, _JSON_OPTIONS))
+
+
+def _checked(value: Column, p: Column) -> tuple[Column, Column]:
+    """Record and verdict from a value and its permissive parse ``p``."""
     stop = p["stopTime"]
     ts = F.try_to_timestamp(stop, F.lit(_ISO_PATTERN))
     ok = (
@@ -77,10 +81,13 @@ def decode_json(messages: DataFrame, value: str = "value", keep: list[str] | Non
     NULL values are dropped silently.
     """
     keep = keep or []
-    rec, ok = parse_json(F.col(value))
-    staged = messages.where(F.col(value).isNotNull()).select(
-        *keep, F.col(value).alias("_raw"), rec.alias("_rec"), ok.alias("_ok")
+    # Parse once per row: a generator's output cannot be inlined into the
+    # filters above it, so the JSON is not re-parsed for every field check.
+    parsed = messages.where(F.col(value).isNotNull()).select(
+        *keep, F.col(value).alias("_raw"), F.inline(F.array(F.struct(F.from_json(F.col(value), _WIRE, _JSON_OPTIONS).alias("_p"))))
     )
+    rec, ok = _checked(F.col("_raw"), F.col("_p"))
+    staged = parsed.select(*keep, "_raw", rec.alias("_rec"), ok.alias("_ok"))
     records = staged.where("_ok").select(*keep, *[F.col("_rec")[f].alias(f) for f in FIELDS])
     rejected = staged.where(~F.col("_ok")).select(*keep, F.col("_raw").alias(value))
     return records, rejected

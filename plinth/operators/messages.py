@@ -102,17 +102,15 @@ def decode_avro(datums: DataFrame, keep: list[str]) -> tuple[DataFrame, DataFram
 
     Rejected rows carry ``keep``, the raw datum and the reason in ``error``.
     """
-    dec = avro.decoder(PASSENGER_AVRO)
-    staged = datums.select(*keep, F.col("value").alias("_raw"), dec(F.col("value")).alias("_d"))
-    records = staged.where(F.col("_d._error").isNull()).select(
+    staged = avro.decode_frame(
+        datums.select(*keep, "value", F.col("value").alias("_raw")), "value", PASSENGER_AVRO
+    )
+    records = staged.where(F.col("_error").isNull()).select(
         *keep,
-        *[
-            (F.timestamp_millis(F.col("_d.stopTime")) if f == "stopTime" else F.col("_d")[f]).alias(f)
-            for f in FIELDS
-        ],
+        *[(F.timestamp_millis(F.col(f)) if f == "stopTime" else F.col(f)).alias(f) for f in FIELDS],
     )
-    rejected = staged.where(F.col("_d._error").isNotNull()).select(
-        *keep, F.col("_raw").alias("value"), F.col("_d._error").alias("error")
+    rejected = staged.where(F.col("_error").isNotNull()).select(
+        *keep, F.col("_raw").alias("value"), F.col("_error").alias("error")
     )
     return records, rejected
 

@@ -109,11 +109,25 @@ def _json_parse(line: Column, schema: T.StructType) -> tuple[Column, Column]:
     return parsed, F.coalesce(ok, F.lit(False))
 
 
+def parse_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
+    """Add ``expr`` as column ``name``, evaluated once per row.
+
+    The value comes out of a one-element generator, whose output cannot be
+    inlined into later filters and projections, so an expensive parse is not
+    repeated for every field that is read from it.
+    """
+    return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))
+
+
 def json_lines(files: DataFrame, schema: T.StructType = BOOK_JSON_SCHEMA) -> DataFrame:
     """Non-blank lines with their parse and verdict: file columns, pos, line, rec, ok."""
     lines = _lines(files).where(F.trim("line") != "")
-    rec, ok = _json_parse(F.col("line"), schema)
-    return lines.withColumn("rec", rec).withColumn("ok", ok)
+    full = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
+    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "dateFormat": DATE_FORMAT}
+    lines = parse_once(lines, F.from_json("line", full, opts), "rec")
+    t = F.trim("line")
+    ok = t.startswith("{") & t.endswith("}") & F.col("rec").isNotNull() & F.col("rec")[CORRUPT].isNull()
+    return lines.withColumn("ok", F.coalesce(ok, F.lit(False)))
 
 
 def read_json_feed(files: DataFrame, schema: T.StructType = BOOK_JSON_SCHEMA) -> Quarantined:
@@ -247,9 +261,10 @@ def _xml_parse(element: Column, fields: list[str]) -> tuple[Column, Column]:
 
 def xml_records(files: DataFrame, fields: list[str] = BOOK_XML_FIELDS) -> DataFrame:
     """Elements with their text-typed parse and verdict: file columns, pos, element, rec, ok."""
-    staged = xml_elements(files)
-    rec, ok = _xml_parse(F.col("element"), fields)
-    return staged.withColumn("rec", rec).withColumn("ok", ok)
+    rec, _ = _xml_parse(F.col("element"), fields)
+    staged = parse_once(xml_elements(files), rec, "rec")
+    ok = F.col("rec").isNotNull() & F.col("rec")[CORRUPT].isNull()
+    return staged.withColumn("ok", F.coalesce(ok, F.lit(False)))
 
 
 def read_xml_feed(files: DataFrame) -> Quarantined:
