@@ -216,7 +216,10 @@ def shared_ip_account_pairs(logins: DataFrame, max_persons: int = 50) -> DataFra
     Only IPs with at most ``max_persons`` persons take part, so each IP
     yields at most max_persons * (max_persons - 1) / 2 pairs.
     """
-    pc = ip_person_counts(logins, max_persons)
+    # Partitioned by ip once: both sides of the self-join read the same
+    # exchange, and the join needs no further shuffle.  Every remaining ip
+    # has at most max_persons rows, so the partitioning cannot skew.
+    pc = ip_person_counts(logins, max_persons).repartition("ip")
     a = pc.select("ip", F.col("person_id").alias("person_a"), F.col("n").alias("n_a"))
     b = pc.select("ip", F.col("person_id").alias("person_b"), F.col("n").alias("n_b"))
     return (

@@ -99,3 +99,26 @@ def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     cols = [c for c in df.columns if c not in keys and c != "batch_id"]
     best = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_r"))
     return best.select(*keys, *[F.col("_r")[c].alias(c) for c in cols])
+
+
+def message_sink(
+    df: DataFrame,
+    checkpoint: str,
+    fmt: str = "kafka",
+    path: str | None = None,
+    trigger: dict | None = None,
+    **options: str,
+):
+    """Write a keyed message stream to a topic or a file sink; returns the ``StreamingQuery``.
+
+    With ``fmt="kafka"`` the ``key`` and ``value`` columns are sent (value as
+    UTF-8 text or bytes) with ``options`` such as ``kafka.bootstrap.servers``
+    and ``topic``; Kafka delivery is at least once.  File formats give
+    Spark's exactly-once file sink at ``path``.
+    """
+    w = df.writeStream.option("checkpointLocation", checkpoint).options(**options)
+    if trigger:
+        w = w.trigger(**trigger)
+    if fmt == "kafka":
+        return w.format("kafka").start()
+    return w.format(fmt).start(path)
