@@ -1,5 +1,9 @@
 """Bounded-memory summaries computed in one pass.
 
+``approx_distinct`` is HyperLogLog written as ordinary aggregations over a
+table of registers: a fixed footprint of m registers per group and constant
+work per row.
+
 ``heavy_hitters`` keeps a Misra-Gries summary of at most ``counters`` items
 per partition (Misra and Gries 1982; merged as in Agarwal et al.,
 "Mergeable Summaries", PODS 2012).  A summary never over-counts and
@@ -62,3 +66,52 @@ def heavy_hitters(df: DataFrame, column: str, *, report_share: float, counters:
     return merged.where(
         F.col("item").isNotNull() & (F.col("count") >= n * F.lit(report_share))
     ).select(F.col("item").alias(column), "count")
+
+
+def hll_registers(df: DataFrame, column: str, keys: list[str], precision: int = 16) -> DataFrame:
+    """HyperLogLog registers of ``column`` per group: ``(keys..., register, rank)``.
+
+    Each non-NULL value is hashed to 64 bits (xxHash64); the top
+    ``precision`` bits pick one of m = 2^precision registers and the rank
+    is one plus the number of leading zeros of the remaining bits.  A
+    register keeps its largest rank, so partial aggregation leaves at most
+    m rows per group per task, whatever the input size, and the work per
+    row is a hash and a few bit operations.
+    """
+    h = F.xxhash64(F.col(column))
+    rest = F.shiftleft(h, precision)
+    leading_zeros = F.when(rest == 0, F.lit(64)).otherwise(F.lit(64) - F.length(F.bin(rest)))
+    rank = F.least(leading_zeros + 1, F.lit(64 - precision + 1))
+    return (
+        df.where(F.col(column).isNotNull())
+        .select(*keys, F.shiftrightunsigned(h, 64 - precision).alias("register"), rank.alias("rank"))
+        .groupBy(*keys, "register")
+        .agg(F.max("rank").alias("rank"))
+    )
+
+
+def hll_estimate(registers: DataFrame, keys: list[str], precision: int = 16) -> DataFrame:
+    """Distinct-count estimate per group from its registers (Flajolet et al., 2007).
+
+    The harmonic-mean estimate, switching to linear counting while it is at
+    most 2.5 m and some register is still empty.  With 64-bit hashes no
+    large-range correction is needed.  Relative standard error is
+    1.04 / sqrt(m): 0.41% for the default m = 65,536.
+    """
+    m = float(2**precision)
+    alpha = 0.7213 / (1 + 1.079 / m)
+    agg = registers.groupBy(*keys).agg(
+        F.coalesce(F.sum(F.pow(F.lit(2.0), -F.col("rank"))), F.lit(0.0)).alias("_s"),
+        F.count(F.lit(1)).alias("_filled"),
+    )
+    zeros = F.lit(m) - F.col("_filled")
+    raw = F.lit(alpha * m * m) / (F.col("_s") + zeros)
+    linear = F.lit(m) * F.log(F.lit(m) / zeros)
+    est = F.when((raw <= F.lit(2.5 * m)) & (zeros > 0), linear).otherwise(raw)
+    return agg.select(*keys, est.alias("estimate"))
+
+
+def approx_distinct(df: DataFrame, column: str, keys: list[str] | None = None, precision: int = 16) -> DataFrame:
+    """Estimated distinct non-NULL values of ``column`` per group of ``keys`` (one row if none)."""
+    keys = keys or []
+    return hll_estimate(hll_registers(df, column, keys, precision), keys, precision)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from plinth.operators import accounts as ops
 from plinth.operators.components import connected_components
 from plinth.operators.records import LOGIN, PERSON, conform
-from plinth.operators.sketches import heavy_hitters
+from plinth.operators.sketches import approx_distinct, heavy_hitters
 from plinth.session import read_table
 
 
@@ -255,8 +255,9 @@ def multi_account_clusters(spark: SparkSession, folder: str, max_persons: int =
 # -- estimates -------------------------------------------------------------------
 
 def approx_distinct_ips(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct IPs by HyperLogLog++ at 0.5% relative standard error (~48 KB of registers)."""
-    return logins(spark, folder).agg(F.approx_count_distinct("ip", rsd=0.005).cast("double").alias("ips"))
+    """Distinct IPs by HyperLogLog over 65,536 registers (0.41% relative standard error)."""
+    est = approx_distinct(logins(spark, folder), "ip")
+    return est.select(F.col("estimate").cast("double").alias("ips"))
 
 
 APPROX_DISTINCT_IPS_SQL = "SELECT CAST(count(DISTINCT ip) AS DOUBLE) AS ips FROM logins"

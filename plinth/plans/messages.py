@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from plinth.functions.hashing import sha256_bytes, sha256_hex
 from plinth.operators import messages as ops
+from plinth.operators.sketches import approx_distinct
 from plinth.session import read_table
 
 KEEP = ["partition", "offset", "key"]
@@ -205,9 +206,10 @@ def parse_json_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_events_per_line(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct events per decoded line by HyperLogLog++ (0.5% relative standard error)."""
+    """Distinct events per decoded line by HyperLogLog over 65,536 registers per line."""
     records, _ = ops.decode_passengers(topic(spark, folder), [])
-    return records.groupBy("line").agg(F.approx_count_distinct("event", rsd=0.005).cast("double").alias("events"))
+    est = approx_distinct(records, "event", ["line"])
+    return est.select("line", F.col("estimate").cast("double").alias("events"))
 
 
 def approx_boarding_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,3 +46,15 @@ def test_boarding_quantile_ranks(spark, duck):
         for q, v in ((0.5, got[line].p50), (0.9, got[line].p90)):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert any(abs(r - q * n) <= 0.01 * n + 1 for r in ranks), (line, q, v)
+
+
+def test_hll_across_ranges(spark):
+    """Linear-counting and harmonic-mean ranges both stay within 2% (made-up ids)."""
+    from plinth.operators.sketches import approx_distinct
+
+    empty = spark.createDataFrame([], "v string")
+    assert approx_distinct(empty, "v").first().estimate == 0.0
+    for n in (1, 1_000, 150_000, 400_000, 1_500_000):
+        df = spark.range(n).selectExpr("concat('id-', id) AS v")
+        est = approx_distinct(df, "v").first().estimate
+        assert abs(est - n) <= 0.02 * n, (n, est)
