@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plinth.operators.ordering import previous_in_key
+
 
 def distinct_ip_persons(logins: DataFrame) -> DataFrame:
     """Each distinct (ip, person_id) pair, NULLs forming their own values."""
@@ -176,18 +178,19 @@ def ip_switches(logins: DataFrame) -> DataFrame:
     """Logins whose ip differs from the same person's previous login.
 
     Exact repeats are removed first; each person's logins are ordered by
-    timestamp, then ip.
+    timestamp, then ip.  The previous login is found per hour of each
+    person's logins and stitched across hours
+    (:func:`plinth.operators.ordering.previous_in_key`), so a person with a
+    huge share of all logins is spread over many tasks.
     """
-    from pyspark.sql import Window
-
     clean = (
         logins.where(F.col("person_id").isNotNull() & F.col("ip").isNotNull() & F.col("timestamp").isNotNull())
         .select("person_id", "timestamp", "ip")
         .distinct()
     )
-    w = Window.partitionBy("person_id").orderBy("timestamp", "ip")
+    hour = F.floor(F.unix_micros("timestamp") / F.lit(3_600_000_000))
     return (
-        clean.withColumn("previous_ip", F.lag("ip").over(w))
+        previous_in_key(clean, "person_id", ["timestamp", "ip"], "ip", "previous_ip", hour)
         .where(F.col("previous_ip").isNotNull() & (F.col("previous_ip") != F.col("ip")))
         .select("person_id", "timestamp", "ip", "previous_ip")
     )
