@@ -69,7 +69,7 @@ def files_from_paths(spark: SparkSession, paths: list[str] | str, fmt: str) -> D
     received_at is the file's modification time; file_id is a stable hash of
     the path.
     """
-    raw = spark.read.option("wholetext", "true").text(paths)
+    raw = spark.read.text(paths, wholetext=True)
     return raw.select(
         F.xxhash64(F.col("_metadata.file_path")).alias("file_id"),
         F.col("_metadata.file_path").alias("path"),
