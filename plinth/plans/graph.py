@@ -276,3 +276,9 @@ def party_components_propagation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 PARTY_COMPONENTS_PROPAGATION_SQL = PARTY_COMPONENTS_SQL
+
+
+def run_index_graph(spark: SparkSession, folder: str, ids_path: str, links_path: str) -> None:
+    """Write the name-to-id table and the links rewritten to ids; fails before writing on a collision."""
+    name_index(spark, folder).write.mode("overwrite").parquet(ids_path)
+    ops.indexed_links(links(spark, folder)).write.mode("overwrite").parquet(links_path)

@@ -225,3 +225,16 @@ def approx_boarding_quantiles(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
         .select("line", "n", F.col("_q")[0].cast("int").alias("p50"), F.col("_q")[1].cast("int").alias("p90"))
     )
+
+
+def run_decode(spark: SparkSession, folder: str, records_path: str, errors_path: str) -> dict[str, int]:
+    """Write the decoded records and one error record per undecodable non-NULL value; return both counts."""
+    from plinth.sources.feeds import error_records
+
+    records, rejected = ops.decode_passengers(topic(spark, folder))
+    records.write.mode("overwrite").parquet(records_path)
+    error_records(spark, rejected).write.mode("overwrite").parquet(errors_path)
+    return {
+        "records": spark.read.parquet(records_path).count(),
+        "errors": spark.read.parquet(errors_path).count(),
+    }

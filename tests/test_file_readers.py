@@ -92,3 +92,23 @@ def test_run_ingest_writes_tables_and_counts(spark):
     errors = spark.read.parquet(f"{base}/errors")
     assert counts["rejected"] == errors.count()
     assert errors.select("time").distinct().count() == 1
+
+
+def test_index_graph_job_writes_both_tables(spark):
+    from plinth.plans import graph
+
+    base = tempfile.mkdtemp(prefix="plinth-index-")
+    graph.run_index_graph(spark, folder(), f"{base}/ids", f"{base}/links")
+    ids = spark.read.parquet(f"{base}/ids")
+    links = spark.read.parquet(f"{base}/links")
+    assert ids.select("id").distinct().count() == ids.count()
+    assert links.join(ids.withColumnRenamed("id", "src_id"), "src_id", "left_anti").count() == 0
+
+
+def test_decode_job_counts_every_non_null_value(spark, duck):
+    from plinth.plans import messages
+
+    base = tempfile.mkdtemp(prefix="plinth-decode-")
+    counts = messages.run_decode(spark, folder(), f"{base}/records", f"{base}/errors")
+    non_null = duck.execute("SELECT count(*) FROM passenger_messages WHERE value IS NOT NULL").fetchall()[0][0]
+    assert counts["records"] + counts["errors"] == non_null
