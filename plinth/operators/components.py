@@ -63,14 +63,20 @@ def _small_star(pairs: DataFrame) -> DataFrame:
 
 
 def _is_forest_of_stars(pairs: DataFrame) -> bool:
-    """True when every child has one parent and no parent is a child."""
-    multi = pairs.groupBy("child").count().where(F.col("count") > 1).limit(1).count()
-    if multi:
-        return False
-    nested = pairs.join(
-        pairs.select(F.col("child").alias("parent")), "parent", "left_semi"
-    ).limit(1).count()
-    return nested == 0
+    """True when every child has one parent and no parent is a child.
+
+    Both conditions come from one aggregation over the two ends of every
+    pair; only a single flag reaches the driver.
+    """
+    ends = pairs.select(
+        F.explode(F.array(
+            F.struct(F.col("child").alias("node"), F.lit(1).alias("as_child"), F.lit(0).alias("as_parent")),
+            F.struct(F.col("parent").alias("node"), F.lit(0).alias("as_child"), F.lit(1).alias("as_parent")),
+        )).alias("e")
+    ).select("e.*")
+    roles = ends.groupBy("node").agg(F.sum("as_child").alias("c"), F.max("as_parent").alias("p"))
+    broken = roles.where((F.col("c") > 1) | ((F.col("c") >= 1) & (F.col("p") == 1)))
+    return broken.limit(1).count() == 0
 
 
 def _star_labels(pairs: DataFrame, max_rounds: int) -> DataFrame:
