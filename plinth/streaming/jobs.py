@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from plinth.functions.hashing import sha256_bytes, sha256_hex
+from plinth.functions.passenger import RECORD
 from plinth.operators import graph as graph_ops
 from plinth.operators import messages as msg_ops
 from plinth.operators.components import connected_components
@@ -107,7 +108,7 @@ def decode_to_table(
     spark = source.sparkSession
     typed = BatchTable(spark, table_path, T.StructType(
         [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
-         T.StructField("key", T.BinaryType())] + list(msg_ops_record_fields())
+         T.StructField("key", T.BinaryType())] + [T.StructField(f.name, f.dataType) for f in RECORD.fields]
     ))
     quarantine = BatchTable(spark, quarantine_path, T.StructType([
         T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
@@ -122,12 +123,6 @@ def decode_to_table(
     return _start(source, checkpoint, trigger, batch_fn=batch)
 
 
-def msg_ops_record_fields():
-    from plinth.functions.passenger import RECORD
-
-    return [T.StructField(f.name, f.dataType) for f in RECORD.fields]
-
-
 # -- deduplication ------------------------------------------------------------
 
 def first_deliveries(batch: DataFrame) -> DataFrame:
