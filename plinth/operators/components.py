@@ -42,12 +42,13 @@ def _large_star(pairs: DataFrame) -> DataFrame:
     both = pairs.select(F.col("child").alias("u"), F.col("parent").alias("v")).unionByName(
         pairs.select(F.col("parent").alias("u"), F.col("child").alias("v"))
     )
-    mins = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    mins = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    # No distinct here: small-star takes minima, which repeats cannot change,
+    # and de-duplicates its own output.
     return (
         both.where(F.col("v") > F.col("u"))
         .join(mins, "u")
         .select(F.col("v").alias("child"), F.col("m").alias("parent"))
-        .distinct()
     )
 
 

@@ -7,19 +7,40 @@ from pyspark.sql import functions as F
 
 
 def previous_in_key(
-    df: DataFrame, key: str, order: list[str], value: str, out: str, slice_by: Column
+    df: DataFrame, key: str, order: list[str], value: str, out: str, slice_by: Column,
+    hot_rows: int = 2_000_000,
 ) -> DataFrame:
     """Add ``out``: ``value`` of the previous row with the same ``key`` in ``order``.
 
-    A window partitioned by ``key`` alone would put every row of a hot key
-    into one task.  Here each key's rows are cut into slices by
-    ``slice_by`` (a value that grows with ``order``, such as the hour of a
-    timestamp): the previous value is taken inside each (key, slice), and
-    the first row of a slice is completed from the last row of the key's
-    previous non-empty slice.  That repair works on one aggregated row per
-    (key, slice), so no step ever holds more than one slice of a key.
-    Slices are computed from the data alone, so every branch of the plan
-    sees the same ones.
+    A window partitioned by ``key`` puts all rows of a key into one task,
+    which is right for ordinary keys and wrong for a key holding a large
+    share of the data.  Keys with more than ``hot_rows`` rows are therefore
+    handled apart: there can be at most N / ``hot_rows`` of them, so their
+    list is broadcast with a size bound that does not grow with the data
+    per key.  Ordinary keys use one window; hot keys go through
+    :func:`previous_in_slices`.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    hot = counts.where(F.col("_n") > hot_rows).select(key)
+    plain = df.join(F.broadcast(hot), key, "left_anti")
+    w = Window.partitionBy(key).orderBy(*order)
+    ordinary = plain.withColumn(out, F.lag(value).over(w))
+    heavy = previous_in_slices(df.join(F.broadcast(hot), key, "left_semi"), key, order, value, out, slice_by)
+    return ordinary.unionByName(heavy)
+
+
+def previous_in_slices(
+    df: DataFrame, key: str, order: list[str], value: str, out: str, slice_by: Column
+) -> DataFrame:
+    """``previous_in_key`` for rows of hot keys, spread over time slices.
+
+    Each key's rows are cut into slices by ``slice_by`` (a value that grows
+    with ``order``, such as the hour of a timestamp): the previous value is
+    taken inside each (key, slice), and the first row of a slice is
+    completed from the last row of the key's previous non-empty slice.  That
+    repair works on one aggregated row per (key, slice), so no step holds
+    more than one slice of a key.  Slices are computed from the data alone,
+    so every branch of the plan sees the same ones.
     """
     sliced = df.withColumn("_slice", slice_by)
     within = Window.partitionBy(key, "_slice").orderBy(*order)
