@@ -26,6 +26,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,6 +62,12 @@ class Quarantined:
 
     good: DataFrame
     rejected: DataFrame
+    cached: tuple[DataFrame, ...] = ()
+
+    def unpersist(self) -> None:
+        """Release the full-width reads that this result keeps cached, if any."""
+        for df in self.cached:
+            df.unpersist()
 
 
 def files_from_paths(spark: SparkSession, paths: list[str] | str, fmt: str) -> DataFrame:
@@ -217,6 +224,82 @@ def read_csv_feed(files: DataFrame, columns: list[str] | None = None) -> Quarant
     return Quarantined(good, bad)
 
 
+def csv_headers(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """``(path, header)``: the first line of every CSV file, found in one scan.
+
+    Only the split that starts each file can hold its first line; row ids
+    increase in read order within a split, so the smallest id per file is
+    its first line.  No file is read whole.
+    """
+    lines = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+        "value",
+    )
+    first = lines.where(F.col("block") == 0).groupBy("path").agg(F.min_by("value", "row").alias("header"))
+    return first
+
+
+def read_csv_grouped(spark: SparkSession, paths: list[str] | str, **options: str) -> Quarantined:
+    """CSV files with differing headers, read by Spark's CSV reader one header group at a time.
+
+    Files are grouped by their header line first, since one read takes one
+    header layout; each group is read permissively with every column as
+    text and a corrupt-record column (a row with too few or too many fields
+    is corrupt), and the groups are unioned by column name, so reordered
+    and extra columns align.  Each group's read is cached at full width
+    (call ``unpersist`` on the result when done).  Only the file-to-header
+    listing reaches the driver, as Spark's own file listing does.
+    """
+    groups: dict[str, list[str]] = {}
+    cached: list[DataFrame] = []
+    for r in csv_headers(spark, paths).collect():
+        groups.setdefault(r["header"], []).append(r["path"])
+    goods, bads = [], []
+    for header, files in sorted(groups.items()):
+        names = [n if n is not None else f"_c{i}" for i, n in enumerate(_split_header(header))]
+        schema = T.StructType([T.StructField(n, T.StringType()) for n in names] + [T.StructField(CORRUPT, T.StringType())])
+        # Persisted at full width: a read that prunes columns would judge
+        # rows by fewer fields, and Spark refuses a raw read of the corrupt
+        # column alone.
+        base = (
+            spark.read.schema(schema)
+            .options(header="true", mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT, **options)
+            .csv(files)
+            .withColumn("path", F.col("_metadata.file_path"))
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        cached.append(base)
+        goods.append(base.where(F.col(CORRUPT).isNull()).drop(CORRUPT))
+        bads.append(base.where(F.col(CORRUPT).isNotNull()).select("path", F.col(CORRUPT).alias("value")))
+    if not goods:
+        empty = spark.createDataFrame([], "path string, value string")
+        return Quarantined(empty.select("path"), empty)
+    good = goods[0]
+    for g in goods[1:]:
+        good = good.unionByName(g, allowMissingColumns=True)
+    bad = bads[0]
+    for b in bads[1:]:
+        bad = bad.unionByName(b)
+    return Quarantined(good, bad, tuple(cached))
+
+
+def _split_header(header: str) -> list[str | None]:
+    """Header names by the same quote-aware rule as the records."""
+    import re
+
+    fields = re.findall(r',((?:[^,"]+|"[^"]*"?)*)', "," + header)
+    out = []
+    for f in fields:
+        if f.startswith('"'):
+            f = f[1:]
+            if f.endswith('"'):
+                f = f[:-1]
+        out.append(f or None)
+    return out
+
+
 def read_csv_inferred(spark: SparkSession, paths: list[str] | str, **options: str) -> DataFrame:
     """CSV files with a header, column types inferred from the data by the reader.
 

@@ -112,3 +112,18 @@ def test_decode_job_counts_every_non_null_value(spark, duck):
     counts = messages.run_decode(spark, folder(), f"{base}/records", f"{base}/errors")
     non_null = duck.execute("SELECT count(*) FROM passenger_messages WHERE value IS NOT NULL").fetchall()[0][0]
     assert counts["records"] + counts["errors"] == non_null
+
+
+def test_csv_grouped_by_header_with_sparks_reader(spark):
+    base = tempfile.mkdtemp(prefix="plinth-csvg-")
+    _write(base, "csv/a.csv", "id,title,description\n1,T1,one\n2,T2\n5,T5,five,extra\n")
+    _write(base, "csv/b.csv", "id,description,title\n3,third,T3\n")
+    _write(base, "csv/c.csv", "id,title,author,description\n4,T4,Someone,fourth\n")
+    q = fd.read_csv_grouped(spark, os.path.join(base, "csv"))
+    rows = {r.id: r for r in q.good.collect()}
+    assert set(rows) == {"1", "3", "4"}
+    assert rows["3"].title == "T3" and rows["3"].description == "third"
+    assert rows["4"].author == "Someone" and rows["1"].author is None
+    assert sorted(r.value for r in q.rejected.collect()) == ["2,T2", "5,T5,five,extra"]
+    headers = {os.path.basename(r.path): r.header for r in fd.csv_headers(spark, os.path.join(base, "csv")).collect()}
+    assert headers == {"a.csv": "id,title,description", "b.csv": "id,description,title", "c.csv": "id,title,author,description"}
