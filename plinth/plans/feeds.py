@@ -85,6 +85,29 @@ def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def feed_file_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted and rejected records per landed file, by the rules of its format.
+
+    The per-file view of ``ingest_counts``: a file whose rejected share
+    jumps points at a broken producer.  Files with no records show zeros.
+    """
+    files = feed_files(spark, folder)
+    keys = ["file_id", "path", "format", "received_at"]
+    verdicts = (
+        fd.json_lines(files.where(F.col("format") == "json")).select(*keys, "ok")
+        .unionByName(fd.csv_records(files.where(F.col("format") == "csv")).select(*keys, "ok"))
+        .unionByName(fd.xml_records(files.where(F.col("format") == "xml")).select(*keys, "ok"))
+    )
+    counts = verdicts.groupBy("file_id").agg(
+        F.count_if("ok").alias("accepted"), F.count_if(~F.col("ok")).alias("rejected")
+    )
+    return files.select(*keys).join(counts, "file_id", "left").select(
+        *keys,
+        F.coalesce("accepted", F.lit(0)).cast("long").alias("accepted"),
+        F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected"),
+    )
+
+
 def run_ingest(
     spark: SparkSession, folder: str, fmt: str, good_path: str, errors_path: str, at: dt.datetime | None = None
 ) -> dict[str, int]:

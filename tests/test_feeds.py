@@ -8,6 +8,7 @@ import re
 import xml.etree.ElementTree as ET
 
 import pandas as pd
+from pyspark.sql import functions as F
 import pytest
 
 from conftest import folder
@@ -180,3 +181,12 @@ def test_small_feed_shapes(spark):
     x = fd.read_xml_feed(files.where("format = 'xml'"))
     assert [(r._id, r.title, r.price) for r in x.good.collect()] == [("bk2", "B & C", 2.5)]
     assert x.rejected.count() == 1
+
+
+def test_file_counts_add_up_to_format_counts(spark):
+    per_file = feeds.feed_file_counts(spark, folder())
+    assert per_file.count() == spark.read.parquet(f"{folder()}/feed_files.parquet").count()
+    summed = {r.format: (r.a, r.r) for r in per_file.groupBy("format").agg(
+        F.sum("accepted").alias("a"), F.sum("rejected").alias("r")).collect()}
+    counts = {r.format: (r.accepted, r.rejected) for r in feeds.ingest_counts(spark, folder()).collect()}
+    assert summed == counts
