@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from plinth.functions.hashing import sha256_bytes, sha256_hex
 from plinth.operators import messages as ops
 from plinth.operators.sketches import approx_distinct
-from plinth.session import read_table
+from plinth.session import read_table, scratch_path
 
 KEEP = ["partition", "offset", "key"]
 
@@ -184,11 +184,16 @@ def parse_json_lines(spark: SparkSession, folder: str) -> DataFrame:
     """
     values = topic(spark, folder).where(F.col("value").isNotNull()).select("value")
     values = values.where(F.ltrim("value").startswith("{") & F.rtrim("value").endswith("}"))
+    # Schema inference runs in the JVM JSON reader over the values staged as
+    # text lines; no value passes through Python.  Values cannot hold a raw
+    # line break (JSON escapes it inside strings), so one value is one line.
+    staged = scratch_path(spark, "json-values")
+    values.select(F.regexp_replace("value", "[\r\n]", " ").alias("value")).write.text(staged)
     inferred = (
         spark.read.option("mode", "DROPMALFORMED")
         .option("primitivesAsString", "false")
         .option("prefersDecimal", "false")
-        .json(values.rdd.map(lambda r: r[0]))
+        .json(staged)
         .schema
     )
     fields = [

@@ -114,3 +114,18 @@ def test_name_ids_are_distinct_and_cover_all_names(spark, duck):
         "UNION SELECT target FROM party_links WHERE target IS NOT NULL)"
     ).fetchall()[0][0]
     assert ids.count() == names == ids.select("id").distinct().count()
+
+
+def test_parse_json_lines_schema_and_rows(spark, duck):
+    df = messages.parse_json_lines(spark, folder())
+    assert df.dtypes == [
+        ("event", "string"), ("line", "string"), ("passengerOn", "bigint"), ("passengersOff", "bigint"),
+        ("platform", "string"), ("stopTime", "string"), ("trainId", "string"),
+    ]
+    want = duck.execute(
+        "SELECT count(*) FROM passenger_messages WHERE value IS NOT NULL AND json_valid(value) "
+        "AND json_type(value) = 'OBJECT'"
+    ).fetchall()[0][0]
+    assert df.count() == want
+    quoted = df.where("trainId IS NOT NULL AND trainId NOT RLIKE '^-?[0-9]+$'").count()
+    assert quoted == 0 or df.where("trainId RLIKE '^-?[0-9]+$'").count() > 0
