@@ -213,39 +213,55 @@ def ip_person_counts(logins: DataFrame, max_persons: int) -> DataFrame:
     return pairs.join(small, "ip", "left_semi")
 
 
+def _persons_per_ip(logins: DataFrame, max_persons: int) -> DataFrame:
+    """(ip, persons) where persons lists (person_id, n) for IPs with at most max_persons persons.
+
+    Collecting is safe because the IPs kept hold at most ``max_persons``
+    entries each; busier IPs were dropped before the collect.
+    """
+    pc = ip_person_counts(logins, max_persons)
+    return pc.groupBy("ip").agg(F.collect_list(F.struct("person_id", "n")).alias("persons"))
+
+
 def shared_ip_account_pairs(logins: DataFrame, max_persons: int = 50) -> DataFrame:
     """Unordered pairs of persons sharing IPs: shared ip count and their logins there.
 
     Only IPs with at most ``max_persons`` persons take part, so each IP
-    yields at most max_persons * (max_persons - 1) / 2 pairs.
+    yields at most max_persons * (max_persons - 1) / 2 pairs, generated from
+    its bounded person list in one pass rather than by a self-join.
     """
-    # Partitioned by ip once: both sides of the self-join read the same
-    # exchange, and the join needs no further shuffle.  Every remaining ip
-    # has at most max_persons rows, so the partitioning cannot skew.
-    pc = ip_person_counts(logins, max_persons).repartition("ip")
-    a = pc.select("ip", F.col("person_id").alias("person_a"), F.col("n").alias("n_a"))
-    b = pc.select("ip", F.col("person_id").alias("person_b"), F.col("n").alias("n_b"))
+    per_ip = _persons_per_ip(logins, max_persons)
+    pairs = F.filter(
+        F.flatten(
+            F.transform(
+                "persons",
+                lambda a: F.transform(
+                    "persons",
+                    lambda b: F.struct(
+                        a["person_id"].alias("person_a"), b["person_id"].alias("person_b"), (a["n"] + b["n"]).alias("n")
+                    ),
+                ),
+            )
+        ),
+        lambda p: p["person_a"] < p["person_b"],
+    )
     return (
-        a.join(b, "ip")
-        .where(F.col("person_a") < F.col("person_b"))
-        .groupBy("person_a", "person_b")
-        .agg(F.count(F.lit(1)).alias("shared_ips"), F.sum(F.col("n_a") + F.col("n_b")).alias("logins"))
+        per_ip.select(F.explode(pairs).alias("p"))
+        .groupBy(F.col("p.person_a").alias("person_a"), F.col("p.person_b").alias("person_b"))
+        .agg(F.count(F.lit(1)).alias("shared_ips"), F.sum("p.n").alias("logins"))
     )
 
 
 def person_links(logins: DataFrame, max_persons: int = 50) -> tuple[DataFrame, DataFrame]:
-    """Vertices (every known person) and edges tying persons through shared IPs.
+    """Vertices (every known person on a kept IP) and edges tying persons through shared IPs.
 
     Each remaining IP contributes a star from its smallest person to the
     others, which has the same connected components as all pairs on that IP
     without producing them.
     """
-    pc = ip_person_counts(logins, max_persons)
-    hub = pc.groupBy("ip").agg(F.min("person_id").alias("dst"))
-    edges = (
-        pc.join(hub, "ip")
-        .where(F.col("person_id") != F.col("dst"))
-        .select(F.col("person_id").alias("src"), "dst")
+    per_ip = _persons_per_ip(logins, max_persons).select(F.col("persons.person_id").alias("ids"))
+    edges = per_ip.select(F.explode("ids").alias("src"), F.array_min("ids").alias("dst")).where(
+        F.col("src") != F.col("dst")
     )
-    vertices = pc.select(F.col("person_id").alias("id")).distinct()
+    vertices = per_ip.select(F.explode("ids").alias("id")).distinct()
     return vertices, edges

@@ -73,3 +73,25 @@ def test_random_graphs_match_union_find(spark, pairs):
     vs = names(31)
     edges = [(vs[a], vs[b]) for a, b in pairs]
     assert run(spark, vs, edges) == union_find(vs, edges)
+
+
+def test_account_clusters_match_union_find(spark):
+    import pandas as pd
+
+    from conftest import folder
+    from plinth.plans import accounts
+
+    lg = pd.read_parquet(f"{folder()}/logins.parquet").dropna(subset=["ip", "person_id"])
+    pairs = lg[["ip", "person_id"]].drop_duplicates()
+    sizes = pairs.groupby("ip")["person_id"].nunique()
+    kept = pairs[pairs.ip.isin(sizes[sizes <= 50].index)]
+    persons = sorted(int(p) for p in kept.person_id.unique())
+    edges = []
+    for _, group in kept.groupby("ip"):
+        ids = sorted(int(p) for p in group.person_id)
+        edges += [(ids[0], other) for other in ids[1:]]
+    roots = union_find(persons, edges)
+    want_size = pd.Series(roots).value_counts()
+    got = {r.person_id: (r.cluster_id, r.cluster_size) for r in accounts.multi_account_clusters(spark, folder()).collect()}
+    assert set(got) == set(persons)
+    assert all(got[p] == (roots[p], int(want_size[roots[p]])) for p in persons)
