@@ -161,3 +161,29 @@ def test_json_to_avro_keeps_every_decodable_message(spark, duck):
     want = messages.encode_passenger_avro(spark, folder()).select("key", "value", "partition", "offset")
     by_position = lambda t: (t[2], t[3])
     assert sorted(map(tuple, got.collect()), key=by_position) == sorted(map(tuple, want.collect()), key=by_position)
+
+
+def test_ledger_law_and_transcoder_errors(spark, duck):
+    from pyspark.sql import functions as F
+
+    from plinth.plans.messages import DECODED_CTE
+    from plinth.session import read_table
+
+    base, pieces = _pieces("passenger_messages", 3)
+    out, ledger, ck = (os.path.join(base, x) for x in ("out", "ledger", "ck"))
+    _land(base, pieces)
+    prior = read_table(spark, folder(), "seen_ledger")
+    _run(jobs.dedup(_source(spark, base, "passenger_messages"), out, ledger, ck, ONCE, prior))
+    emitted = spark.read.parquet(out)
+    new = spark.read.parquet(ledger).select("digest")
+    assert new.count() == emitted.count() == new.distinct().count()
+    assert new.join(prior.select("digest"), "digest", "left_semi").count() == 0
+
+    sink, errors, ck2 = (os.path.join(base, x) for x in ("avro", "errors", "ck2"))
+    _run(jobs.json_to_avro(_source(spark, base, "passenger_messages"), sink, errors, ck2, ONCE))
+    bad = duck.execute(
+        f"WITH {DECODED_CTE} SELECT count(*) FROM passenger_messages p WHERE value IS NOT NULL "
+        "AND NOT EXISTS (SELECT 1 FROM decoded d WHERE d.partition = p.partition AND d.\"offset\" = p.\"offset\")"
+    ).fetchall()[0][0]
+    assert spark.read.parquet(errors).count() == bad
+    assert spark.read.parquet(sink).where(F.col("value").isNull()).count() == 0
