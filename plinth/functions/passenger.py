@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from plinth.functions.parsing import parse_once
+
 FIELDS = ["event", "trainId", "line", "stopTime", "passengerOn", "passengersOff"]
 
 RECORD = T.StructType(
@@ -81,11 +83,8 @@ def decode_json(messages: DataFrame, value: str = "value", keep: list[str] | Non
     NULL values are dropped silently.
     """
     keep = keep or []
-    # Parse once per row: a generator's output cannot be inlined into the
-    # filters above it, so the JSON is not re-parsed for every field check.
-    parsed = messages.where(F.col(value).isNotNull()).select(
-        *keep, F.col(value).alias("_raw"), F.inline(F.array(F.struct(F.from_json(F.col(value), _WIRE, _JSON_OPTIONS).alias("_p"))))
-    )
+    raw = messages.where(F.col(value).isNotNull()).select(*keep, F.col(value).alias("_raw"))
+    parsed = parse_once(raw, F.from_json(F.col("_raw"), _WIRE, _JSON_OPTIONS), "_p")
     rec, ok = _checked(F.col("_raw"), F.col("_p"))
     staged = parsed.select(*keep, "_raw", rec.alias("_rec"), ok.alias("_ok"))
     records = staged.where("_ok").select(*keep, *[F.col("_rec")[f].alias(f) for f in FIELDS])

@@ -31,6 +31,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from plinth.functions.parsing import parse_once
+
 # The book record as the JSON and XML feeds type it.
 BOOK_JSON_SCHEMA = T.StructType(
     [
@@ -116,16 +118,6 @@ def _json_parse(line: Column, schema: T.StructType) -> tuple[Column, Column]:
     return parsed, F.coalesce(ok, F.lit(False))
 
 
-def parse_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
-    """Add ``expr`` as column ``name``, evaluated once per row.
-
-    The value comes out of a one-element generator, whose output cannot be
-    inlined into later filters and projections, so an expensive parse is not
-    repeated for every field that is read from it.
-    """
-    return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))
-
-
 def json_lines(files: DataFrame, schema: T.StructType = BOOK_JSON_SCHEMA) -> DataFrame:
     """Non-blank lines with their parse and verdict: file columns, pos, line, rec, ok."""
     lines = _lines(files).where(F.trim("line") != "")

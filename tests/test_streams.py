@@ -187,3 +187,15 @@ def test_ledger_law_and_transcoder_errors(spark, duck):
     ).fetchall()[0][0]
     assert spark.read.parquet(errors).count() == bad
     assert spark.read.parquet(sink).where(F.col("value").isNull()).count() == 0
+
+
+def test_message_sink_to_files(spark, duck):
+    from plinth.streaming.tables import message_sink
+
+    base, pieces = _pieces("passenger_messages", 2)
+    _land(base, pieces)
+    q = message_sink(_source(spark, base, "passenger_messages").select("key", "value"),
+                     os.path.join(base, "ck"), fmt="parquet", path=os.path.join(base, "sink"), trigger=ONCE)
+    _run(q)
+    assert spark.read.parquet(os.path.join(base, "sink")).count() == duck.execute(
+        "SELECT count(*) FROM passenger_messages").fetchall()[0][0]
