@@ -190,3 +190,27 @@ def test_file_counts_add_up_to_format_counts(spark):
         F.sum("accepted").alias("a"), F.sum("rejected").alias("r")).collect()}
     counts = {r.format: (r.accepted, r.rejected) for r in feeds.ingest_counts(spark, folder()).collect()}
     assert summed == counts
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+_LINE = st.text(alphabet=st.sampled_from(list('ab ,"{}:1é\\t')), max_size=30)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(_LINE, min_size=1, max_size=25))
+def test_good_plus_rejected_is_every_record(spark, lines):
+    # Random made-up file bodies: every record is either good or rejected, never lost.
+    body = "\n".join(lines)
+    csv_body = "a,b\n" + body
+    files = spark.createDataFrame(
+        [(1, "r.json", "json", dt.datetime(2024, 1, 1), body), (2, "r.csv", "csv", dt.datetime(2024, 1, 1), csv_body)],
+        "file_id long, path string, format string, received_at timestamp, body string",
+    )
+    j = fd.read_json_feed(files.where("format = 'json'"))
+    assert j.good.count() + j.rejected.count() == sum(1 for l in lines if l.strip())
+    c = fd.read_csv_feed(files.where("format = 'csv'"), ["a", "b"])
+    assert c.good.count() + c.rejected.count() == sum(1 for l in lines if l != "")
+    want_good = sum(1 for l in lines if l != "" and len(csv_split(l)) == 2)
+    assert c.good.count() == want_good
