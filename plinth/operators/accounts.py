@@ -9,7 +9,7 @@ of all logins) from landing whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plinth.operators.ordering import previous_in_key
@@ -146,16 +146,10 @@ def top_ips_by_persons(logins: DataFrame, k: int = 100) -> DataFrame:
         F.countDistinct("person_id").alias("persons"), F.count(F.lit(1)).alias("logins")
     )
     top = per_ip.orderBy(F.col("persons").desc(), F.col("ip").asc()).limit(k)
-    w = _rank_window(F.col("persons").desc(), F.col("ip").asc())
+    w = Window.orderBy(F.col("persons").desc(), F.col("ip").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "ip", "persons", "logins")
 
 
-def _rank_window(*order: Column):
-    from pyspark.sql import Window
-
-    return Window.orderBy(*order)
-
-
 def login_daily_counts(logins: DataFrame) -> DataFrame:
     """Per UTC day: logins, distinct persons, distinct ips.
 

@@ -8,7 +8,7 @@ space is another vertex.  Components use :mod:`plinth.operators.components`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plinth.functions.hashing import name_id
@@ -107,8 +107,6 @@ def component_sizes(labels: DataFrame, links: DataFrame) -> DataFrame:
 
 def top_ranked(df: DataFrame, k: int, order: list, columns: list[str]) -> DataFrame:
     """The first k rows by ``order`` with a gapless rank; only k rows per partition move."""
-    from pyspark.sql import Window
-
     top = df.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *columns)
 

@@ -103,6 +103,16 @@ def encode_passenger_json(spark: SparkSession, folder: str) -> DataFrame:
     return ops.encode_json(records, ["partition", "offset"]).select("partition", "offset", "key", "value")
 
 
+ENCODE_PASSENGER_JSON_SQL = f"""
+WITH {DECODED_CTE}
+SELECT partition, "offset", encode(line) AS key,
+       '{{"event":' || to_json(event) || ',"trainId":' || trainId || ',"line":' || to_json(line)
+       || ',"stopTime":"' || strftime(timezone('UTC', stopTime), '%Y-%m-%dT%H:%M:%S.%g')
+       || 'Z","passengerOn":' || passengerOn || ',"passengersOff":' || passengersOff || '}}' AS value
+FROM decoded
+"""
+
+
 def encode_passenger_avro(spark: SparkSession, folder: str) -> DataFrame:
     records, _ = ops.decode_passengers(topic(spark, folder))
     return ops.encode_avro(records, KEEP)

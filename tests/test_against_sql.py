@@ -41,6 +41,7 @@ CASES = {
     "message_fingerprints": (messages.message_fingerprints, messages.MESSAGE_FINGERPRINTS_SQL),
     "drop_null_messages": (messages.drop_null_messages, messages.DROP_NULL_MESSAGES_SQL),
     "decode_passenger_json": (messages.decode_passenger_json, messages.DECODE_PASSENGER_JSON_SQL),
+    "encode_passenger_json": (messages.encode_passenger_json, messages.ENCODE_PASSENGER_JSON_SQL),
     "unseen_records": (messages.unseen_records, messages.UNSEEN_RECORDS_SQL),
     "duplicate_values_report": (messages.duplicate_values_report, messages.DUPLICATE_VALUES_REPORT_SQL),
     "line_passenger_totals": (messages.line_passenger_totals, messages.LINE_PASSENGER_TOTALS_SQL),
