@@ -43,10 +43,57 @@ def ingest_json_feed(spark: SparkSession, folder: str) -> DataFrame:
     return json_feed(spark, folder).good.select(*BOOK_COLUMNS)
 
 
+# Good JSON book lines in DuckDB: a JSON object whose present fields have the
+# book types (integer id, number price, yyyy-MM-dd date, text otherwise).
+INGEST_JSON_FEED_SQL = r"""
+WITH lines AS (
+  SELECT unnest(string_split_regex(body, '\r?\n')) AS line FROM feed_files WHERE format = 'json'),
+rec AS (
+  SELECT line FROM lines
+  WHERE trim(line) <> '' AND json_valid(line) AND json_type(line) = 'OBJECT'
+    AND coalesce(json_type(line, '$.id'), 'NULL') IN ('BIGINT', 'UBIGINT', 'NULL')
+    AND coalesce(json_type(line, '$.price'), 'NULL') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')
+    AND coalesce(json_type(line, '$.title'), 'NULL') IN ('VARCHAR', 'NULL')
+    AND coalesce(json_type(line, '$.author'), 'NULL') IN ('VARCHAR', 'NULL')
+    AND coalesce(json_type(line, '$.genre'), 'NULL') IN ('VARCHAR', 'NULL')
+    AND coalesce(json_type(line, '$.description'), 'NULL') IN ('VARCHAR', 'NULL')
+    AND (coalesce(json_type(line, '$.publish_date'), 'NULL') = 'NULL'
+         OR (json_type(line, '$.publish_date') = 'VARCHAR'
+             AND regexp_full_match(line ->> '$.publish_date', '\d{4}-\d{2}-\d{2}')
+             AND try_strptime(line ->> '$.publish_date', '%Y-%m-%d') IS NOT NULL)))
+SELECT CAST(line ->> '$.id' AS BIGINT) AS id, line ->> '$.title' AS title, line ->> '$.author' AS author,
+       line ->> '$.genre' AS genre, CAST(line ->> '$.price' AS DOUBLE) AS price,
+       CAST(line ->> '$.publish_date' AS DATE) AS publish_date, line ->> '$.description' AS description
+FROM rec
+"""
+
+
 def ingest_csv_feed(spark: SparkSession, folder: str) -> DataFrame:
     return csv_feed(spark, folder).good.select(*CSV_COLUMNS)
 
 
+# CSV records in DuckDB by the same field rule: split at commas outside
+# quotes, an open quote runs to the end of the line, quotes stripped, empty
+# fields NULL, values placed under their own file's header names.
+INGEST_CSV_FEED_SQL = r"""
+WITH files AS (
+  SELECT file_id, string_split_regex(body, '\r?\n') AS ls FROM feed_files WHERE format = 'csv'),
+fields AS (
+  SELECT file_id, ls[1] AS header, unnest(ls[2:]) AS line FROM files),
+parsed AS (
+  SELECT list_transform(regexp_extract_all(',' || header, ',((?:[^,"]|"[^"]*"?)*)', 1),
+           lambda f: nullif(CASE WHEN starts_with(f, '"') THEN regexp_replace(f, '^"|"$', '', 'g') ELSE f END, '')) AS names,
+         list_transform(regexp_extract_all(',' || line, ',((?:[^,"]|"[^"]*"?)*)', 1),
+           lambda f: nullif(CASE WHEN starts_with(f, '"') THEN regexp_replace(f, '^"|"$', '', 'g') ELSE f END, '')) AS vals
+  FROM fields WHERE line <> '')
+SELECT vals[list_position(names, 'id')] AS id, vals[list_position(names, 'title')] AS title,
+       vals[list_position(names, 'author')] AS author, vals[list_position(names, 'genre')] AS genre,
+       vals[list_position(names, 'price')] AS price, vals[list_position(names, 'publish_date')] AS publish_date,
+       vals[list_position(names, 'description')] AS description, vals[list_position(names, 'isbn')] AS isbn
+FROM parsed WHERE len(vals) = len(names)
+"""
+
+
 def ingest_xml_feed(spark: SparkSession, folder: str) -> DataFrame:
     return xml_feed(spark, folder).good.select(*XML_COLUMNS)
 

@@ -11,7 +11,7 @@ import os
 import pytest
 
 from conftest import DATA_ROOT, assert_same, duck_for, folder
-from plinth.plans import accounts, graph, messages, streams, text
+from plinth.plans import accounts, feeds, graph, messages, streams, text
 
 CASES = {
     "multi_account_logins": (accounts.multi_account_logins, accounts.MULTI_ACCOUNT_LOGINS_SQL),
@@ -35,6 +35,8 @@ CASES = {
     "login_ip_switches": (accounts.login_ip_switches, accounts.LOGIN_IP_SWITCHES_SQL),
     "shared_ip_account_pairs": (accounts.shared_ip_account_pairs, accounts.SHARED_IP_ACCOUNT_PAIRS_SQL),
     "approx_persons_per_ip": (accounts.approx_persons_per_ip, accounts.APPROX_PERSONS_PER_IP_SQL),
+    "ingest_json_feed": (feeds.ingest_json_feed, feeds.INGEST_JSON_FEED_SQL),
+    "ingest_csv_feed": (feeds.ingest_csv_feed, feeds.INGEST_CSV_FEED_SQL),
     "concat_strict": (text.concat_strict_parts, text.CONCAT_STRICT_SQL),
     "concat_skip_nulls": (text.concat_skip_nulls_parts, text.CONCAT_SKIP_NULLS_SQL),
     "concat_null_comparison": (text.concat_null_comparison, text.CONCAT_NULL_COMPARISON_SQL),
