@@ -47,7 +47,7 @@ def parse_json(value: Column) -> tuple[Column, Column]:
 
 
 def _checked(value: Column, p: Column) -> tuple[Column, Column]:
-    """Record and verdict from a value and its permissive parse ``p``."""
+    """Record and outcome from a value and its permissive parse ``p``."""
     stop = p["stopTime"]
     ts = F.try_to_timestamp(stop, F.lit(_ISO_PATTERN))
     ok = (

@@ -116,12 +116,12 @@ def feed_error_records(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted and rejected records per format that has at least one file."""
     files = feed_files(spark, folder)
-    verdicts = (
+    outcomes = (
         fd.json_lines(files.where(F.col("format") == "json")).select("format", "ok")
         .unionByName(fd.csv_records(files.where(F.col("format") == "csv")).select("format", "ok"))
         .unionByName(fd.xml_records(files.where(F.col("format") == "xml")).select("format", "ok"))
     )
-    counts = verdicts.groupBy("format").agg(
+    counts = outcomes.groupBy("format").agg(
         F.count_if("ok").alias("accepted"), F.count_if(~F.col("ok")).alias("rejected")
     )
     formats = files.where(F.col("format").isin("json", "csv", "xml")).select("format").distinct()
@@ -140,12 +140,12 @@ def feed_file_counts(spark: SparkSession, folder: str) -> DataFrame:
     """
     files = feed_files(spark, folder)
     keys = ["file_id", "path", "format", "received_at"]
-    verdicts = (
+    outcomes = (
         fd.json_lines(files.where(F.col("format") == "json")).select(*keys, "ok")
         .unionByName(fd.csv_records(files.where(F.col("format") == "csv")).select(*keys, "ok"))
         .unionByName(fd.xml_records(files.where(F.col("format") == "xml")).select(*keys, "ok"))
     )
-    counts = verdicts.groupBy("file_id").agg(
+    counts = outcomes.groupBy("file_id").agg(
         F.count_if("ok").alias("accepted"), F.count_if(~F.col("ok")).alias("rejected")
     )
     return files.select(*keys).join(counts, "file_id", "left").select(

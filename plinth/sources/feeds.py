@@ -119,7 +119,7 @@ def _json_parse(line: Column, schema: T.StructType) -> tuple[Column, Column]:
 
 
 def json_lines(files: DataFrame, schema: T.StructType = BOOK_JSON_SCHEMA) -> DataFrame:
-    """Non-blank lines with their parse and verdict: file columns, pos, line, rec, ok."""
+    """Non-blank lines with their parse and outcome: file columns, pos, line, rec, ok."""
     lines = _lines(files).where(F.trim("line") != "")
     full = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
     opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "dateFormat": DATE_FORMAT}
@@ -252,7 +252,7 @@ def read_csv_grouped(spark: SparkSession, paths: list[str] | str, **options: str
     for header, files in sorted(groups.items()):
         names = [n if n is not None else f"_c{i}" for i, n in enumerate(_split_header(header))]
         schema = T.StructType([T.StructField(n, T.StringType()) for n in names] + [T.StructField(CORRUPT, T.StringType())])
-        # Persisted at full width: a read that prunes columns would judge
+        # Persisted at full width: a read that prunes columns would test
         # rows by fewer fields, and Spark refuses a raw read of the corrupt
         # column alone.
         base = (
@@ -335,7 +335,7 @@ def _xml_parse(element: Column, fields: list[str]) -> tuple[Column, Column]:
 
 
 def xml_records(files: DataFrame, fields: list[str] = BOOK_XML_FIELDS) -> DataFrame:
-    """Elements with their text-typed parse and verdict: file columns, pos, element, rec, ok."""
+    """Elements with their text-typed parse and outcome: file columns, pos, element, rec, ok."""
     rec, _ = _xml_parse(F.col("element"), fields)
     staged = parse_once(xml_elements(files), rec, "rec")
     ok = F.col("rec").isNotNull() & F.col("rec")[CORRUPT].isNull()
