@@ -55,6 +55,7 @@ SELECT l.ip, p.user_name FROM logins l JOIN people p ON l.person_id = p.id
 
 
 def distinct_ip_persons(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct (ip, person_id) pair in the logins, NULLs kept as values: the basis of every shared-IP figure."""
     return ops.distinct_ip_persons(logins(spark, folder))
 
 
@@ -62,6 +63,7 @@ DISTINCT_IP_PERSONS_SQL = "SELECT DISTINCT ip, person_id FROM logins"
 
 
 def shared_ips(spark: SparkSession, folder: str) -> DataFrame:
+    """IPs used by more than one person (a NULL person counts as one), with that count; unknown persons count too."""
     return ops.shared_ips(logins(spark, folder))
 
 
@@ -74,6 +76,7 @@ FROM (SELECT DISTINCT ip, person_id FROM logins) GROUP BY ip HAVING count(*) > 1
 # -- record binding and simple views of people --------------------------------
 
 def conform_people(spark: SparkSession, folder: str) -> DataFrame:
+    """The people table bound to the Person record; fails naming any missing or lossy column."""
     return people(spark, folder)
 
 
@@ -84,6 +87,7 @@ SELECT id, user_name, first_name, last_name, password, email, gender, city, stre
 
 
 def conform_logins(spark: SparkSession, folder: str) -> DataFrame:
+    """The logins table bound to the Login record; fails naming any missing or lossy column."""
     return logins(spark, folder)
 
 
@@ -91,6 +95,7 @@ CONFORM_LOGINS_SQL = "SELECT person_id, ip, timestamp FROM logins"
 
 
 def people_with_street_number(spark: SparkSession, folder: str) -> DataFrame:
+    """People whose optional street number is present, all columns unchanged."""
     return ops.people_with_street_number(people(spark, folder))
 
 
@@ -98,6 +103,7 @@ PEOPLE_WITH_STREET_NUMBER_SQL = CONFORM_PEOPLE_SQL + " WHERE street_number IS NO
 
 
 def count_by_gender(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per exact gender value among people with a street number."""
     return ops.count_by(ops.people_with_street_number(people(spark, folder)), "gender")
 
 
@@ -107,6 +113,7 @@ SELECT gender, count(*) AS people FROM people WHERE street_number IS NOT NULL GR
 
 
 def count_by_city_gender(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per exact (city, gender) pair among people with a street number."""
     return ops.count_by(ops.people_with_street_number(people(spark, folder)), "city", "gender")
 
 
@@ -117,6 +124,7 @@ GROUP BY city, gender
 
 
 def people_sorted_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    """People with a street number, globally sorted by last then first name (code point order, NULLs first)."""
     return ops.sorted_by_name(ops.people_with_street_number(people(spark, folder)))
 
 
@@ -127,6 +135,7 @@ ORDER BY last_name NULLS FIRST, first_name NULLS FIRST
 
 
 def people_matching_pattern(spark: SparkSession, folder: str, pattern: str = "%@corp.example") -> DataFrame:
+    """People whose email matches a case-sensitive SQL LIKE pattern."""
     return ops.matching_pattern(people(spark, folder), "email", pattern)
 
 
@@ -134,6 +143,7 @@ PEOPLE_MATCHING_PATTERN_SQL = CONFORM_PEOPLE_SQL + " WHERE email LIKE '%@corp.ex
 
 
 def people_address_line(spark: SparkSession, folder: str) -> DataFrame:
+    """One printable address per person: street, house number and city joined by ', ', missing parts left out."""
     return ops.address_line(people(spark, folder))
 
 
@@ -145,6 +155,7 @@ SELECT id, concat_ws(', ', street, CAST(street_number AS VARCHAR), city) AS addr
 # -- per-person and per-day summaries ------------------------------------------
 
 def logins_per_person(spark: SparkSession, folder: str) -> DataFrame:
+    """Per person id: logins, distinct IPs, first and last login time."""
     return ops.logins_per_person(logins(spark, folder))
 
 
@@ -156,6 +167,7 @@ FROM logins WHERE person_id IS NOT NULL GROUP BY person_id
 
 
 def orphan_logins(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality check: logins whose person is NULL or absent from the people table."""
     return ops.orphan_logins(people(spark, folder), logins(spark, folder))
 
 
@@ -166,6 +178,7 @@ WHERE person_id IS NULL OR NOT EXISTS (SELECT 1 FROM people p WHERE p.id = l.per
 
 
 def people_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality check: ids on several rows, with row copies and distinct versions."""
     return ops.people_duplicates(people(spark, folder))
 
 
@@ -179,6 +192,7 @@ SELECT id, sum(n)::BIGINT AS copies, count(*) AS versions FROM v GROUP BY id HAV
 
 
 def shared_passwords(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords held by more than one person id, a sign of one owner behind several accounts."""
     return ops.shared_passwords(people(spark, folder))
 
 
@@ -189,6 +203,7 @@ GROUP BY password HAVING count(DISTINCT id) > 1
 
 
 def top_ips_by_persons(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred IPs with most distinct persons, ranked without gaps."""
     return ops.top_ips_by_persons(logins(spark, folder), 100)
 
 
@@ -202,6 +217,7 @@ WHERE rank <= 100
 
 
 def login_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Logins, distinct persons and distinct IPs per UTC day."""
     return ops.login_daily_counts(logins(spark, folder))
 
 
@@ -213,6 +229,7 @@ FROM logins WHERE timestamp IS NOT NULL GROUP BY 1
 
 
 def login_ip_switches(spark: SparkSession, folder: str) -> DataFrame:
+    """Logins made from another IP than the same person's previous login, a takeover signal."""
     return ops.ip_switches(logins(spark, folder))
 
 
@@ -228,6 +245,7 @@ WHERE previous_ip IS NOT NULL AND previous_ip <> ip
 # -- multi-account detection ---------------------------------------------------
 
 def shared_ip_account_pairs(spark: SparkSession, folder: str, max_persons: int = 50) -> DataFrame:
+    """Pairs of persons sharing IPs (carrier IPs left out), with shared IPs and their logins there."""
     return ops.shared_ip_account_pairs(logins(spark, folder), max_persons)
 
 

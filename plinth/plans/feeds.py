@@ -40,6 +40,7 @@ def xml_feed(spark: SparkSession, folder: str) -> fd.Quarantined:
 
 
 def ingest_json_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Good book records of every JSON feed file; bad lines are set aside, never failing the read."""
     return json_feed(spark, folder).good.select(*BOOK_COLUMNS)
 
 
@@ -69,6 +70,7 @@ FROM rec
 
 
 def ingest_csv_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Good book records of every CSV feed file, aligned by each file's own header; wrong field counts set aside."""
     return csv_feed(spark, folder).good.select(*CSV_COLUMNS)
 
 
@@ -95,6 +97,7 @@ FROM parsed WHERE len(vals) = len(names)
 
 
 def ingest_xml_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Good book elements of every XML feed file; malformed elements set aside while later ones still load."""
     return xml_feed(spark, folder).good.select(*XML_COLUMNS)
 
 

@@ -35,6 +35,7 @@ lab AS (SELECT name, min(label) AS component FROM r GROUP BY name)"""
 
 
 def vertices_from_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct company name at either end of a link."""
     return ops.endpoint_names(links(spark, folder))
 
 
@@ -58,6 +59,7 @@ def index_graph(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """The graph's vertex table: the register plus link endpoints missing from it (kind 'missing')."""
     return ops.graph_vertices(parties(spark, folder), links(spark, folder))
 
 
@@ -72,6 +74,7 @@ WHERE name NOT IN (SELECT name FROM parties)
 
 
 def party_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vertex of the full company graph, register included, with its component's smallest name."""
     lk = links(spark, folder)
     return ops.components(ops.graph_vertices(parties(spark, folder), lk), lk)
 
@@ -84,6 +87,7 @@ FROM (SELECT name FROM parties UNION SELECT name FROM v) p LEFT JOIN lab USING (
 
 
 def label_vertices(spark: SparkSession, folder: str) -> DataFrame:
+    """Register rows with their component label attached."""
     lk = links(spark, folder)
     pt = parties(spark, folder)
     labels = ops.components(ops.graph_vertices(pt, lk), lk)
@@ -110,6 +114,7 @@ FROM lab GROUP BY component
 
 
 def components_by_link_type(spark: SparkSession, folder: str, link_type: str = "suit") -> DataFrame:
+    """Components formed by links of one type only (default 'suit'), over those links' endpoints."""
     lk = links(spark, folder).where(F.col("type") == link_type)
     usable = ops.usable_links(lk)
     return ops.components(ops.endpoint_names(usable), usable)
@@ -128,6 +133,7 @@ SELECT name, min(label) AS component FROM r GROUP BY name
 
 
 def component_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Members and link rows per component of the link graph, link rows split by type."""
     lk = links(spark, folder)
     return ops.component_sizes(ops.link_components(lk), lk)
 
@@ -148,6 +154,7 @@ FROM m LEFT JOIN l USING (component)
 
 
 def largest_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest components of the link graph, ranked by size then name."""
     sizes = ops.link_components(links(spark, folder)).groupBy("component").agg(
         F.count(F.lit(1)).alias("vertices")
     )
@@ -200,6 +207,7 @@ SELECT (SELECT count(*) FROM v) AS vertices,
 
 
 def party_degrees(spark: SparkSession, folder: str) -> DataFrame:
+    """Per company: links it starts, links it receives and distinct counterparts."""
     return ops.degrees(links(spark, folder))
 
 
@@ -218,6 +226,7 @@ FROM n LEFT JOIN c USING (name)
 
 
 def reciprocal_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Company pairs with actions in both directions, and the link rows each way."""
     return ops.reciprocal(links(spark, folder))
 
 
@@ -230,6 +239,7 @@ FROM d f JOIN d b ON f.source = b.target AND f.target = b.source WHERE f.source
 
 
 def missing_parties(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality check: link endpoints with no register entry, and how many link rows name them."""
     return ops.missing_parties(parties(spark, folder), links(spark, folder))
 
 
@@ -242,6 +252,7 @@ SELECT name, count(*) AS links FROM m WHERE name NOT IN (SELECT name FROM partie
 
 
 def hub_parties(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty companies with most distinct counterparts, ranked."""
     cp = ops.counterparts(links(spark, folder))
     return ops.top_ranked(cp, 20, [F.col("counterparts").desc(), F.col("name").asc()], ["name", "counterparts"])
 

@@ -52,6 +52,7 @@ decoded AS (
 
 
 def message_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """SHA-256 of every non-NULL message value, as hex text and as 32 bytes."""
     m = ops.drop_null_values(topic(spark, folder))
     return m.select("partition", "offset", sha256_hex("value").alias("digest_hex"), sha256_bytes("value").alias("digest"))
 
@@ -63,6 +64,7 @@ FROM passenger_messages WHERE value IS NOT NULL
 
 
 def drop_null_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages whose value is not NULL; empty values and NULL keys stay."""
     return ops.drop_null_values(topic(spark, folder)).select("key", "value", "partition", "offset")
 
 
@@ -99,6 +101,7 @@ WHERE value IS NOT NULL AND ("partition", "offset") NOT IN (SELECT ("partition",
 
 
 def encode_passenger_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded records re-encoded as compact JSON messages keyed by their line, as a producer publishes them."""
     records, _ = ops.decode_passengers(topic(spark, folder))
     return ops.encode_json(records, ["partition", "offset"]).select("partition", "offset", "key", "value")
 
@@ -114,11 +117,13 @@ FROM decoded
 
 
 def encode_passenger_avro(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded records encoded as bare Avro datums (no container header, no schema id)."""
     records, _ = ops.decode_passengers(topic(spark, folder))
     return ops.encode_avro(records, KEEP)
 
 
 def unseen_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages whose value digest an earlier run's ledger does not hold; redeliveries all stay."""
     return ops.unseen(topic(spark, folder), ledger(spark, folder)).select("key", "value", "partition", "offset")
 
 
@@ -129,6 +134,7 @@ WHERE value IS NOT NULL AND unhex(sha256(value)) NOT IN (SELECT digest FROM seen
 
 
 def duplicate_values_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Values delivered more than once: deliveries, distinct keys, first and last broker time."""
     return ops.duplicate_values(topic(spark, folder))
 
 
@@ -141,6 +147,7 @@ FROM passenger_messages WHERE value IS NOT NULL GROUP BY value HAVING count(*) >
 
 
 def line_passenger_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Boarding, alighting and net passengers per line, each distinct value counted once."""
     return ops.line_totals(ops.distinct_decoded(topic(spark, folder)))
 
 
@@ -155,6 +162,7 @@ FROM v GROUP BY line
 
 
 def late_passenger_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded stop events that reached the topic more than an hour after they happened."""
     records, _ = ops.decode_passengers(topic(spark, folder), ["partition", "offset", "timestamp"])
     return (
         ops.lag_millis(records)
@@ -171,6 +179,7 @@ SELECT partition, "offset", line, stopTime, timestamp, lag_ms FROM l WHERE lag_m
 
 
 def key_line_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality check: decoded messages whose key is NULL or differs from the line inside the value."""
     records, _ = ops.decode_passengers(topic(spark, folder))
     key_text = F.decode(F.col("key"), "UTF-8")
     return records.select("partition", "offset", key_text.alias("key_text"), "line").where(

@@ -20,6 +20,7 @@ def text_parts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def concat_strict_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """id, str1, str2 and amount run together as text; NULL when any part is NULL."""
     return text_parts(spark, folder).select("id", concat_strict(*PARTS).alias("joined"))
 
 
@@ -29,6 +30,7 @@ SELECT id, CAST(id AS VARCHAR) || str1 || str2 || CAST(amount AS VARCHAR) AS joi
 
 
 def concat_skip_nulls_parts(spark: SparkSession, folder: str, sep: str = "") -> DataFrame:
+    """id, str1, str2 and amount joined by ``sep``, NULL parts skipped; never NULL."""
     return text_parts(spark, folder).select("id", concat_skip_nulls(*PARTS, sep=sep).alias("joined"))
 
 
