@@ -12,10 +12,9 @@ import shutil
 import tempfile
 
 import pyarrow.parquet as pq
-import pytest
 
 from conftest import assert_same, folder
-from plinth.plans import graph, streams
+from plinth.plans import streams
 from plinth.streaming import jobs
 from plinth.streaming.tables import BatchTable, file_stream, latest_per_key
 
