@@ -316,15 +316,21 @@ def _order(entry):
 
 
 def _alert_state(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the two earliest first uses by distinct persons of one ip."""
+    """Keep the two earliest first uses by distinct persons of one ip.
+
+    Persons arrive as a non-NULL id plus a NULL flag, so 64-bit ids never
+    pass through floating point.
+    """
     (ip,) = key
     top = [tuple(e) for e in json.loads(state.get[0])] if state.exists else []
     before = list(top)
     for pdf in pdfs:
-        firsts = pdf.groupby("person_id", dropna=False)["t"].min()
+        firsts: dict = {}
+        for pid, is_null, t in zip(pdf["pid"].tolist(), pdf["pnull"].tolist(), pdf["t"].tolist()):
+            person = None if is_null else int(pid)
+            if person not in firsts or t < firsts[person]:
+                firsts[person] = t
         for person, t in firsts.items():
-            person = None if pd.isna(person) else int(person)
-            t = int(t)
             known = [i for i, (_, p) in enumerate(top) if p == person]
             if known:
                 i = known[0]
@@ -337,7 +343,11 @@ def _alert_state(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterat
     if len(top) == 2 and top != before:
         (t0, p0), (t1, p1) = top
         person = p0 if t0 == t1 else p1
-        yield pd.DataFrame({"ip": [ip], "shared_at": [pd.Timestamp(t1, unit="us", tz="UTC")], "person_id": [person]})
+        yield pd.DataFrame({
+            "ip": [ip],
+            "shared_at": [pd.Timestamp(t1, unit="us", tz="UTC")],
+            "person_id": pd.array([person], dtype="Int64"),
+        })
 
 
 def shared_ip_alerts(source: DataFrame, alerts_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -351,7 +361,10 @@ def shared_ip_alerts(source: DataFrame, alerts_path: str, checkpoint: str, trigg
     spark = source.sparkSession
     alerts = BatchTable(spark, alerts_path, ALERT_SCHEMA)
     rows = source.where(F.col("ip").isNotNull() & F.col("timestamp").isNotNull()).select(
-        "ip", "person_id", F.unix_micros("timestamp").alias("t")
+        "ip",
+        F.coalesce("person_id", F.lit(0)).alias("pid"),
+        F.col("person_id").isNull().alias("pnull"),
+        F.unix_micros("timestamp").alias("t"),
     )
     stateful = rows.groupBy("ip").applyInPandasWithState(
         _alert_state, ALERT_SCHEMA, T.StructType([T.StructField("top", T.StringType())]),
