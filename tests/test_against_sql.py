@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from conftest import DATA_ROOT, assert_same, duck_for, folder
+from support import DATA_ROOT, assert_same, duck_for, folder
 from plinth.plans import accounts, feeds, graph, messages, streams, text
 
 CASES = {

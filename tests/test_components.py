@@ -78,7 +78,7 @@ def test_random_graphs_match_union_find(spark, pairs):
 def test_account_clusters_match_union_find(spark):
     import pandas as pd
 
-    from conftest import folder
+    from support import folder
     from plinth.plans import accounts
 
     lg = pd.read_parquet(f"{folder()}/logins.parquet").dropna(subset=["ip", "person_id"])

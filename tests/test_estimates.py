@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import folder
+from support import folder
 from plinth.plans import accounts, messages
 
 

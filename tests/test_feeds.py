@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 import pytest
 
-from conftest import folder
+from support import folder
 from plinth.plans import feeds
 from plinth.sources import feeds as fd
 

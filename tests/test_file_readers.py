@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from plinth.plans import feeds
 from plinth.sources import feeds as fd
 
-from conftest import folder
+from support import folder
 
 
 def _write(base: str, name: str, text: str) -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import folder
+from support import folder
 from plinth.plans import accounts, feeds, graph, messages, text
 from plinth.streaming import jobs
 from plinth.streaming.tables import table_stream

@@ -13,7 +13,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 
-from conftest import assert_same, folder
+from support import assert_same, folder
 from plinth.plans import streams
 from plinth.streaming import jobs
 from plinth.streaming.tables import BatchTable, file_stream, latest_per_key
