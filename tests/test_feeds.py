@@ -214,3 +214,32 @@ def test_good_plus_rejected_is_every_record(spark, lines):
     assert c.good.count() + c.rejected.count() == sum(1 for l in lines if l != "")
     want_good = sum(1 for l in lines if l != "" and len(csv_split(l)) == 2)
     assert c.good.count() == want_good
+
+
+def _xml_book(element: str):
+    root = ET.fromstring(element)
+
+    def text(tag):
+        node = root.find(tag)
+        return None if node is None or node.text is None else node.text.strip()
+
+    try:
+        price = float(text("price")) if text("price") is not None else None
+    except ValueError:
+        price = None
+    try:
+        date = dt.date.fromisoformat(text("publish_date")) if text("publish_date") else None
+    except ValueError:
+        date = None
+    return (root.get("id"), text("author"), text("title"), text("genre"), price, date, text("description"))
+
+
+def test_xml_values_match_element_tree(spark, files):
+    want = []
+    for body in _bodies(files, "xml"):
+        for el in re.findall(r"(?s)<book\b[^>]*/>|<book\b.*?</book>", body):
+            if xml_ok(el):
+                want.append(_xml_book(el))
+    got = [tuple(r) for r in feeds.ingest_xml_feed(spark, folder()).collect()]
+    key = lambda t: tuple("" if x is None else str(x) for x in t)
+    assert sorted(got, key=key) == sorted(want, key=key)
