@@ -81,14 +81,20 @@ def _is_forest_of_stars(pairs: DataFrame) -> bool:
 
 
 def _star_labels(pairs: DataFrame, max_rounds: int) -> DataFrame:
-    current = pairs.checkpoint(eager=True)
+    """Star rounds until the pairs form a forest of stars; each round's output is checkpointed.
+
+    The first round runs without a test: an edge list is rarely a forest of
+    stars already, and when it is, a round leaves it unchanged.
+    """
+    current = None
     for _ in range(max_rounds):
-        if _is_forest_of_stars(current):
+        if current is not None and _is_forest_of_stars(current):
             return current
-        nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        current.unpersist()
+        nxt = _small_star(_large_star(pairs if current is None else current)).checkpoint(eager=True)
+        if current is not None:
+            current.unpersist()
         current = nxt
-    if _is_forest_of_stars(current):
+    if current is not None and _is_forest_of_stars(current):
         return current
     raise ComponentsDidNotConverge(f"labels still changing after {max_rounds} rounds")
 
