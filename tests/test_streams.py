@@ -198,3 +198,20 @@ def test_message_sink_to_files(spark, duck):
     _run(q)
     assert spark.read.parquet(os.path.join(base, "sink")).count() == duck.execute(
         "SELECT count(*) FROM passenger_messages").fetchall()[0][0]
+
+
+def test_bloom_dedup_restart_and_replay(spark):
+    base, pieces = _pieces("passenger_messages", 4)
+    out, bits, ck = (os.path.join(base, x) for x in ("out", "bits", "ck"))
+    _land(base, pieces[:2])
+    _run(jobs.bloom_dedup(_source(spark, base, "passenger_messages"), out, bits, ck, ONCE))
+    _land(base, pieces[2:])
+    _run(jobs.bloom_dedup(_source(spark, base, "passenger_messages"), out, bits, ck, ONCE))
+    _forget_last_commit(ck)
+    _run(jobs.bloom_dedup(_source(spark, base, "passenger_messages"), out, bits, ck, ONCE))
+    emitted = [r.value for r in BatchTable(spark, out, jobs.MESSAGE_OUT_SCHEMA).all().collect()]
+    assert len(emitted) == len(set(emitted))
+    exact = {r.value for r in streams.stream_dedup(spark, folder()).collect()}
+    assert set(emitted) <= exact and len(emitted) >= 0.99 * len(exact)
+    stored = spark.read.parquet(bits)
+    assert stored.count() == stored.select("bit").distinct().count()
