@@ -292,12 +292,17 @@ def line_load_watermarked(
 ) -> StreamingQuery:
     """Per-line window totals that close ``lateness`` after the newest stopTime seen.
 
-    Redeliveries are dropped within the watermark; a message older than the
-    watermark when it arrives is dropped.  Closed windows are appended once
-    to a Parquet sink, and state stays bounded by the open windows.
+    A message whose broker timestamp is more than ``lateness`` after its
+    stopTime arrived too late and is dropped; this rule depends on the
+    message alone, so the result does not depend on how the stream is cut
+    into batches (Spark's own late-row filter lags one batch behind the
+    watermark).  The watermark closes windows: each is appended once to a
+    Parquet sink when it closes, and state stays bounded by the open windows
+    and the redeliveries inside them.
     """
-    records, _ = msg_ops.decode_passengers(msg_ops.drop_null_values(source), ["value"])
-    deduped = records.withWatermark("stopTime", lateness).dropDuplicates(["value", "stopTime"])
+    records, _ = msg_ops.decode_passengers(msg_ops.drop_null_values(source), ["value", "timestamp"])
+    on_time = records.where(F.col("timestamp") <= F.col("stopTime") + F.expr(f"INTERVAL {lateness}"))
+    deduped = on_time.withWatermark("stopTime", lateness).dropDuplicates(["value", "stopTime"])
     totals = _window_totals(deduped, width)
     return _start(totals, checkpoint, trigger, sink_path=sink_path, mode="append")
 

@@ -215,3 +215,49 @@ def test_bloom_dedup_restart_and_replay(spark):
     assert set(emitted) <= exact and len(emitted) >= 0.99 * len(exact)
     stored = spark.read.parquet(bits)
     assert stored.count() == stored.select("bit").distinct().count()
+
+
+def test_watermarked_windows_drop_messages_past_the_allowance(spark):
+    import datetime as dt
+    import json
+
+    import pyarrow as pa
+
+    # Made-up passenger messages, landed in three files one after another.
+    def value(event, stop):
+        return json.dumps({"event": event, "trainId": 1, "line": "A1", "stopTime": stop,
+                           "passengerOn": 10, "passengersOff": 1})
+
+    def at(hh, mm):
+        return dt.datetime(2024, 1, 1, hh, mm, tzinfo=dt.timezone.utc)
+
+    # (value, broker time): the message stopped at 07:10 reaches the topic
+    # more than an hour later and must be dropped; the 09:35 one is in time.
+    batches = [
+        [(value("e1", "2024-01-01T10:05:00Z"), at(10, 6)), (value("e2", "2024-01-01T10:20:00Z"), at(10, 21))],
+        [(value("late", "2024-01-01T07:10:00Z"), at(10, 30)), (value("ok-late", "2024-01-01T09:35:00Z"), at(10, 31))],
+        [(value("e3", "2024-01-01T14:00:00Z"), at(14, 1))],
+    ]
+    base = tempfile.mkdtemp(prefix="plinth-wm-")
+    landing = os.path.join(base, "landing")
+    os.makedirs(landing)
+    schema = spark.read.parquet(f"{folder()}/passenger_messages.parquet").schema
+    for i, rows in enumerate(batches):
+        table = pa.table({
+            "key": pa.array([b"A1"] * len(rows), pa.binary()),
+            "value": pa.array([v for v, _ in rows], pa.string()),
+            "topic": pa.array(["t"] * len(rows), pa.string()),
+            "partition": pa.array([0] * len(rows), pa.int32()),
+            "offset": pa.array(range(i * 10, i * 10 + len(rows)), pa.int64()),
+            "timestamp": pa.array([t for _, t in rows], pa.timestamp("us", tz="UTC")),
+        })
+        path = os.path.join(landing, f"part-{i:03d}.parquet")
+        pq.write_table(table, path)
+        os.utime(path, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
+    src = file_stream(spark, landing, schema, max_files_per_trigger=1)
+    sink = os.path.join(base, "sink")
+    _run(jobs.line_load_watermarked(src, sink, os.path.join(base, "ck"), ONCE, lateness="1 hour"))
+    rows = {(r.window_start.hour, r.window_start.minute): r.messages
+            for r in spark.read.parquet(sink).collect()}
+    assert (7, 0) not in rows and (14, 0) not in rows
+    assert rows == {(9, 30): 1, (10, 0): 1, (10, 15): 1}
