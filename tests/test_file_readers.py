@@ -127,3 +127,15 @@ def test_csv_grouped_by_header_with_sparks_reader(spark):
     assert sorted(r.value for r in q.rejected.collect()) == ["2,T2", "5,T5,five,extra"]
     headers = {os.path.basename(r.path): r.header for r in fd.csv_headers(spark, os.path.join(base, "csv")).collect()}
     assert headers == {"a.csv": "id,title,description", "b.csv": "id,description,title", "c.csv": "id,title,author,description"}
+
+
+def test_command_line_runs_a_query(spark, capsys):
+    from plinth.__main__ import available, main
+    from plinth.plans import accounts
+
+    assert {"shared_ips", "party_components", "stream_dedup", "ingest_xml_feed"} <= set(available())
+    assert main(["--list"]) == 0
+    assert "shared_ips:" in capsys.readouterr().out
+    out = os.path.join(tempfile.mkdtemp(prefix="plinth-cli-"), "shared_ips")
+    assert main(["shared_ips", folder(), out]) == 0
+    assert spark.read.parquet(out).count() == accounts.shared_ips(spark, folder()).count()
