@@ -68,10 +68,17 @@ def count_by(df: DataFrame, *keys: str, name: str = "people") -> DataFrame:
 
 
 def sorted_by_name(people: DataFrame) -> DataFrame:
-    """last_name, first_name, gender sorted ascending, NULLs first, by code point."""
-    return people.select("last_name", "first_name", "gender").orderBy(
-        F.col("last_name").asc_nulls_first(), F.col("first_name").asc_nulls_first()
+    """last_name, first_name, gender sorted ascending, NULLs first, by code point.
+
+    A hidden tiebreaker lets the range partitioner split a very common name
+    over several tasks; rows tied on both names have no required order.
+    """
+    rows = people.select(
+        "last_name", "first_name", "gender", F.xxhash64(*people.columns).alias("_spread")
     )
+    return rows.orderBy(
+        F.col("last_name").asc_nulls_first(), F.col("first_name").asc_nulls_first(), "_spread"
+    ).select("last_name", "first_name", "gender")
 
 
 def matching_pattern(people: DataFrame, column: str, pattern: str) -> DataFrame:
