@@ -78,6 +78,28 @@ def _read_varints(buf: np.ndarray, pos: np.ndarray, ends: np.ndarray, bad: np.nd
     return (result >> np.uint64(1)).astype(np.int64) ^ -((result & np.uint64(1)).astype(np.int64))
 
 
+def _gather_texts(buf: np.ndarray, starts: np.ndarray, lengths: np.ndarray, usable: np.ndarray):
+    """UTF-8 strings at (start, length) for the whole batch, decoded by Arrow at once.
+
+    The slices are gathered into one contiguous buffer with numpy, so no
+    Python runs per row.  Returns None when some slice is not valid UTF-8,
+    and the caller then decodes row by row to find it.
+    """
+    import pyarrow as pa
+
+    ends = np.cumsum(lengths)
+    total = int(ends[-1]) if len(ends) else 0
+    index = np.repeat(starts - (ends - lengths), lengths) + np.arange(total)
+    data = buf[index].tobytes()
+    offsets = np.concatenate([[0], ends]).astype(np.int64)
+    binary = pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    try:
+        strings = binary.cast(pa.large_string())
+    except pa.ArrowInvalid:
+        return None
+    return [s if ok else None for s, ok in zip(strings.to_pylist(), usable.tolist())]
+
+
 def decode_datums(values: list, kinds: list[str]) -> tuple[list[list], list]:
     """Decode a batch of datums field by field, vectorised across the batch.
 
@@ -99,16 +121,19 @@ def decode_datums(values: list, kinds: list[str]) -> tuple[list[list], list]:
         if kind == STRING:
             invalid |= v < 0
             short |= pos + np.maximum(v, 0) > ends
-            texts = []
-            for i in range(n):
-                if short[i] or invalid[i] or not present[i]:
-                    texts.append(None)
-                    continue
-                try:
-                    texts.append(data[pos[i] : pos[i] + v[i]].decode("utf-8"))
-                except UnicodeDecodeError:
-                    invalid[i] = True
-                    texts.append(None)
+            usable = ~(short | invalid) & present
+            texts = _gather_texts(buf, pos, np.where(usable, np.maximum(v, 0), 0), usable)
+            if texts is None:
+                texts = []
+                for i in range(n):
+                    if not usable[i]:
+                        texts.append(None)
+                        continue
+                    try:
+                        texts.append(data[pos[i] : pos[i] + v[i]].decode("utf-8"))
+                    except UnicodeDecodeError:
+                        invalid[i] = True
+                        texts.append(None)
             pos += np.where(short | invalid, 0, np.maximum(v, 0))
             out.append(texts)
         else:
@@ -156,7 +181,8 @@ def decode_frame(df: DataFrame, value: str, fields: list[tuple[str, str]]) -> Da
                 if kind == STRING:
                     out[name] = pd.Series(vals, dtype="object", index=pdf.index)
                 else:
-                    arr = pd.array(np.asarray(vals), dtype="Int32" if kind == INT else "Int64")
+                    clean = np.where(ok, np.asarray(vals, dtype=np.int64), 0)
+                    arr = pd.array(clean, dtype="Int32" if kind == INT else "Int64")
                     arr[~ok] = pd.NA
                     out[name] = pd.Series(arr, index=pdf.index)
             out["_error"] = pd.Series(errors, dtype="object", index=pdf.index)

@@ -89,3 +89,12 @@ def test_concat_vectors(spark):
         (None, "", ""),
         ("4 -0.500000000000000000", "4 -0.500000000000000000", "4|| |-0.500000000000000000"),
     ]
+
+
+def test_avro_rejects_invalid_utf8_but_keeps_the_rest(spark):
+    good = bytes.fromhex("04653106065ac3a996c090a59863800100")
+    bad_text = bytes.fromhex("04ff3106065ac3a996c090a59863800100")  # made-up: 0xff is not UTF-8
+    df = spark.createDataFrame([(1, good), (2, bad_text), (3, good)], "i int, value binary")
+    recs, bad = ops.decode_avro(df, ["i"])
+    assert sorted((r.i, r.event, r.line) for r in recs.collect()) == [(1, "e1", "Zé"), (3, "e1", "Zé")]
+    assert [(r.i, r.error) for r in bad.collect()] == [(2, "invalid value in datum")]
