@@ -96,7 +96,14 @@ def language(text: Column, samples: Mapping[str, bytes]) -> Column:
     return classified(text)
 
 
-def drop_unclear(docs: DataFrame, samples: Mapping[str, bytes], *, text_col: str = "text", least_margin: float = 0.002) -> DataFrame:
-    """The documents whose language is known by at least ``least_margin``."""
+def drop_unclear(
+    docs: DataFrame, samples: Mapping[str, bytes], *, text_col: str = "text", least_margin: float = 0.002, short_chars: int = 100
+) -> DataFrame:
+    """The documents whose language is known by at least ``least_margin``.
+
+    Texts of up to ``short_chars`` characters are too short for compression to
+    tell languages apart surely, so of them only those without a letter go.
+    """
     found = docs.withColumn("_language", language(F.col(text_col), samples))
-    return found.where((F.col("_language.lang") != UNKNOWN) & (F.col("_language.margin") >= least_margin)).drop("_language")
+    clear = (F.col("_language.margin") >= least_margin) | (F.length(text_col) <= short_chars)
+    return found.where((F.col("_language.lang") != UNKNOWN) & clear).drop("_language")
