@@ -152,7 +152,7 @@ def near_groups(
     their distinct ``size``-word shingles, A to Z in lower case; a document
     with fewer words has all of them as its one shingle.  Returns one row per
     row of ``docs``: the id, ``n_shingles`` and ``component_id``, the smallest
-    id that can be reached over links.  NULL, empty and blank texts have no
+    id that can be reached over links.  Ids are bigints.  NULL, empty and blank texts have no
     shingles and are linked with nothing.  Rows that repeat an id should have
     one text.
 
@@ -174,11 +174,12 @@ def near_groups(
     stars = stored(_stars(sketched, members), "stars")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     wanted = stars.select(F.explode(F.array("id", "low", "drawn")).alias("id")).distinct()
-    texts = stored(texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
+    # The wanted ids grow with the corpus, so they are never sent to every executor.
+    texts = stored(texts.join(wanted.hint("merge"), "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
 
     def confirmed(pairs: DataFrame, label: str) -> DataFrame:
-        both = pairs.join(texts.withColumnsRenamed({"id": "src", "text": "a"}), "src").join(
-            texts.withColumnsRenamed({"id": "dst", "text": "b"}), "dst"
+        both = pairs.join(texts.withColumnsRenamed({"id": "src", "text": "a"}).hint("merge"), "src").join(
+            texts.withColumnsRenamed({"id": "dst", "text": "b"}).hint("merge"), "dst"
         )
         return stored(both.where(alike(F.col("a"), F.col("b"), size, percent)).select("src", "dst"), label)
 
@@ -207,8 +208,8 @@ def _stars(sketched: DataFrame, members: DataFrame) -> DataFrame:
         sketched.join(members.where("id = set_id").select("id").distinct(), "id", "left_semi")
         .select("id", F.explode("keys").alias("key"))
     )
-    draw = F.xxhash64("id", "key")
+    # XOR with the random key orders the members anew in every bucket.
     centres = buckets.groupBy("key").agg(
-        F.min("id").alias("low"), F.min(F.struct(draw.alias("draw"), F.col("id"))).alias("drawn"), F.count(F.lit(1)).alias("n")
-    ).where("n > 1").select("key", "low", F.col("drawn.id").alias("drawn"))
+        F.min("id").alias("low"), F.max("id").alias("high"), F.min(F.col("id").bitwiseXOR(F.col("key"))).alias("drawn")
+    ).where("low <> high").select("key", "low", F.col("drawn").bitwiseXOR(F.col("key")).alias("drawn"))
     return join_spread(buckets, centres, ["key"], spread_by=F.col("id"), parts=4).select("id", "low", "drawn").distinct()
