@@ -1,9 +1,10 @@
-"""Evaluate an expensive expression once per row."""
+"""Parsing steps shared by the readers: one evaluation per row, and strict JSON."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def parse_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
@@ -14,3 +15,38 @@ def parse_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
     XML) is not repeated for every field that is read from it.
     """
     return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))
+
+
+# How a variant names the JSON types that fit each column type.
+_JSON_TYPES = {
+    "string": "STRING|VOID", "date": "STRING|VOID", "timestamp": "STRING|VOID", "boolean": "BOOLEAN|VOID",
+    "int": "BIGINT|VOID", "bigint": "BIGINT|VOID", "double": "BIGINT|DECIMAL.*|DOUBLE|FLOAT|VOID",
+}
+JSON_SPACE = " \t\r\n"
+
+
+def strict_json(df: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add ``name``: the text's one JSON object as a variant, or NULL.
+
+    Spark's JSON reader accepts single quotes and ignores what follows the
+    first object; this does not.  An object that repeats a field name is
+    ambiguous and gives NULL.
+    """
+    # As the only element of a list, an object cannot be followed by anything.
+    df = parse_once(df, F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), name)
+    only = F.schema_of_variant(name).startswith("ARRAY<OBJECT<") & F.try_variant_get(name, "$[1]", "variant").isNull()
+    return df.withColumn(name, F.when(only, F.col(name)))
+
+
+def fits_schema(name: str, schema: T.StructType) -> Column:
+    """Whether the fields of a :func:`strict_json` object have JSON types that fit ``schema``; absent and null ones do.
+
+    Text is not a number, and a number is not text.  Nested types are left to the JSON reader.
+    """
+    fits = F.col(name).isNotNull()
+    for f in schema.fields:
+        allowed = _JSON_TYPES.get(f.dataType.simpleString())
+        if allowed:
+            value = F.try_variant_get(name, f'$[0]["{f.name}"]', "variant")
+            fits = fits & F.coalesce(F.schema_of_variant(value).rlike(f"^({allowed})$"), F.lit(True))
+    return fits

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plinth.functions.parsing import parse_once
+from plinth.functions.parsing import fits_schema, parse_once, strict_json
 
 FIELDS = ["event", "trainId", "line", "stopTime", "passengerOn", "passengersOff"]
 
@@ -31,29 +31,25 @@ _WIRE = (
     "event STRING, trainId INT, line STRING, stopTime STRING, passengerOn INT, "
     "passengersOff INT, _corrupt STRING"
 )
+# stopTime is text on the wire.
+_WIRE_TYPES = T.StructType([T.StructField(f.name, T.StringType() if f.name == "stopTime" else f.dataType) for f in RECORD.fields])
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
 _ISO_UTC = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{3})?Z$"
 _ISO_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSS]X"
 
 
-def parse_json(value: Column) -> tuple[Column, Column]:
-    """(record struct, decodes flag) for a JSON text column.
+def _checked(p: Column, strict: str) -> tuple[Column, Column]:
+    """Record and outcome from a value's permissive parse ``p`` and its strict object.
 
-    A value decodes when it is one JSON object with all six fields of the
-    right JSON types (a quoted number does not count) and an ISO-8601 UTC
-    stopTime.  Extra fields and white space between tokens are ignored.
+    A value decodes when it is one JSON object and nothing else, with all six
+    fields of the right JSON types (a quoted number does not count) and an
+    ISO-8601 UTC stopTime.  Extra fields and white space between tokens are
+    ignored.
     """
-    return _checked(value, F.from_json(value, _WIRE, _JSON_OPTIONS))
-
-
-def _checked(value: Column, p: Column) -> tuple[Column, Column]:
-    """Record and outcome from a value and its permissive parse ``p``."""
     stop = p["stopTime"]
     ts = F.try_to_timestamp(stop, F.lit(_ISO_PATTERN))
     ok = (
-        value.isNotNull()
-        & F.ltrim(value).startswith("{")
-        & F.rtrim(value).endswith("}")
+        fits_schema(strict, _WIRE_TYPES)
         & p.isNotNull()
         & p["_corrupt"].isNull()
         & p["event"].isNotNull()
@@ -85,7 +81,8 @@ def decode_json(messages: DataFrame, value: str = "value", keep: list[str] | Non
     keep = keep or []
     raw = messages.where(F.col(value).isNotNull()).select(*keep, F.col(value).alias("_raw"))
     parsed = parse_once(raw, F.from_json(F.col("_raw"), _WIRE, _JSON_OPTIONS), "_p")
-    rec, ok = _checked(F.col("_raw"), F.col("_p"))
+    parsed = strict_json(parsed, F.col("_raw"), "_json")
+    rec, ok = _checked(F.col("_p"), "_json")
     staged = parsed.select(*keep, "_raw", rec.alias("_rec"), ok.alias("_ok"))
     records = staged.where("_ok").select(*keep, *[F.col("_rec")[f].alias(f) for f in FIELDS])
     rejected = staged.where(~F.col("_ok")).select(*keep, F.col("_raw").alias(value))

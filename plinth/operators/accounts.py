@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plinth.operators.ordering import previous_in_key
+from plinth.operators.skew import join_spread
 
 
 def distinct_ip_persons(logins: DataFrame) -> DataFrame:
@@ -49,9 +50,9 @@ def multi_account_logins(people: DataFrame, logins: DataFrame) -> DataFrame:
     """
     shared = shared_ips(logins).where(F.col("ip").isNotNull()).select("ip")
     p = people.select(F.col("id").alias("person_id"), "user_name")
+    used = logins.select("person_id", "ip", "timestamp")
     rows = (
-        logins.select("person_id", "ip", "timestamp")
-        .join(shared, "ip", "left_semi")
+        join_spread(used, shared, ["ip"], spread_by=F.xxhash64("person_id", "timestamp"), how="left_semi")
         .join(p, "person_id", "inner")
         .withColumn("_spread", F.xxhash64("person_id", "timestamp", "user_name"))
     )
@@ -82,8 +83,8 @@ def sorted_by_name(people: DataFrame) -> DataFrame:
 
 
 def matching_pattern(people: DataFrame, column: str, pattern: str) -> DataFrame:
-    """Rows whose ``column`` matches a SQL LIKE pattern (case-sensitive, whole value)."""
-    return people.where(F.col(column).like(pattern))
+    """Rows whose whole ``column`` matches a pattern: % any text, _ any character, all else itself."""
+    return people.where(F.col(column).like(pattern.replace("\\", "\\\\")))
 
 
 def address_line(people: DataFrame) -> DataFrame:
@@ -211,7 +212,7 @@ def ip_person_counts(logins: DataFrame, max_persons: int) -> DataFrame:
         .where(F.col("_persons") <= max_persons)
         .select("ip")
     )
-    return pairs.join(small, "ip", "left_semi")
+    return join_spread(pairs, small, ["ip"], spread_by=F.col("person_id"), how="left_semi")
 
 
 def _persons_per_ip(logins: DataFrame, max_persons: int) -> DataFrame:

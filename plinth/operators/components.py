@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plinth.operators.skew import join_spread
 from plinth.session import ensure_checkpoint_dir
 
 
@@ -42,20 +43,21 @@ def _large_star(pairs: DataFrame) -> DataFrame:
     both = pairs.select(F.col("child").alias("u"), F.col("parent").alias("v")).unionByName(
         pairs.select(F.col("parent").alias("u"), F.col("child").alias("v"))
     )
-    mins = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    # Only vertices with a larger neighbour have anything to pass on.
+    mins = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"), F.max("v").alias("top")).where("top > u").drop("top")
     # No distinct here: small-star takes minima, which repeats cannot change,
     # and de-duplicates its own output.
     return (
-        both.where(F.col("v") > F.col("u"))
-        .join(mins, "u")
+        join_spread(both.where(F.col("v") > F.col("u")), mins, ["u"], spread_by=F.col("v"), parts=8)
         .select(F.col("v").alias("child"), F.col("m").alias("parent"))
     )
 
 
 def _small_star(pairs: DataFrame) -> DataFrame:
     """Connect u and every smaller neighbour of u to the smallest of them."""
-    mins = pairs.groupBy("child").agg(F.min("parent").alias("m"))
-    j = pairs.join(mins, "child")
+    mins = pairs.groupBy("child").agg(F.min("parent").alias("m"), F.max("parent").alias("top"))
+    torn = mins.where("top <> m").select("child", "m")
+    j = join_spread(pairs, torn, ["child"], spread_by=F.col("parent"), parts=8)
     moved = j.where(F.col("parent") != F.col("m")).select(
         F.col("parent").alias("child"), F.col("m").alias("parent")
     )

@@ -90,13 +90,18 @@ def component_members(labels: DataFrame) -> DataFrame:
 
 def component_sizes(labels: DataFrame, links: DataFrame) -> DataFrame:
     """Members and link rows per component, link rows split by type."""
-    per_link = usable_links(links).join(labels.select(F.col("name").alias("source"), "component"), "source")
-    counts = per_link.groupBy("component").agg(
+    # Links are counted per source first, so a hub's links are one row in the join.
+    per_source = usable_links(links).groupBy("source").agg(
         F.count(F.lit(1)).alias("links"),
         F.count_if(F.col("type") == "suit").alias("suits"),
         F.count_if(F.col("type") == "resolved").alias("resolved"),
         F.count_if(F.col("type") == "licensing").alias("licensing"),
     )
+    counts = (
+        per_source.join(labels.select(F.col("name").alias("source"), "component"), "source")
+        .groupBy("component")
+        .agg(*[F.sum(c).alias(c) for c in ["links", "suits", "resolved", "licensing"]])
+    )
     members = labels.groupBy("component").agg(F.count(F.lit(1)).alias("vertices"))
     return members.join(counts, "component", "left").select(
         "component",

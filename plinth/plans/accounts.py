@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from plinth.operators import accounts as ops
 from plinth.operators.components import connected_components
 from plinth.operators.records import LOGIN, PERSON, conform
-from plinth.operators.sketches import approx_distinct, heavy_hitters
+from plinth.operators.skew import join_spread
 from plinth.session import read_table
 
 
@@ -265,7 +265,7 @@ def multi_account_clusters(spark: SparkSession, folder: str, max_persons: int =
     vertices, edges = ops.person_links(logins(spark, folder), max_persons)
     labels = connected_components(vertices, edges)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "component").select(
+    return join_spread(labels, sizes, ["component"], spread_by=F.col("id")).select(
         F.col("id").alias("person_id"), F.col("component").alias("cluster_id"), "cluster_size"
     )
 
@@ -273,9 +273,9 @@ def multi_account_clusters(spark: SparkSession, folder: str, max_persons: int =
 # -- estimates -------------------------------------------------------------------
 
 def approx_distinct_ips(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct IPs by HyperLogLog over 65,536 registers (0.41% relative standard error)."""
-    est = approx_distinct(logins(spark, folder), "ip")
-    return est.select(F.col("estimate").cast("double").alias("ips"))
+    """Distinct IPs by a HyperLogLog sketch of 65,536 registers (standard error below 0.5%)."""
+    sketch = F.hll_sketch_agg("ip", F.lit(16))
+    return logins(spark, folder).agg(F.hll_sketch_estimate(sketch).cast("double").alias("ips"))
 
 
 APPROX_DISTINCT_IPS_SQL = "SELECT CAST(count(DISTINCT ip) AS DOUBLE) AS ips FROM logins"
@@ -299,8 +299,13 @@ WHERE ip IS NOT NULL GROUP BY ip
 
 
 def approx_top_ips(spark: SparkSession, folder: str) -> DataFrame:
-    """IPs holding at least 1% of logins, by a one-pass Misra-Gries summary."""
+    """IPs holding at least 1% of logins, by a one-pass summary of 20,000 counters.
+
+    An IP is reported from 0.75% on, halfway between those that must be and
+    those that must not be; at most 133 can hold that much.
+    """
     lg = logins(spark, folder).where(F.col("ip").isNotNull())
-    return heavy_hitters(lg, "ip", report_share=0.0075, counters=10_000).select(
-        "ip", F.col("count").alias("logins")
+    top = lg.agg(F.expr("approx_top_k(ip, 134, 20000)").alias("top"), F.count(F.lit(1)).alias("n"))
+    return top.select("n", F.explode("top").alias("t")).where("t.count >= 0.0075 * n").select(
+        F.col("t.item").alias("ip"), F.col("t.count").alias("logins")
     )

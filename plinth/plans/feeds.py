@@ -8,13 +8,16 @@ received_at, body``.  Queries return DataFrames; :func:`run_ingest` and
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plinth.sources import feeds as fd
-from plinth.session import read_table
+from plinth.session import read_table, scratch_path
+
+log = logging.getLogger(__name__)
 
 BOOK_COLUMNS = ["id", "title", "author", "genre", "price", "publish_date", "description"]
 CSV_COLUMNS = BOOK_COLUMNS + ["isbn"]
@@ -39,9 +42,17 @@ def xml_feed(spark: SparkSession, folder: str) -> fd.Quarantined:
     return fd.read_xml_feed(feed_files(spark, folder, "xml"))
 
 
+def _ingested(spark: SparkSession, folder: str, fmt: str) -> DataFrame:
+    """Good rows of one format, after they and the error records were written to a fresh folder."""
+    base = scratch_path(spark, f"ingest-{fmt}")
+    counts = run_ingest(spark, folder, fmt, f"{base}/good", f"{base}/errors")
+    log.info("%s feed: %d records accepted, %d rejected, in %s", fmt, counts["accepted"], counts["rejected"], base)
+    return spark.read.parquet(f"{base}/good")
+
+
 def ingest_json_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Good book records of every JSON feed file; bad lines are set aside, never failing the read."""
-    return json_feed(spark, folder).good.select(*BOOK_COLUMNS)
+    return _ingested(spark, folder, "json").select(*BOOK_COLUMNS)
 
 
 # Good JSON book lines in DuckDB: a JSON object whose present fields have the
@@ -71,7 +82,7 @@ FROM rec
 
 def ingest_csv_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Good book records of every CSV feed file, aligned by each file's own header; wrong field counts set aside."""
-    return csv_feed(spark, folder).good.select(*CSV_COLUMNS)
+    return _ingested(spark, folder, "csv").select(*CSV_COLUMNS)
 
 
 # CSV records in DuckDB by the same field rule: split at commas outside
@@ -98,7 +109,7 @@ FROM parsed WHERE len(vals) = len(names)
 
 def ingest_xml_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Good book elements of every XML feed file; malformed elements set aside while later ones still load."""
-    return xml_feed(spark, folder).good.select(*XML_COLUMNS)
+    return _ingested(spark, folder, "xml").select(*XML_COLUMNS)
 
 
 def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,8 +235,9 @@ def latest_books(versions: DataFrame) -> DataFrame:
 
 
 def book_catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The catalog built from all feeds: latest version of each book."""
-    return latest_books(book_versions(feed_files(spark, folder))).select(*CATALOG_COLUMNS)
+    """The catalog after all feeds were merged into it: latest version of each book."""
+    catalog = upsert_catalog(spark, feed_files(spark, folder), scratch_path(spark, "book-catalog"))
+    return catalog.select(*CATALOG_COLUMNS)
 
 
 def upsert_catalog(spark: SparkSession, files: DataFrame, catalog_dir: str) -> DataFrame:
@@ -239,7 +251,10 @@ def upsert_catalog(spark: SparkSession, files: DataFrame, catalog_dir: str) -> D
     try:
         existing = spark.read.parquet(catalog_dir)
         current = existing.agg(F.max("version")).first()[0]
-    except AnalysisException:
+    except AnalysisException as e:
+        # No folder, or one without a snapshot, is a new catalog; anything else is an error.
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         existing, current = None, None
     merged = book_versions(files)
     if current is not None:

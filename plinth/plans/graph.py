@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from plinth.operators import graph as ops
 from plinth.operators.components import connected_components
-from plinth.session import read_table
+from plinth.session import read_table, scratch_path
 
 
 def links(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,9 +53,13 @@ def name_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def index_graph(spark: SparkSession, folder: str) -> DataFrame:
-    """Links rewritten to 64-bit name ids, after checking that no two names share one."""
-    name_index(spark, folder)
-    return ops.indexed_links(links(spark, folder))
+    """Links rewritten to 64-bit name ids, after checking that no two names share one.
+
+    The name-to-id table is written beside the links.
+    """
+    base = scratch_path(spark, "index_graph")
+    run_index_graph(spark, folder, f"{base}/ids", f"{base}/links")
+    return spark.read.parquet(f"{base}/links")
 
 
 def build_graph(spark: SparkSession, folder: str) -> DataFrame:

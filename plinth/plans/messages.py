@@ -13,7 +13,6 @@ from pyspark.sql import types as T
 
 from plinth.functions.hashing import sha256_bytes, sha256_hex
 from plinth.operators import messages as ops
-from plinth.operators.sketches import approx_distinct
 from plinth.session import read_table, scratch_path
 
 KEEP = ["partition", "offset", "key"]
@@ -74,9 +73,13 @@ SELECT key, value, partition, "offset" FROM passenger_messages WHERE value IS NO
 
 
 def decode_passenger_json(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed passenger-count records of every decodable message, redeliveries included."""
-    records, _ = ops.decode_passengers(topic(spark, folder))
-    return records
+    """Typed passenger-count records of every decodable message, redeliveries included.
+
+    Values that do not decode are written as error records beside the records.
+    """
+    base = scratch_path(spark, "decode_passenger_json")
+    run_decode(spark, folder, f"{base}/records", f"{base}/errors")
+    return spark.read.parquet(f"{base}/records")
 
 
 DECODE_PASSENGER_JSON_SQL = f"""
@@ -181,7 +184,8 @@ SELECT partition, "offset", line, stopTime, timestamp, lag_ms FROM l WHERE lag_m
 def key_line_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Quality check: decoded messages whose key is NULL or differs from the line inside the value."""
     records, _ = ops.decode_passengers(topic(spark, folder))
-    key_text = F.decode(F.col("key"), "UTF-8")
+    # A key that is not UTF-8 is shown with replacement characters and so differs from the line.
+    key_text = F.make_valid_utf8(F.col("key").cast("string"))
     return records.select("partition", "offset", key_text.alias("key_text"), "line").where(
         F.col("key_text").isNull() | (F.col("key_text") != F.col("line"))
     )
@@ -230,10 +234,10 @@ def parse_json_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_events_per_line(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct events per decoded line by HyperLogLog over 65,536 registers per line."""
+    """Distinct events per decoded line by a HyperLogLog sketch of 65,536 registers per line."""
     records, _ = ops.decode_passengers(topic(spark, folder), [])
-    est = approx_distinct(records, "event", ["line"])
-    return est.select("line", F.col("estimate").cast("double").alias("events"))
+    sketch = F.hll_sketch_agg("event", F.lit(16))
+    return records.groupBy("line").agg(F.hll_sketch_estimate(sketch).cast("double").alias("events"))
 
 
 def approx_boarding_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -262,3 +266,10 @@ def run_decode(spark: SparkSession, folder: str, records_path: str, errors_path:
         "records": spark.read.parquet(records_path).count(),
         "errors": spark.read.parquet(errors_path).count(),
     }
+
+
+def run_decode_avro(datums: DataFrame, records_path: str, rejected_path: str) -> None:
+    """Write the decoded records, and the datums that do not decode as they came."""
+    records, rejected = ops.decode_avro(datums, KEEP)
+    records.write.mode("overwrite").parquet(records_path)
+    rejected.write.mode("overwrite").parquet(rejected_path)

@@ -87,9 +87,10 @@ WHERE rn = 1 AND unhex(sha256(value)) NOT IN (SELECT digest FROM seen_ledger)
 
 
 def bloom_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """First deliveries, deduplicated against a fixed-size Bloom filter."""
+    """First deliveries, deduplicated against a Bloom filter sized from the number of messages."""
     base = scratch_path(spark, "bloom_dedup_stream")
-    _run(jobs.bloom_dedup(_messages(spark, folder), f"{base}/sink", f"{base}/bits", f"{base}/checkpoint", ONCE))
+    items = max(1, read_table(spark, folder, "passenger_messages").count())
+    _run(jobs.bloom_dedup(_messages(spark, folder), f"{base}/sink", f"{base}/bits", f"{base}/checkpoint", items, ONCE))
     return _without_batch(BatchTable(spark, f"{base}/sink", jobs.MESSAGE_OUT_SCHEMA).all())
 
 

@@ -10,7 +10,7 @@ files' rows and nothing passes through the driver.
 Record rules:
 
 * JSON: every line that is not blank is one record; it is good when it is a
-  single JSON object whose present fields fit the schema.
+  single JSON object, and nothing else, whose present fields fit the schema.
 * CSV: the first line of a file is its header; each later non-empty line is
   a record, good when it has exactly as many fields as the header.  Fields
   split at commas outside double quotes, a quote left open runs to the end
@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plinth.functions.parsing import parse_once
+from plinth.functions.parsing import JSON_SPACE, fits_schema, parse_once, strict_json
 
 # The book record as the JSON and XML feeds type it.
 BOOK_JSON_SCHEMA = T.StructType(
@@ -109,24 +109,19 @@ def error_records(spark: SparkSession, rejected: DataFrame, at: dt.datetime | No
 
 # -- JSON ---------------------------------------------------------------------
 
-def _json_parse(line: Column, schema: T.StructType) -> tuple[Column, Column]:
+def _parsed_json(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    """Non-blank lines with their typed parse ``rec`` and outcome ``ok``."""
+    lines = lines.where(F.btrim("line", F.lit(JSON_SPACE)) != "")
     full = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
     opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "dateFormat": DATE_FORMAT}
-    parsed = F.from_json(line, full, opts)
-    t = F.trim(line)
-    ok = t.startswith("{") & t.endswith("}") & parsed.isNotNull() & parsed[CORRUPT].isNull()
-    return parsed, F.coalesce(ok, F.lit(False))
+    staged = strict_json(parse_once(lines, F.from_json("line", full, opts), "rec"), F.col("line"), "_json")
+    ok = F.col("rec").isNotNull() & F.col("rec")[CORRUPT].isNull() & fits_schema("_json", schema)
+    return staged.withColumn("ok", F.coalesce(ok, F.lit(False))).drop("_json")
 
 
 def json_lines(files: DataFrame, schema: T.StructType = BOOK_JSON_SCHEMA) -> DataFrame:
     """Non-blank lines with their parse and outcome: file columns, pos, line, rec, ok."""
-    lines = _lines(files).where(F.trim("line") != "")
-    full = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
-    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "dateFormat": DATE_FORMAT}
-    lines = parse_once(lines, F.from_json("line", full, opts), "rec")
-    t = F.trim("line")
-    ok = t.startswith("{") & t.endswith("}") & F.col("rec").isNotNull() & F.col("rec")[CORRUPT].isNull()
-    return lines.withColumn("ok", F.coalesce(ok, F.lit(False)))
+    return _parsed_json(_lines(files), schema)
 
 
 def read_json_feed(files: DataFrame, schema: T.StructType = BOOK_JSON_SCHEMA) -> Quarantined:
@@ -137,13 +132,17 @@ def read_json_feed(files: DataFrame, schema: T.StructType = BOOK_JSON_SCHEMA) ->
     return Quarantined(good, bad)
 
 
-def read_json_quarantine(spark: SparkSession, paths: list[str] | str, schema: T.StructType = BOOK_JSON_SCHEMA) -> Quarantined:
-    """Line-delimited JSON files, read line by line (no whole-file buffering)."""
-    lines = spark.read.text(paths).select(
-        F.col("_metadata.file_path").alias("path"), F.col("value").alias("line")
-    ).where(F.trim("line") != "")
-    rec, ok = _json_parse(F.col("line"), schema)
-    staged = lines.withColumn("rec", rec).withColumn("ok", ok)
+def read_json_quarantine(
+    spark: SparkSession, paths: list[str] | str, schema: T.StructType | None = BOOK_JSON_SCHEMA
+) -> Quarantined:
+    """Line-delimited JSON files, read line by line (no whole-file buffering).
+
+    With ``schema=None`` the reader infers the schema from the well-formed lines.
+    """
+    if schema is None:
+        schema = spark.read.option("mode", "DROPMALFORMED").json(paths).schema
+    lines = spark.read.text(paths).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
+    staged = _parsed_json(lines, schema)
     good = staged.where("ok").select("path", *[F.col("rec")[f.name].alias(f.name) for f in schema.fields])
     bad = staged.where(~F.col("ok")).select("path", F.col("line").alias("value"))
     return Quarantined(good, bad)
@@ -315,29 +314,28 @@ def read_csv_inferred(spark: SparkSession, paths: list[str] | str, **options: st
 
 # -- XML ----------------------------------------------------------------------
 
-_BOOK_ELEMENT = r"(?s)<book\b[^>]*/>|<book\b.*?</book>"
+# An element ends at its end tag.  One without an end tag stops before the
+# next element, at the end of the list or at the end of the file, so it
+# takes no good record with it.
+_ELEMENT = r"(?s)<{row}\b[^>]*/>|<{row}\b.*?(?:</{row}>|(?=<{row}\b)|(?=</{root}>)|\z)"
 
 
-def xml_elements(files: DataFrame, row_tag: str = "book") -> DataFrame:
-    """(file columns, pos, element): every row-tag element of each body, in order."""
-    pattern = _BOOK_ELEMENT.replace("book", row_tag)
+def xml_elements(files: DataFrame, row_tag: str = "book", root_tag: str = "catalog") -> DataFrame:
+    """(file columns, pos, element): every row-tag element of each body, in order, unclosed ones included."""
+    pattern = _ELEMENT.format(row=row_tag, root=root_tag)
     present = [c for c in FILE_COLUMNS if c in files.columns]
     return files.select(
         *present, F.posexplode(F.regexp_extract_all("body", F.lit(pattern), 0)).alias("pos", "element")
     )
 
 
-def _xml_parse(element: Column, fields: list[str]) -> tuple[Column, Column]:
-    schema = T.StructType([T.StructField(f, T.StringType()) for f in fields] + [T.StructField(CORRUPT, T.StringType())])
-    parsed = F.from_xml(element, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    ok = parsed.isNotNull() & parsed[CORRUPT].isNull()
-    return parsed, F.coalesce(ok, F.lit(False))
-
-
-def xml_records(files: DataFrame, fields: list[str] = BOOK_XML_FIELDS) -> DataFrame:
+def xml_records(
+    files: DataFrame, fields: list[str] = BOOK_XML_FIELDS, row_tag: str = "book", root_tag: str = "catalog"
+) -> DataFrame:
     """Elements with their text-typed parse and outcome: file columns, pos, element, rec, ok."""
-    rec, _ = _xml_parse(F.col("element"), fields)
-    staged = parse_once(xml_elements(files), rec, "rec")
+    schema = T.StructType([T.StructField(f, T.StringType()) for f in [*fields, CORRUPT]])
+    rec = F.from_xml("element", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    staged = parse_once(xml_elements(files, row_tag, root_tag), rec, "rec")
     ok = F.col("rec").isNotNull() & F.col("rec")[CORRUPT].isNull()
     return staged.withColumn("ok", F.coalesce(ok, F.lit(False)))
 
@@ -366,8 +364,27 @@ def read_xml_feed(files: DataFrame) -> Quarantined:
     return Quarantined(good, bad)
 
 
-def read_xml_quarantine(spark: SparkSession, paths: list[str] | str) -> Quarantined:
-    return read_xml_feed(files_from_paths(spark, paths, "xml"))
+def read_xml_quarantine(
+    spark: SparkSession, paths: list[str] | str, row_tag: str = "book", root_tag: str = "catalog",
+    schema: T.StructType | None = None,
+) -> Quarantined:
+    """XML files whose records are the ``row_tag`` elements below ``root_tag``.
+
+    Books get the book columns.  Other records get ``schema``, or else the one
+    that Spark's XML reader infers; attributes start with an underscore.  A
+    value that does not fit its column's type gives NULL.
+    """
+    files = files_from_paths(spark, paths, "xml")
+    if schema is None and row_tag == "book":
+        return read_xml_feed(files)
+    if schema is None:
+        inferred = spark.read.option("rowTag", row_tag).option("mode", "DROPMALFORMED").xml(paths).schema
+        schema = T.StructType([f for f in inferred.fields if f.name != "_corrupt_record"])
+    staged = xml_records(files, schema.fieldNames(), row_tag, root_tag)
+    good = staged.where("ok").select(
+        "path", "pos", *[F.col("rec")[f.name].try_cast(f.dataType).alias(f.name) for f in schema.fields]
+    )
+    return Quarantined(good, staged.where(~F.col("ok")).select("path", "pos", F.col("element").alias("value")))
 
 
 def read_csv_quarantine(spark: SparkSession, paths: list[str] | str) -> Quarantined:

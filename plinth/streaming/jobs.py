@@ -205,41 +205,49 @@ def bloom_size(expected_items: int, false_positive_rate: float) -> tuple[int, in
     return bits, hashes
 
 
+class FilterFull(RuntimeError):
+    """More values were emitted than the Bloom filter was sized for."""
+
+
 def bloom_dedup(
     source: DataFrame,
     sink_path: str,
     bits_path: str,
     checkpoint: str,
+    expected_items: int,
     trigger: dict | None = None,
-    expected_items: int = 10_000_000,
     false_positive_rate: float = 0.001,
 ) -> StreamingQuery:
     """Deduplicate values against a fixed-size Bloom filter instead of an exact ledger.
 
-    The filter has m bits, fixed in advance from ``expected_items`` and
-    ``false_positive_rate``; it is stored as the set of its one bits, at most
-    m rows however long the stream runs.  A value is emitted when any of its
-    bits is still zero; a false positive may drop a new value, but no value
-    is ever emitted twice.  Each batch writes only the bits it newly sets.
+    The filter is sized for ``expected_items`` distinct values at
+    ``false_positive_rate`` and stored as 64-bit words.  A value is emitted
+    when any of its bits is still zero; a false positive may drop a new value,
+    but no value is ever emitted twice.  A fuller filter would drop more than
+    its rate, so the job fails with :class:`FilterFull` before it emits more
+    than ``expected_items`` values; start again with a larger filter then.
+    Each batch writes only the words it changes.
     """
     spark = source.sparkSession
     bits, hashes = bloom_size(expected_items, false_positive_rate)
     out = BatchTable(spark, sink_path, MESSAGE_OUT_SCHEMA)
-    state = BatchTable(spark, bits_path, T.StructType([T.StructField("bit", T.LongType())]))
+    state = BatchTable(spark, bits_path, T.StructType([T.StructField("word", T.LongType()), T.StructField("mask", T.LongType())]))
+    place = [F.floor(F.col("bit") / 64).alias("word"), F.expr("shiftleft(1L, int(bit % 64))").alias("mask")]
 
     def batch(df: DataFrame, batch_id: int) -> None:
         firsts = first_deliveries(df).withColumn("_bits", bloom_positions(F.col("value"), bits, hashes)).persist()
-        set_bits = state.before(batch_id).select("bit")
-        probes = firsts.select("value", F.explode("_bits").alias("bit")).distinct()
-        hits = probes.join(set_bits, "bit", "left_semi").groupBy("value").agg(F.count(F.lit(1)).alias("_hits"))
-        fresh = (
-            firsts.join(hits, "value", "left")
-            .where(F.coalesce("_hits", F.lit(0)) < F.size("_bits"))
-            .persist()
+        known = state.before(batch_id).groupBy("word").agg(F.bit_or("mask").alias("known"))
+        probes = firsts.select("digest", F.explode("_bits").alias("bit")).select("digest", *place)
+        unset = probes.join(known, "word", "left").where(
+            F.coalesce("known", F.lit(0)).bitwiseAND(F.col("mask")) == 0
         )
+        fresh = firsts.join(unset.select("digest").distinct(), "digest", "left_semi").persist()
+        if out.before(batch_id).count() + fresh.count() > expected_items:
+            raise FilterFull(f"the filter was sized for {expected_items} values; size a new one from the source's volume")
         out.write(fresh, batch_id)
-        new_bits = fresh.select(F.explode("_bits").alias("bit")).distinct().join(set_bits, "bit", "left_anti")
-        state.write(new_bits, batch_id)
+        state.write(
+            fresh.select(F.explode("_bits").alias("bit")).select(*place).groupBy("word").agg(F.bit_or("mask").alias("mask")), batch_id
+        )
         fresh.unpersist()
         firsts.unpersist()
 

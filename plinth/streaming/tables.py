@@ -64,7 +64,9 @@ class BatchTable:
         full = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
         try:
             return self.spark.read.schema(full).parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def _empty(self) -> DataFrame:

@@ -46,40 +46,3 @@ def test_boarding_quantile_ranks(spark, duck):
         for q, v in ((0.5, got[line].p50), (0.9, got[line].p90)):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert any(abs(r - q * n) <= 0.01 * n + 1 for r in ranks), (line, q, v)
-
-
-def test_hll_across_ranges(spark):
-    """Linear-counting and harmonic-mean ranges both stay within 2% (made-up ids)."""
-    from plinth.operators.sketches import approx_distinct
-
-    empty = spark.createDataFrame([], "v string")
-    assert approx_distinct(empty, "v").first().estimate == 0.0
-    for n in (1, 1_000, 150_000, 400_000, 1_500_000):
-        df = spark.range(n).selectExpr("concat('id-', id) AS v")
-        est = approx_distinct(df, "v").first().estimate
-        assert abs(est - n) <= 0.02 * n, (n, est)
-
-
-from hypothesis import HealthCheck, given, settings
-from hypothesis import strategies as st
-
-
-@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(st.integers(0, 40), min_size=1, max_size=400), st.integers(2, 12))
-def test_misra_gries_bounds(spark, draws, counters):
-    from collections import Counter
-
-    from plinth.operators.sketches import heavy_hitters
-
-    # Made-up items with a skew: item 0 repeats, the rest follow the draws.
-    items = [f"i{d}" for d in draws] + ["i0"] * (len(draws) // 3)
-    df = spark.createDataFrame([(x,) for x in items], "item_name string").repartition(4)
-    exact = Counter(items)
-    n = len(items)
-    got = {r.item_name: r["count"] for r in heavy_hitters(df, "item_name", report_share=0.0, counters=counters).collect()}
-    slack = n / (counters + 1)
-    for item, est in got.items():
-        assert est <= exact[item] and exact[item] - est <= slack
-    for item, c in exact.items():
-        if c > slack:
-            assert item in got

@@ -243,3 +243,30 @@ def test_xml_values_match_element_tree(spark, files):
     got = [tuple(r) for r in feeds.ingest_xml_feed(spark, folder()).collect()]
     key = lambda t: tuple("" if x is None else str(x) for x in t)
     assert sorted(got, key=key) == sorted(want, key=key)
+
+
+@pytest.mark.parametrize("line, good", [
+    ('{"id": 1, "title": "a", "price": 5}', True), ('\t{"id": 1}\r', True), ('{"id": 1, "title": null}', True),
+    ('{"id": 1} {"id": 2}', False), ('{"id": 3}x}', False), ("{'id': 1}", False), ('{"id": 1, "title": 7}', False),
+    ('{"price": "NaN"}', False), ('{"id": "1"}', False), ('[{"id": 1}]', False), ('{"id": 1, "id": 2}', False), ('{"id": 1},{"id": 2}', False),
+])
+def test_a_json_record_is_one_object_of_fitting_types(spark, line, good):
+    files = spark.createDataFrame([(1, "a.json", "json", None, f" \t \n{line}")], "file_id bigint, path string, format string, received_at timestamp, body string")
+    read = fd.read_json_feed(files)
+    assert (read.good.count(), read.rejected.count()) == (int(good), int(not good))
+
+
+def test_unclosed_xml_elements_take_no_good_book_with_them(spark):
+    body = """<catalog><book id="bk1"><title>A</title></book><book id="bk2"><title>B</title>
+    <book id="bk3"><title>C</title></book><book id="bk4"/><book id="bk5"><title>cut"""
+    files = spark.createDataFrame([(1, "a.xml", "xml", None, body)], "file_id bigint, path string, format string, received_at timestamp, body string")
+    read = fd.read_xml_feed(files)
+    assert sorted(r["_id"] for r in read.good.collect()) == ["bk1", "bk3", "bk4"]
+    assert read.rejected.count() == 2
+
+
+def test_xml_records_of_any_tag(spark, tmp_path):
+    (tmp_path / "a.xml").write_text('<list><item no="1"><n>2</n></item><item no="x"><n>3</n><item no="4"><n>5</n></item></list>')
+    read = fd.read_xml_quarantine(spark, str(tmp_path), row_tag="item", root_tag="list")
+    assert sorted((str(r["_no"]), r["n"]) for r in read.good.collect()) == [("1", 2), ("4", 5)]
+    assert read.rejected.count() == 1

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import glob
 import os
+
+import pytest
 import shutil
 import tempfile
 
@@ -204,17 +206,17 @@ def test_bloom_dedup_restart_and_replay(spark):
     base, pieces = _pieces("passenger_messages", 4)
     out, bits, ck = (os.path.join(base, x) for x in ("out", "bits", "ck"))
     _land(base, pieces[:2])
-    _run(jobs.bloom_dedup(_source(spark, base, "passenger_messages"), out, bits, ck, ONCE))
+    _run(jobs.bloom_dedup(_source(spark, base, "passenger_messages"), out, bits, ck, 100_000, ONCE))
     _land(base, pieces[2:])
-    _run(jobs.bloom_dedup(_source(spark, base, "passenger_messages"), out, bits, ck, ONCE))
+    _run(jobs.bloom_dedup(_source(spark, base, "passenger_messages"), out, bits, ck, 100_000, ONCE))
     _forget_last_commit(ck)
-    _run(jobs.bloom_dedup(_source(spark, base, "passenger_messages"), out, bits, ck, ONCE))
+    _run(jobs.bloom_dedup(_source(spark, base, "passenger_messages"), out, bits, ck, 100_000, ONCE))
     emitted = [r.value for r in BatchTable(spark, out, jobs.MESSAGE_OUT_SCHEMA).all().collect()]
     assert len(emitted) == len(set(emitted))
     exact = {r.value for r in streams.stream_dedup(spark, folder()).collect()}
     assert set(emitted) <= exact and len(emitted) >= 0.99 * len(exact)
     stored = spark.read.parquet(bits)
-    assert stored.count() == stored.select("bit").distinct().count()
+    assert stored.count() == stored.select("batch_id", "word").distinct().count()
 
 
 def test_watermarked_windows_drop_messages_past_the_allowance(spark):
@@ -261,3 +263,12 @@ def test_watermarked_windows_drop_messages_past_the_allowance(spark):
             for r in spark.read.parquet(sink).collect()}
     assert (7, 0) not in rows and (14, 0) not in rows
     assert rows == {(9, 30): 1, (10, 0): 1, (10, 15): 1}
+
+
+def test_a_full_bloom_filter_stops_the_job(spark):
+    base, pieces = _pieces("passenger_messages", 1)
+    _land(base, pieces)
+    paths = [os.path.join(base, x) for x in ("out", "bits", "ck")]
+    with pytest.raises(Exception, match="sized for 50 values"):
+        _run(jobs.bloom_dedup(_source(spark, base, "passenger_messages"), *paths, 50, ONCE))
+    assert not os.path.exists(paths[0])
