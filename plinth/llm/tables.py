@@ -1,16 +1,14 @@
-"""Shared steps: durable intermediate tables, hot-key joins, distributed ranks."""
+"""Shared steps: durable intermediate tables and distributed ranks."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plinth.session import scratch_path
 
-RANK_SLICES = 4096
-
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` under ``spark.checkpoint.dir`` and read them back.
@@ -26,20 +24,6 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def join_spread(
-    many: DataFrame, few: DataFrame, keys: Sequence[str], *, spread_by: Column, how: str = "inner", parts: int = 16
-) -> DataFrame:
-    """Join ``many`` to ``few`` with the rows of each key dealt over ``parts`` tasks.
-
-    ``few`` holds narrow rows, one per key, and is repeated once per part, so a
-    key that holds a large share of ``many`` is never gathered in one task.
-    ``spread_by`` tells rows of a key apart, such as a row id.
-    """
-    left = many.withColumn("_part", F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int"))
-    right = few.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    return left.join(right, [*keys, "_part"], how).drop("_part")
-
-
 def rank_in_groups(rows: DataFrame, groups: Sequence[str], order: str, ties: Sequence[str], name: str) -> DataFrame:
     """Number the rows of every group from 0 by the hash column ``order``, without gaps.
 
