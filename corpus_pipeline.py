@@ -32,7 +32,8 @@ def keep_clear_language(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.  Rows that repeat an id stay together."""
     copies = near_groups(docs).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    # The list of copies grows with the corpus, so it is never sent to every executor.
+    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
