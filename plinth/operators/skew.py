@@ -16,8 +16,9 @@ def join_spread(
     ``few`` holds narrow rows, one per key, and is repeated once per part, so a
     key that holds a large share of ``many`` is never gathered in one task.
     ``spread_by`` tells rows of a key apart, such as a row id.  ``how`` is an
-    inner, left or left semi join.
+    inner, left or left semi join.  The repeated rows are never broadcast: they
+    can be far larger than the estimate for ``few`` lets expect.
     """
     left = many.withColumn("_part", F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int"))
     right = few.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    return left.join(right, [*keys, "_part"], how).drop("_part")
+    return left.join(right.hint("merge"), [*keys, "_part"], how).drop("_part")
