@@ -51,6 +51,10 @@ def _features(token: str) -> list[str]:
     return [f for w in _WORD.findall(token) for f in ((w, w[:4] + "-", w[:5] + "-") if len(w) > 4 else (w,))]
 
 
+def _text_features(text: str) -> set[str]:
+    return {f for token in set(text.lower().split()) for f in _features(token)}
+
+
 def train(
     sample: pd.DataFrame, *, min_docs: int = 5, rounds: int = 100, decay: float = 1e-5, miss_cost: float = 5.0
 ) -> ToxicityModel:
@@ -67,12 +71,11 @@ def train(
     if len(labels) == 0 or labels.min() == labels.max():
         share = float(np.clip(labels.mean() if len(labels) else 0.0, 1e-4, 1 - 1e-4))
         return ToxicityModel({}, float(np.log(share / (1 - share))))
-    seen, toxic = Counter(), Counter()
-    for text, label in zip(sample["text"], labels):
-        own = {f for token in set(text.lower().split()) for f in _features(token)}
-        seen.update(own)
-        if label > 0:
-            toxic.update(own)
+    toxic, seen = Counter(), Counter()
+    for text in sample["text"][labels > 0]:
+        toxic.update(_text_features(text))
+    for text in sample["text"]:
+        seen.update(f for f in _text_features(text) if f in toxic)
     usual = 2 * labels.mean() / (1 + labels.mean())  # the share of toxic documents at twice the rate
     features = sorted(f for f, n in toxic.items() if seen[f] >= min_docs and n >= usual * seen[f])
     number = {f: i for i, f in enumerate(features)}
