@@ -141,7 +141,8 @@ def stream_line_load_watermarked(spark: SparkSession, folder: str) -> DataFrame:
 def stream_shared_ip_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """One alert per IP: when, by event time, a second person first used it."""
     base = scratch_path(spark, "stream_shared_ip_alerts")
-    _run(jobs.shared_ip_alerts(table_stream(spark, folder, "logins"), f"{base}/alerts", f"{base}/checkpoint", ONCE))
+    logins = table_stream(spark, folder, "logins")
+    _run(jobs.shared_ip_alerts(logins, f"{base}/alerts", f"{base}/uses", f"{base}/checkpoint", ONCE))
     alerts = spark.read.parquet(f"{base}/alerts")
     return latest_per_key(alerts, ["ip"]).select("ip", "shared_at", "person_id")
 

@@ -11,15 +11,10 @@ batch neither loses nor repeats a row.  ``trigger`` is passed to
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from plinth.functions.hashing import sha256_bytes, sha256_hex
 from plinth.functions.passenger import RECORD
@@ -87,11 +82,11 @@ def json_to_avro(
     out = BatchTable(spark, sink_path, T.StructType([
         T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType()),
         T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
-    ]))
+    ]), checkpoint)
     errors = BatchTable(spark, errors_path, T.StructType([
         T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
         T.StructField("key", T.BinaryType()), T.StructField("value", T.StringType()),
-    ]))
+    ]), checkpoint)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         records, rejected = _decoded_and_rejected(df)
@@ -109,11 +104,11 @@ def decode_to_table(
     typed = BatchTable(spark, table_path, T.StructType(
         [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
          T.StructField("key", T.BinaryType())] + [T.StructField(f.name, f.dataType) for f in RECORD.fields]
-    ))
+    ), checkpoint)
     quarantine = BatchTable(spark, quarantine_path, T.StructType([
         T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
         T.StructField("key", T.BinaryType()), T.StructField("value", T.StringType()),
-    ]))
+    ]), checkpoint)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         records, rejected = _decoded_and_rejected(df)
@@ -161,8 +156,8 @@ def dedup(
     spread, so any shuffle is even however skewed the values are.
     """
     spark = source.sparkSession
-    out = BatchTable(spark, sink_path, MESSAGE_OUT_SCHEMA)
-    ledger = BatchTable(spark, ledger_path, LEDGER_SCHEMA)
+    out = BatchTable(spark, sink_path, MESSAGE_OUT_SCHEMA, checkpoint)
+    ledger = BatchTable(spark, ledger_path, LEDGER_SCHEMA, checkpoint)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         candidates = first_deliveries(df).persist()
@@ -230,8 +225,8 @@ def bloom_dedup(
     """
     spark = source.sparkSession
     bits, hashes = bloom_size(expected_items, false_positive_rate)
-    out = BatchTable(spark, sink_path, MESSAGE_OUT_SCHEMA)
-    state = BatchTable(spark, bits_path, T.StructType([T.StructField("word", T.LongType()), T.StructField("mask", T.LongType())]))
+    out = BatchTable(spark, sink_path, MESSAGE_OUT_SCHEMA, checkpoint)
+    state = BatchTable(spark, bits_path, T.StructType([T.StructField("word", T.LongType()), T.StructField("mask", T.LongType())]), checkpoint)
     place = [F.floor(F.col("bit") / 64).alias("word"), F.expr("shiftleft(1L, int(bit % 64))").alias("mask")]
 
     def batch(df: DataFrame, batch_id: int) -> None:
@@ -283,7 +278,7 @@ def line_load_windows(
         T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
         T.StructField("line", T.StringType()), T.StructField("messages", T.LongType()),
         T.StructField("passengers_on", T.LongType()), T.StructField("passengers_off", T.LongType()),
-    ]))
+    ]), checkpoint)
     values = msg_ops.drop_null_values(source).select("value").dropDuplicates(["value"])
     records, _ = msg_ops.decode_passengers(values, [])
     totals = _window_totals(records, width)
@@ -323,71 +318,55 @@ ALERT_SCHEMA = T.StructType(
 )
 
 
-def _order(entry):
-    t, p = entry
-    return (t, p is not None, p if p is not None else 0)
+USES_SCHEMA = T.StructType(
+    [T.StructField("ip", T.StringType()), T.StructField("person_id", T.LongType()),
+     T.StructField("used_at", T.TimestampType())]
+)
 
 
-def _alert_state(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the two earliest first uses by distinct persons of one ip.
+def earliest_two(uses: DataFrame) -> DataFrame:
+    """The first uses by the two persons who came first to each ip, ranked 1 and 2.
 
-    Persons arrive as a non-NULL id plus a NULL flag, so 64-bit ids never
-    pass through floating point.
+    Of equal uses the one that is not ``new`` counts.  Spark cuts the rows to
+    two an ip in every task before it shuffles them, so a busy ip is never
+    gathered in one place.
     """
-    (ip,) = key
-    top = [tuple(e) for e in json.loads(state.get[0])] if state.exists else []
-    before = list(top)
-    for pdf in pdfs:
-        firsts: dict = {}
-        for pid, is_null, t in zip(pdf["pid"].tolist(), pdf["pnull"].tolist(), pdf["t"].tolist()):
-            person = None if is_null else int(pid)
-            if person not in firsts or t < firsts[person]:
-                firsts[person] = t
-        for person, t in firsts.items():
-            known = [i for i, (_, p) in enumerate(top) if p == person]
-            if known:
-                i = known[0]
-                if t < top[i][0]:
-                    top[i] = (t, person)
-            else:
-                top.append((t, person))
-            top = sorted(top, key=_order)[:2]
-    state.update((json.dumps(top),))
-    if len(top) == 2 and top != before:
-        (t0, p0), (t1, p1) = top
-        person = p0 if t0 == t1 else p1
-        yield pd.DataFrame({
-            "ip": [ip],
-            "shared_at": [pd.Timestamp(t1, unit="us", tz="UTC")],
-            "person_id": pd.array([person], dtype="Int64"),
-        })
-
-
-def shared_ip_alerts(source: DataFrame, alerts_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    firsts = uses.groupBy("ip", "person_id").agg(F.min(F.struct("used_at", "new")).alias("u")).select("ip", "person_id", "u.*")
+    rank = F.row_number().over(Window.partitionBy("ip").orderBy("used_at", "person_id"))
+    return firsts.withColumn("rank", rank).where("rank <= 2")
+
+
+def shared_ip_alerts(
+    source: DataFrame, alerts_path: str, uses_path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Raise an alert per ip when a second person uses it, by event time.
 
-    State per ip is the two earliest first uses by distinct persons, so it
-    stays constant in size however busy the ip.  A late row can move an
-    alert earlier; each batch writes the alerts it changed, and the newest
-    alert per ip is current.
+    ``uses_path`` keeps the two earliest first uses by distinct persons of
+    each ip.  A late row can move an alert earlier; each batch writes the uses
+    and alerts it changed, and the newest alert per ip is current.
     """
     spark = source.sparkSession
-    alerts = BatchTable(spark, alerts_path, ALERT_SCHEMA)
-    rows = source.where(F.col("ip").isNotNull() & F.col("timestamp").isNotNull()).select(
-        "ip",
-        F.coalesce("person_id", F.lit(0)).alias("pid"),
-        F.col("person_id").isNull().alias("pnull"),
-        F.unix_micros("timestamp").alias("t"),
-    )
-    stateful = rows.groupBy("ip").applyInPandasWithState(
-        _alert_state, ALERT_SCHEMA, T.StructType([T.StructField("top", T.StringType())]),
-        "update", GroupStateTimeout.NoTimeout,
-    )
+    alerts = BatchTable(spark, alerts_path, ALERT_SCHEMA, checkpoint)
+    uses = BatchTable(spark, uses_path, USES_SCHEMA, checkpoint)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        alerts.write(df, batch_id)
+        recent = df.where(F.col("ip").isNotNull() & F.col("timestamp").isNotNull()).select(
+            "ip", F.col("person_id").cast("bigint").alias("person_id"), F.col("timestamp").alias("used_at"), F.lit(True).alias("new")
+        )
+        known = uses.before(batch_id).join(recent.select("ip").distinct(), "ip", "left_semi")
+        top = earliest_two(
+            recent.unionByName(known.select("ip", "person_id", "used_at", F.lit(False).alias("new")))
+        ).persist()
+        uses.write(top.where("new"), batch_id)
+        # Of two persons who came at the same time, the smaller id is named.
+        second = F.when(F.min("used_at") == F.max("used_at"), F.min_by("person_id", "rank")).otherwise(F.max_by("person_id", "rank"))
+        pairs = top.groupBy("ip").agg(
+            F.max("used_at").alias("shared_at"), second.alias("person_id"), F.max("rank").alias("persons"), F.max("new").alias("changed")
+        )
+        alerts.write(pairs.where("persons = 2 AND changed"), batch_id)
+        top.unpersist()
 
-    return _start(stateful, checkpoint, trigger, batch_fn=batch, mode="update")
+    return _start(source, checkpoint, trigger, batch_fn=batch)
 
 
 # -- feed files -------------------------------------------------------------------
@@ -424,12 +403,12 @@ def ingest_feeds(
     table = BatchTable(spark, table_path, T.StructType(
         [T.StructField("path", T.StringType()), T.StructField("format", T.StringType())]
         + [T.StructField(c, T.StringType()) for c in FEED_TEXT]
-    ))
+    ), checkpoint)
     quarantine = BatchTable(spark, quarantine_path, T.StructType([
         T.StructField("application_name", T.StringType()), T.StructField("application_id", T.StringType()),
         T.StructField("time", T.TimestampType()), T.StructField("error_message", T.StringType()),
         T.StructField("value", T.StringType()),
-    ]))
+    ]), checkpoint)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         good, rejected = feed_text_rows(df)
@@ -454,7 +433,7 @@ def party_components(source: DataFrame, labels_path: str, checkpoint: str, trigg
     spark = source.sparkSession
     labels = BatchTable(spark, labels_path, T.StructType(
         [T.StructField("name", T.StringType()), T.StructField("component", T.StringType())]
-    ))
+    ), checkpoint)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         prev = labels.last_before(batch_id).select("name", "component")

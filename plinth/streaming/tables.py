@@ -1,15 +1,17 @@
 """Stream sources and batch-keyed tables for exactly-once stream jobs.
 
-A :class:`BatchTable` stores what one micro-batch produced under
-``<path>/batch_id=N``.  A batch writes its partition with overwrite, so a
-batch replayed after a failure replaces its own earlier attempt instead of
-adding to it, and readers of "everything before batch N" never see batch N
-itself.  Together with the checkpointed source offsets this makes
+A :class:`BatchTable` stores what one micro-batch produced in a partition of
+its own, named for the stream and the batch.  A batch writes its partition
+with overwrite, so a batch replayed after a failure replaces its own earlier
+attempt instead of adding to it, and readers of "everything before this batch"
+never see the batch itself.  Together with the checkpointed source offsets this makes
 ``foreachBatch`` jobs exactly-once.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,40 +52,60 @@ def message_source(spark: SparkSession, fmt: str = "kafka", path: str | None = N
 
 
 class BatchTable:
-    """A table written one micro-batch at a time, partitioned by ``batch_id``."""
+    """A table written one micro-batch at a time, partitioned by ``batch_id``.
+
+    A ``batch_id`` is the stream's name and the batch's number in it.  Streams
+    with different checkpoints can so share a table: none replaces the rows of
+    another, and the batches of a newer stream sort after those of an older one.
+    ``checkpoint`` is the writing stream's; readers of the whole table need none.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, checkpoint: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.checkpoint = checkpoint
+
+    @cached_property
+    def stream(self) -> str:
+        """When the stream's checkpoint was made, and its id; the same after every restart."""
+        if self.checkpoint is None:
+            raise ValueError("only a table that was opened with its stream's checkpoint knows its own batches")
+        made = F.unix_millis("_metadata.file_modification_time").alias("made")
+        row = self.spark.read.schema("id string").json(f"{self.checkpoint.rstrip('/')}/metadata").select("id", made).first()
+        return f"{row['made']:015d}-{row['id']}"
+
+    def _name(self, batch_id: int) -> str:
+        return f"{self.stream}-{batch_id:012d}"
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/batch_id={self._name(batch_id)}")
 
     def _read(self) -> DataFrame | None:
-        full = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
         try:
-            return self.spark.read.schema(full).parquet(self.path)
+            return self.spark.read.schema(self._full_schema()).parquet(self.path)
         except AnalysisException as e:
             if e.getCondition() != "PATH_NOT_FOUND":
                 raise
             return None
 
+    def _full_schema(self) -> T.StructType:
+        return T.StructType(self.schema.fields + [T.StructField("batch_id", T.StringType())])
+
     def _empty(self) -> DataFrame:
-        full = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
-        return self.spark.createDataFrame([], full)
+        return self.spark.createDataFrame([], self._full_schema())
 
     def before(self, batch_id: int) -> DataFrame:
-        """Rows of all batches earlier than ``batch_id``."""
-        df = self._read()
-        return (df if df is not None else self._empty()).where(F.col("batch_id") < batch_id)
+        """Rows of this stream's batches earlier than ``batch_id``, and all rows of other streams."""
+        own = F.col("batch_id").startswith(self.stream)
+        return self.all().where(~own | (F.col("batch_id") < self._name(batch_id)))
 
     def all(self) -> DataFrame:
         df = self._read()
         return df if df is not None else self._empty()
 
     def last_before(self, batch_id: int) -> DataFrame:
-        """Rows of the latest batch earlier than ``batch_id`` (for tables holding full state)."""
+        """Rows of the latest batch written before ``batch_id`` (for tables holding full state)."""
         earlier = self.before(batch_id)
         latest = earlier.agg(F.max("batch_id")).first()[0]
         if latest is None:

@@ -85,6 +85,16 @@ def test_dedup_split_restart_and_replay(spark, duck):
     assert spark.read.parquet(ledger).select("digest").distinct().count() == result.count()
 
 
+def test_dedup_from_a_new_checkpoint_repeats_and_replaces_nothing(spark, duck):
+    base, pieces = _pieces("passenger_messages", 3)
+    out, ledger = os.path.join(base, "out"), os.path.join(base, "ledger")
+    _land(base, pieces[:2])
+    _run(jobs.dedup(_source(spark, base, "passenger_messages"), out, ledger, os.path.join(base, "first"), ONCE))
+    _land(base, pieces[2:])
+    _run(jobs.dedup(_source(spark, base, "passenger_messages"), out, ledger, os.path.join(base, "second"), ONCE))
+    assert_same(BatchTable(spark, out, jobs.MESSAGE_OUT_SCHEMA).all().drop("batch_id"), duck, streams.STREAM_DEDUP_SQL)
+
+
 def test_relay_and_hash_survive_restart(spark, duck):
     base, pieces = _pieces("passenger_messages", 3)
     sink, ck = os.path.join(base, "sink"), os.path.join(base, "ck")
@@ -110,11 +120,11 @@ def test_party_components_any_batching(spark, duck):
 
 def test_shared_ip_alerts_any_batching(spark, duck):
     base, pieces = _pieces("logins", 4)
-    alerts, ck = os.path.join(base, "alerts"), os.path.join(base, "ck")
+    alerts, uses, ck = (os.path.join(base, x) for x in ("alerts", "uses", "ck"))
     _land(base, pieces[:2])
-    _run(jobs.shared_ip_alerts(_source(spark, base, "logins"), alerts, ck, ONCE))
+    _run(jobs.shared_ip_alerts(_source(spark, base, "logins"), alerts, uses, ck, ONCE))
     _land(base, pieces[2:])
-    _run(jobs.shared_ip_alerts(_source(spark, base, "logins"), alerts, ck, ONCE))
+    _run(jobs.shared_ip_alerts(_source(spark, base, "logins"), alerts, uses, ck, ONCE))
     result = latest_per_key(spark.read.parquet(alerts), ["ip"]).select("ip", "shared_at", "person_id")
     assert_same(result, duck, streams.STREAM_SHARED_IP_ALERTS_SQL)
 
