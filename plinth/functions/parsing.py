@@ -50,3 +50,23 @@ def fits_schema(name: str, schema: T.StructType) -> Column:
             value = F.try_variant_get(name, f'$[0]["{f.name}"]', "variant")
             fits = fits & F.coalesce(F.schema_of_variant(value).rlike(f"^({allowed})$"), F.lit(True))
     return fits
+
+
+def json_columns(texts: DataFrame, name: str) -> DataFrame:
+    """One column per field of the JSON objects in column ``name``, in order of field name.
+
+    A field is BIGINT when it holds integers only, else STRING; one that an
+    object lacks is NULL.  Names that differ by case only are two columns.
+    Texts that are not one whole JSON object are left out.  The types come from
+    one aggregation over all texts, of which only the field names reach Spark's
+    driver.
+    """
+    objects = strict_json(texts.select(name), F.col(name), "_json").where(F.col("_json").isNotNull())
+    objects = objects.select(F.try_variant_get("_json", "$[0]", "map<string,variant>").alias("_fields"))
+    kind = F.schema_of_variant("value")
+    whole = F.bool_and(kind.isin("BIGINT", "VOID")) & F.bool_or(kind == "BIGINT")
+    found = objects.select(F.explode("_fields")).groupBy("key").agg(whole.alias("whole")).orderBy("key").collect()
+    return objects.select(*[
+        F.try_variant_get(F.try_element_at("_fields", F.lit(f["key"])), "$", "bigint" if f["whole"] else "string").alias(f["key"])
+        for f in found
+    ])

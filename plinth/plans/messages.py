@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from plinth.functions.hashing import sha256_bytes, sha256_hex
+from plinth.functions.parsing import json_columns
 from plinth.operators import messages as ops
 from plinth.session import read_table, scratch_path
 
@@ -201,36 +201,10 @@ WHERE key IS NULL OR decode(key) <> line
 def parse_json_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Columns from the JSON of every message value, the schema found from all values.
 
-    Integer-only fields become BIGINT and every other field STRING (numbers
-    in their JSON spelling).  Values that are NULL, empty or not one whole
-    JSON object are left out.
+    Fields that hold integers only become BIGINT and all others STRING.
+    Values that are NULL, empty or not one whole JSON object are left out.
     """
-    values = topic(spark, folder).where(F.col("value").isNotNull()).select("value")
-    values = values.where(F.ltrim("value").startswith("{") & F.rtrim("value").endswith("}"))
-    # Schema inference runs in the JVM JSON reader over the values staged as
-    # text lines; no value passes through Python.  Values cannot hold a raw
-    # line break (JSON escapes it inside strings), so one value is one line.
-    staged = scratch_path(spark, "json-values")
-    values.select(F.regexp_replace("value", "[\r\n]", " ").alias("value")).write.text(staged)
-    inferred = (
-        spark.read.option("mode", "DROPMALFORMED")
-        .option("primitivesAsString", "false")
-        .option("prefersDecimal", "false")
-        .json(staged)
-        .schema
-    )
-    fields = [
-        T.StructField(f.name, T.LongType() if isinstance(f.dataType, T.LongType) else T.StringType())
-        for f in inferred.fields
-        if f.name != "_corrupt_record"
-    ]
-    schema = T.StructType(fields + [T.StructField("_corrupt", T.StringType())])
-    parsed = values.select(
-        F.from_json("value", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}).alias("r")
-    )
-    return parsed.where(F.col("r").isNotNull() & F.col("r._corrupt").isNull()).select(
-        *[F.col("r")[f.name].alias(f.name) for f in fields]
-    )
+    return json_columns(topic(spark, folder), "value")
 
 
 def approx_distinct_events_per_line(spark: SparkSession, folder: str) -> DataFrame:

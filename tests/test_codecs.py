@@ -98,3 +98,16 @@ def test_avro_rejects_invalid_utf8_but_keeps_the_rest(spark):
     recs, bad = ops.decode_avro(df, ["i"])
     assert sorted((r.i, r.event, r.line) for r in recs.collect()) == [(1, "e1", "Zé"), (3, "e1", "Zé")]
     assert [(r.i, r.error) for r in bad.collect()] == [(2, "invalid value in datum")]
+
+
+def test_json_columns_come_from_all_values(spark):
+    from plinth.functions.parsing import json_columns
+
+    # Made-up values: names that differ by case, mixed types, and texts that are not one object.
+    values = ['{"Event": 1, "event": "a", "n": null}', ' {"event": 2, "odd ?.name": {"x": [1]}}\n', "{}", '{"n": 1} {"n": 2}',
+              "{'n': 1}", "[1]", "", None, '{"n": 7', '{"n": 3, "price": 1.5}']
+    got = json_columns(spark.createDataFrame([(v,) for v in values], "value string"), "value")
+    assert got.dtypes == [("Event", "bigint"), ("event", "string"), ("n", "bigint"), ("odd ?.name", "string"), ("price", "string")]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([
+        (1, "a", None, None, None), (None, "2", None, '{"x":[1]}', None), (None,) * 5, (None, None, 3, None, "1.5"),
+    ], key=str)
