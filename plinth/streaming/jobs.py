@@ -279,7 +279,8 @@ def line_load_windows(
         T.StructField("line", T.StringType()), T.StructField("messages", T.LongType()),
         T.StructField("passengers_on", T.LongType()), T.StructField("passengers_off", T.LongType()),
     ]), checkpoint)
-    values = msg_ops.drop_null_values(source).select("value").dropDuplicates(["value"])
+    # The state holds a digest for each value, not its text.
+    values = msg_ops.drop_null_values(source).select("value", sha256_bytes("value").alias("digest")).dropDuplicates(["digest"])
     records, _ = msg_ops.decode_passengers(values, [])
     totals = _window_totals(records, width)
 
@@ -303,9 +304,10 @@ def line_load_watermarked(
     Parquet sink when it closes, and state stays bounded by the open windows
     and the redeliveries inside them.
     """
-    records, _ = msg_ops.decode_passengers(msg_ops.drop_null_values(source), ["value", "timestamp"])
+    values = msg_ops.drop_null_values(source).withColumn("digest", sha256_bytes("value"))
+    records, _ = msg_ops.decode_passengers(values, ["digest", "timestamp"])
     on_time = records.where(F.col("timestamp") <= F.col("stopTime") + F.expr(f"INTERVAL {lateness}"))
-    deduped = on_time.withWatermark("stopTime", lateness).dropDuplicates(["value", "stopTime"])
+    deduped = on_time.withWatermark("stopTime", lateness).dropDuplicates(["digest", "stopTime"])
     totals = _window_totals(deduped, width)
     return _start(totals, checkpoint, trigger, sink_path=sink_path, mode="append")
 
