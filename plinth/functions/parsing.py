@@ -70,3 +70,10 @@ def json_columns(texts: DataFrame, name: str) -> DataFrame:
         F.try_variant_get(F.try_element_at("_fields", F.lit(f["key"])), "$", "bigint" if f["whole"] else "string").alias(f["key"])
         for f in found
     ])
+
+
+def quote_numbers(text: Column) -> Column:
+    """JSON text with every number in quotes, so that reading it as text keeps its spelling (``5.950``)."""
+    # Strings and all else are passed over whole; what is left to match is a number.
+    skipped = r'(?:[^"\d-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+'
+    return F.regexp_replace(text, rf"({skipped})(-?\d[\d.eE+-]*+)", '$1"$2"')

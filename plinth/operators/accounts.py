@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plinth.operators.ordering import previous_in_key
+from plinth.operators.ordering import previous_in_key, running_sum
 from plinth.operators.skew import join_spread
+from plinth.session import ensure_checkpoint_dir
 
 
 def distinct_ip_persons(logins: DataFrame) -> DataFrame:
@@ -176,8 +177,8 @@ def login_daily_counts(logins: DataFrame) -> DataFrame:
     )
 
 
-def ip_switches(logins: DataFrame) -> DataFrame:
-    """Logins whose ip differs from the same person's previous login.
+def with_previous_ip(logins: DataFrame) -> DataFrame:
+    """Each distinct known login with the ip of the same person's previous login, NULL for the first.
 
     Exact repeats are removed first; each person's logins are ordered by
     timestamp, then ip.  The previous login is found per hour of each
@@ -191,10 +192,57 @@ def ip_switches(logins: DataFrame) -> DataFrame:
         .distinct()
     )
     hour = F.floor(F.unix_micros("timestamp") / F.lit(3_600_000_000))
+    return previous_in_key(clean, "person_id", ["timestamp", "ip"], "ip", "previous_ip", hour)
+
+
+def ip_switches(logins: DataFrame) -> DataFrame:
+    """Logins whose ip differs from the same person's previous login."""
+    return with_previous_ip(logins).where(F.col("previous_ip") != F.col("ip")).select(
+        "person_id", "timestamp", "ip", "previous_ip"
+    )
+
+
+def ip_switch_rates(logins: DataFrame) -> DataFrame:
+    """Per person: logins, those from another ip than the one before, their share, and its rank.
+
+    Persons are ranked through the distinct rates: rates are numbered within
+    narrow ranges and shifted by the persons in all higher ranges, so no task
+    sorts all persons.
+    """
+    ensure_checkpoint_dir(logins.sparkSession)
+    persons = (
+        with_previous_ip(logins)
+        .groupBy("person_id")
+        .agg(F.count(F.lit(1)).alias("logins"), F.count_if(F.col("previous_ip") != F.col("ip")).alias("switches"))
+        .withColumn("rate", F.col("switches") / F.col("logins"))
+        .checkpoint()
+    )
+    # Ordered by the negative rate, the running sum counts the persons at this rate and at higher ones.
+    rates = persons.groupBy((-F.col("rate")).alias("down")).agg(F.count(F.lit(1)).alias("n"))
+    ranked = running_sum(rates.withColumn("_all", F.lit(0)), ["_all"], "down", "n", "up_to", F.floor(F.col("down") * 10_000))
+    ranks = ranked.select((-F.col("down")).alias("rate"), (F.col("up_to") - F.col("n") + 1).alias("rank"))
+    return join_spread(persons, ranks, ["rate"], spread_by=F.col("person_id")).select(
+        "rank", "person_id", "logins", "switches", "rate"
+    )
+
+
+def account_evidence(people: DataFrame, logins: DataFrame, max_persons: int = 50) -> DataFrame:
+    """Pairs of persons sharing IPs, with whether they also share a password or a sign-up address.
+
+    Every person's passwords and sign-up addresses are one list of distinct
+    signs, so both questions are answered in one pass over the pairs.
+    """
+    signs = people.select("id", F.explode(F.create_map(F.lit("password"), "password", F.lit("first_ip"), "first_ip")).alias("sign", "held"))
+    signs = signs.where("id IS NOT NULL AND held IS NOT NULL").distinct()
+    pairs = shared_ip_account_pairs(logins, max_persons).select("person_a", "person_b", "shared_ips")
+    of_a = join_spread(pairs, signs.withColumnRenamed("id", "person_a"), ["person_a"], spread_by=F.col("person_b"), how="left", parts=4)
+    of_b = signs.withColumnRenamed("id", "person_b").withColumn("same", F.lit(True))
+    both = join_spread(of_a, of_b, ["person_b", "sign", "held"], spread_by=F.col("person_a"), how="left", parts=4)
+    same = lambda sign: F.coalesce(F.bool_or(F.col("same") & (F.col("sign") == sign)), F.lit(False))
     return (
-        previous_in_key(clean, "person_id", ["timestamp", "ip"], "ip", "previous_ip", hour)
-        .where(F.col("previous_ip").isNotNull() & (F.col("previous_ip") != F.col("ip")))
-        .select("person_id", "timestamp", "ip", "previous_ip")
+        both.groupBy("person_a", "person_b", "shared_ips")
+        .agg(same("password").alias("same_password"), same("first_ip").alias("same_first_ip"))
+        .withColumn("signs", F.lit(1) + F.col("same_password").cast("int") + F.col("same_first_ip").cast("int"))
     )
 
 

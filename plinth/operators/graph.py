@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from plinth.functions.hashing import name_id
 from plinth.operators.components import connected_components
+from plinth.operators.skew import join_spread
+from plinth.session import ensure_checkpoint_dir
 
 
 class NameIdCollision(ValueError):
@@ -175,3 +177,92 @@ def missing_parties(parties: DataFrame, links: DataFrame) -> DataFrame:
         .groupBy("name")
         .agg(F.count(F.lit(1)).alias("links"))
     )
+
+
+def components_by_country(parties: DataFrame, links: DataFrame, country: str | None = None) -> DataFrame:
+    """Components within each country, and every party's number of link rows with parties abroad.
+
+    Parties without a country, and names outside the register, connect nobody.
+    With ``country`` only that country's parties are returned.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    placed = parties.where(F.col("country").isNotNull()).select("name", "country")
+    tied = usable_links(links).groupBy("source", "target").agg(F.count(F.lit(1)).alias("n"))
+    for end, other in (("source", "target"), ("target", "source")):
+        side = placed.select(F.col("name").alias(end), F.col("country").alias(f"{end}_country"))
+        tied = join_spread(tied, side, [end], spread_by=F.col(other), parts=4)
+    if country is not None:
+        placed = placed.where(F.col("country") == country)
+        tied = tied.where((F.col("source_country") == country) | (F.col("target_country") == country))
+    tied = tied.checkpoint()
+    labels = components(placed, tied.where("source_country = target_country"))
+    foreign = (
+        tied.where("source_country <> target_country")
+        .select(F.explode(F.array("source", "target")).alias("name"), "n")
+        .groupBy("name")
+        .agg(F.sum("n").alias("foreign_links"))
+    )
+    return placed.join(labels, "name").join(foreign, "name", "left").select(
+        "country", "name", "component", F.coalesce("foreign_links", F.lit(0)).cast("long").alias("foreign_links")
+    )
+
+
+def triangles(links: DataFrame) -> DataFrame:
+    """How many triangles of mutually linked names each name belongs to.
+
+    Every pair points from the name with fewer counterparts to the other, so
+    even the largest hub starts few pairs: at most the square root of twice
+    their number.  Two pairs from one name are closed by a third.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    linked = usable_links(links).where(F.col("source") != F.col("target"))
+    pairs = linked.select(F.least("source", "target").alias("a"), F.greatest("source", "target").alias("b")).distinct()
+    degree = pairs.select(F.explode(F.array("a", "b")).alias("name")).groupBy("name").agg(F.count(F.lit(1)).alias("n"))
+    for end, other in (("a", "b"), ("b", "a")):
+        side = degree.select(F.col("name").alias(end), F.struct("n", "name").alias(f"{end}_at"))
+        pairs = join_spread(pairs, side, [end], spread_by=F.col(other), parts=4)
+    pairs = pairs.select(
+        F.least("a_at", "b_at")["name"].alias("low"), F.greatest("a_at", "b_at")["name"].alias("high")
+    ).checkpoint()
+    corners = pairs.withColumnRenamed("high", "a").join(pairs.withColumnRenamed("high", "b"), "low").where("a < b")
+    sides = pairs.select(F.least("low", "high").alias("a"), F.greatest("low", "high").alias("b"))
+    found = corners.join(sides, ["a", "b"]).select(F.explode(F.array("low", "a", "b")).alias("name"))
+    counts = found.groupBy("name").agg(F.count(F.lit(1)).alias("triangles"))
+    return endpoint_names(links).join(counts, "name", "left").select(
+        "name", F.coalesce("triangles", F.lit(0)).cast("long").alias("triangles")
+    )
+
+
+class ScoresDidNotSettle(RuntimeError):
+    """The round cap was reached before the scores settled."""
+
+
+def pagerank(links: DataFrame, *, damping: float = 0.85, tolerance: float = 5e-5, max_rounds: int = 200) -> DataFrame:
+    """PageRank of every linked name over distinct directed links, self-links left out.
+
+    A name's score adds up what flows to it over paths of 0, 1, 2... links.
+    Names that start no link would hand their score to all alike, which only
+    scales the result, so it is left to the final division by the sum.  Rounds
+    stop when the last flow is below ``tolerance`` of every score; reaching
+    ``max_rounds`` raises instead of returning unsettled scores.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    edges = usable_links(links).where(F.col("source") != F.col("target")).select("source", "target").distinct()
+    fan = edges.groupBy("source").agg((damping / F.count(F.lit(1))).alias("share"))
+    edges = join_spread(edges, fan, ["source"], spread_by=F.col("target"), parts=4).checkpoint()
+    state = endpoint_names(links).select("name", F.lit(1.0).alias("score"), F.lit(1.0).alias("flow")).checkpoint()
+    for done in range(1, max_rounds + 1):
+        giving = state.where("flow > 0").select(F.col("name").alias("source"), "flow")
+        came = (
+            join_spread(edges, giving, ["source"], spread_by=F.col("target"), parts=4)
+            .groupBy(F.col("target").alias("name"))
+            .agg(F.sum(F.col("flow") * F.col("share")).alias("came"))
+        )
+        flow = F.coalesce("came", F.lit(0.0))
+        state = state.join(came, "name", "left").select("name", (F.col("score") + flow).alias("score"), flow.alias("flow")).checkpoint()
+        if done % 4 and done < max_rounds:
+            continue
+        sums = state.agg(F.max(F.col("flow") / F.col("score")).alias("left"), F.sum("score").alias("total")).first()
+        if sums["left"] is None or sums["left"] <= tolerance:
+            return state.select("name", (F.col("score") / F.lit(sums["total"])).alias("score"))
+    raise ScoresDidNotSettle(f"scores still changing after {max_rounds} rounds")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from plinth.functions import avro
 from plinth.functions.hashing import sha256_bytes, sha256_hex
 from plinth.functions.passenger import FIELDS, decode_json, to_json_value
+from plinth.operators.ordering import running_sum
 
 MESSAGE_ID = ["partition", "offset"]
 
@@ -127,3 +128,15 @@ def line_totals(records: DataFrame) -> DataFrame:
 def lag_millis(records: DataFrame) -> DataFrame:
     """Adds lag_ms: broker timestamp cut to whole milliseconds minus stopTime."""
     return records.withColumn("lag_ms", F.unix_millis("timestamp") - F.unix_millis("stopTime"))
+
+
+def on_board(records: DataFrame) -> DataFrame:
+    """Per train and stop time: the change in passengers, and how many are on board after it.
+
+    A train is a line and a trainId, and starts empty.  Each train's stops are
+    summed by day, so a busy train is spread over many tasks.
+    """
+    change = F.sum(F.col("passengerOn") - F.col("passengersOff")).alias("change")
+    stops = records.groupBy("line", "trainId", "stopTime").agg(change)
+    day = F.floor(F.unix_micros("stopTime") / F.lit(86_400_000_000))
+    return running_sum(stops, ["line", "trainId"], "stopTime", "change", "on_board", day)

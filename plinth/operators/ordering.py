@@ -39,3 +39,24 @@ def previous_in_key(
     rest = local.where(F.col("_rn") > 1).withColumn(out, F.col("_pval"))
     cols = [*df.columns, out]
     return joined.select(*cols).unionByName(rest.select(*cols))
+
+
+def running_sum(df: DataFrame, keys: list[str], order: str, value: str, out: str, slice_by: Column) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the key's rows up to and including this one.
+
+    ``order`` tells the rows of a key apart.  As in :func:`previous_in_key`,
+    rows are summed within slices; the sum of all slices before comes from one
+    aggregated row per (key, slice).
+    """
+    sliced = df.withColumn("_slice", slice_by)
+    so_far = Window.partitionBy(*keys, "_slice").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sliced.groupBy(*keys, "_slice").agg(F.sum(value).alias("_sum")).select(
+        *[F.col(k).alias(f"_of_{k}") for k in [*keys, "_slice"]], F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_start")
+    )
+    same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in [*keys, "_slice"]]
+    return (
+        sliced.withColumn("_within", F.sum(value).over(so_far))
+        .join(starts, same)
+        .select(*df.columns, (F.col("_start") + F.col("_within")).alias(out))
+    )

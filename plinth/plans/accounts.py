@@ -242,6 +242,20 @@ WHERE previous_ip IS NOT NULL AND previous_ip <> ip
 """
 
 
+def login_ip_switch_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Persons ranked by the share of their logins that switch IP, for account-takeover review."""
+    return ops.ip_switch_rates(logins(spark, folder))
+
+
+LOGIN_IP_SWITCH_RATES_SQL = """
+WITH d AS (SELECT DISTINCT person_id, timestamp, ip FROM logins
+           WHERE person_id IS NOT NULL AND ip IS NOT NULL AND timestamp IS NOT NULL),
+o AS (SELECT *, lag(ip) OVER (PARTITION BY person_id ORDER BY timestamp, ip) AS previous_ip FROM d),
+p AS (SELECT person_id, count(*) AS logins, count(*) FILTER (WHERE previous_ip <> ip) AS switches FROM o GROUP BY person_id)
+SELECT rank() OVER (ORDER BY switches / logins DESC) AS rank, person_id, logins, switches, switches / logins AS rate FROM p
+"""
+
+
 # -- multi-account detection ---------------------------------------------------
 
 def shared_ip_account_pairs(spark: SparkSession, folder: str, max_persons: int = 50) -> DataFrame:
@@ -260,6 +274,23 @@ GROUP BY 1, 2
 """
 
 
+def multi_account_evidence(spark: SparkSession, folder: str, max_persons: int = 50) -> DataFrame:
+    """Signs that two accounts have one owner: shared login IPs, same password, same sign-up address."""
+    return ops.account_evidence(people(spark, folder), logins(spark, folder), max_persons)
+
+
+MULTI_ACCOUNT_EVIDENCE_SQL = f"""
+WITH pairs AS ({SHARED_IP_ACCOUNT_PAIRS_SQL}),
+e AS (SELECT person_a, person_b, shared_ips,
+        EXISTS (SELECT 1 FROM people a JOIN people b ON a.password = b.password
+                WHERE a.id = person_a AND b.id = person_b) AS same_password,
+        EXISTS (SELECT 1 FROM people a JOIN people b ON a.first_ip = b.first_ip
+                WHERE a.id = person_a AND b.id = person_b) AS same_first_ip
+      FROM pairs)
+SELECT *, 1 + same_password::INTEGER + same_first_ip::INTEGER AS signs FROM e
+"""
+
+
 def multi_account_clusters(spark: SparkSession, folder: str, max_persons: int = 50) -> DataFrame:
     """Persons clustered transitively through shared IPs (carrier IPs left out)."""
     vertices, edges = ops.person_links(logins(spark, folder), max_persons)

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plinth.sources import feeds as fd
-from plinth.session import read_table, scratch_path
+from plinth.operators.ordering import previous_in_key, running_sum
+from plinth.session import ensure_checkpoint_dir, read_table, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -55,6 +56,15 @@ def ingest_json_feed(spark: SparkSession, folder: str) -> DataFrame:
     return _ingested(spark, folder, "json").select(*BOOK_COLUMNS)
 
 
+def ingest_json_inferred(spark: SparkSession, folder: str) -> DataFrame:
+    """Every JSON object of the JSON feed files, with columns and types found from the data; other lines set aside."""
+    base = scratch_path(spark, "ingest-json-inferred")
+    found = fd.read_json_inferred(feed_files(spark, folder, "json"))
+    found.good.write.parquet(f"{base}/good")
+    fd.error_records(spark, found.rejected).write.parquet(f"{base}/errors")
+    return spark.read.schema(found.good.schema).parquet(f"{base}/good")
+
+
 # Good JSON book lines in DuckDB: a JSON object whose present fields have the
 # book types (integer id, number price, yyyy-MM-dd date, text otherwise).
 INGEST_JSON_FEED_SQL = r"""
@@ -240,6 +250,31 @@ def book_catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.select(*CATALOG_COLUMNS)
 
 
+def book_catalog_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each book in the feeds, with the time it was valid."""
+    return book_history(book_versions(feed_files(spark, folder)))
+
+
+def book_history(records: DataFrame) -> DataFrame:
+    """Versions of each book from its records, one row per run of equal values.
+
+    The last record of a file counts; files follow each other by received_at,
+    then file_id.  A version is valid until the next one begins.
+    """
+    ensure_checkpoint_dir(records.sparkSession)
+    values = ["title", "author", "genre", "price", "publish_date", "description"]
+    per_file = records.groupBy("book_id", "received_at", "file_id", "path").agg(F.max_by(F.struct(*values), "pos").alias("book"))
+    day = F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000))
+    begun = previous_in_key(per_file.checkpoint(), "book_id", ["received_at", "file_id"], "book", "before", day)
+    begun = begun.where(~F.col("book").eqNullSafe(F.col("before"))).withColumn("at", F.struct("received_at", "file_id"))
+    numbered = running_sum(begun.withColumn("one", F.lit(1)).checkpoint(), ["book_id"], "at", "one", "version", day)
+    numbered = numbered.withColumn("version", F.col("version").cast("int")).checkpoint()
+    following = numbered.select("book_id", (F.col("version") - 1).alias("version"), F.col("received_at").alias("valid_to"))
+    return numbered.join(following, ["book_id", "version"], "left").select(
+        "book_id", "version", F.col("received_at").alias("valid_from"), "valid_to", "book.*", "path"
+    )
+
+
 def upsert_catalog(spark: SparkSession, files: DataFrame, catalog_dir: str) -> DataFrame:
     """Merge new feed files into the catalog at ``catalog_dir`` by book_id.
 

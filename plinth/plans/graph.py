@@ -271,6 +271,46 @@ SELECT * FROM (
 """
 
 
+def party_components_by_country(spark: SparkSession, folder: str, country: str | None = None) -> DataFrame:
+    """Litigation clusters within each country, with every member's link rows to parties abroad."""
+    return ops.components_by_country(parties(spark, folder), links(spark, folder), country)
+
+
+PARTY_COMPONENTS_BY_COUNTRY_SQL = """
+WITH RECURSIVE
+p AS (SELECT name, country FROM parties WHERE country IS NOT NULL),
+k AS (SELECT source, target, s.country AS sc, t.country AS tc
+      FROM party_links JOIN p s ON source = s.name JOIN p t ON target = t.name),
+e AS (SELECT source AS a, target AS b FROM k WHERE sc = tc UNION SELECT target, source FROM k WHERE sc = tc),
+r(name, label) AS (SELECT name, name FROM p
+                   UNION SELECT e.b, r.label FROM r JOIN e ON e.a = r.name WHERE r.label < e.b),
+f AS (SELECT name, count(*) AS n FROM (SELECT source AS name FROM k WHERE sc <> tc
+      UNION ALL SELECT target FROM k WHERE sc <> tc) GROUP BY name)
+SELECT country, name, min(label) AS component, coalesce(any_value(n), 0) AS foreign_links
+FROM p JOIN r USING (name) LEFT JOIN f USING (name) GROUP BY country, name
+"""
+
+
+def party_triangles(spark: SparkSession, folder: str) -> DataFrame:
+    """Triangles each company belongs to: tight groups in which everyone has a case with everyone."""
+    return ops.triangles(links(spark, folder))
+
+
+PARTY_TRIANGLES_SQL = """
+WITH v AS (SELECT source AS name FROM party_links WHERE source IS NOT NULL
+           UNION SELECT target FROM party_links WHERE target IS NOT NULL),
+e AS (SELECT DISTINCT least(source, target) AS a, greatest(source, target) AS b FROM party_links WHERE source <> target),
+t AS (SELECT x.a AS p, x.b AS q, y.b AS r FROM e x JOIN e y ON x.b = y.a JOIN e z ON z.a = x.a AND z.b = y.b),
+c AS (SELECT name, count(*) AS n FROM (SELECT unnest([p, q, r]) AS name FROM t) GROUP BY name)
+SELECT name, coalesce(n, 0) AS triangles FROM v LEFT JOIN c USING (name)
+"""
+
+
+def party_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of every company over the directed litigation links: the most targeted players."""
+    return ops.pagerank(links(spark, folder))
+
+
 def party_name_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The name-to-id table behind ``index_graph``: every register and link name with its 64-bit id."""
     return name_index(spark, folder)

@@ -164,6 +164,19 @@ FROM v GROUP BY line
 """
 
 
+def train_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Passengers on board each train after every stop, from the distinct boarding and alighting counts."""
+    return ops.on_board(ops.distinct_decoded(topic(spark, folder)))
+
+
+TRAIN_LOAD_SQL = f"""
+WITH {DECODED_CTE},
+v AS (SELECT DISTINCT value, line, trainId, stopTime, passengerOn - passengersOff AS n FROM decoded),
+s AS (SELECT line, trainId, stopTime, sum(n)::BIGINT AS change FROM v GROUP BY line, trainId, stopTime)
+SELECT *, sum(change) OVER (PARTITION BY line, trainId ORDER BY stopTime)::BIGINT AS on_board FROM s
+"""
+
+
 def late_passenger_events(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded stop events that reached the topic more than an hour after they happened."""
     records, _ = ops.decode_passengers(topic(spark, folder), ["partition", "offset", "timestamp"])

@@ -15,7 +15,7 @@ from plinth.plans.graph import LINK_LABELS_CTE
 from plinth.plans.messages import DECODED_CTE, DECODE_PASSENGER_JSON_SQL
 from plinth.session import read_table, scratch_path
 from plinth.streaming import jobs
-from plinth.streaming.tables import BatchTable, latest_per_key, table_stream
+from plinth.streaming.tables import BatchTable, file_stream, latest_per_key, table_stream
 
 ONCE = {"availableNow": True}
 
@@ -112,6 +112,30 @@ def stream_decode_to_table(spark: SparkSession, folder: str) -> DataFrame:
 STREAM_DECODE_TO_TABLE_SQL = DECODE_PASSENGER_JSON_SQL
 
 
+def stream_passenger_chain(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct passenger values, transcoded to Avro and landed as typed rows by three jobs linked by topics."""
+    base = scratch_path(spark, "stream_passenger_chain")
+    run_passenger_chain(_messages(spark, folder), base)
+    return spark.read.parquet(f"{base}/table").select("key", *jobs.RECORD.fieldNames())
+
+
+def run_passenger_chain(messages: DataFrame, base: str) -> None:
+    """Run the three jobs until their input is exhausted; topics, tables and checkpoints lie under ``base``."""
+    spark = messages.sparkSession
+    _run(jobs.dedup(messages, f"{base}/distinct", f"{base}/ledger", f"{base}/dedup", ONCE))
+    distinct = file_stream(spark, f"{base}/distinct/*", jobs.MESSAGE_OUT_SCHEMA)
+    _run(jobs.json_to_avro(distinct, f"{base}/avro", f"{base}/errors", f"{base}/encode", ONCE, redelivers=True))
+    datums = file_stream(spark, f"{base}/avro/*", jobs.AVRO_OUT_SCHEMA)
+    _run(jobs.avro_to_table(datums, f"{base}/table", f"{base}/quarantine", f"{base}/decode", ONCE))
+
+
+STREAM_PASSENGER_CHAIN_SQL = f"""
+WITH {DECODED_CTE},
+f AS (SELECT *, row_number() OVER (PARTITION BY value ORDER BY timestamp, partition, "offset") AS rn FROM decoded)
+SELECT key, event, trainId, line, stopTime, passengerOn, passengersOff FROM f WHERE rn = 1
+"""
+
+
 def stream_line_load_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Per-line boarding totals per fifteen-minute window, late messages included."""
     base = scratch_path(spark, "stream_line_load_windows")

@@ -24,6 +24,7 @@ Record rules:
 from __future__ import annotations
 
 import datetime as dt
+import re
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -31,7 +32,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plinth.functions.parsing import JSON_SPACE, fits_schema, parse_once, strict_json
+from plinth.functions.parsing import JSON_SPACE, fits_schema, parse_once, quote_numbers, strict_json
+from plinth.operators.records import SchemaMismatch
 
 # The book record as the JSON and XML feeds type it.
 BOOK_JSON_SCHEMA = T.StructType(
@@ -45,7 +47,9 @@ BOOK_JSON_SCHEMA = T.StructType(
         T.StructField("description", T.StringType()),
     ]
 )
-BOOK_XML_FIELDS = ["_id", "author", "title", "genre", "price", "publish_date", "description"]
+BOOK_XML_SCHEMA = T.StructType(
+    [T.StructField(f, T.StringType()) for f in ["_id", "author", "title", "genre", "price", "publish_date", "description"]]
+)
 # Column order for CSV books; columns outside this list follow by name.
 BOOK_CSV_ORDER = ["id", "title", "author", "genre", "price", "publish_date", "description"]
 
@@ -109,6 +113,11 @@ def error_records(spark: SparkSession, rejected: DataFrame, at: dt.datetime | No
 
 # -- JSON ---------------------------------------------------------------------
 
+# Names of variant types that columns have another name for; decimals become DOUBLE.
+_VARIANT_TYPE = re.compile(r"\b(?:OBJECT(?=<)|(?:VOID|VARIANT|FLOAT|DECIMAL\(\d+, ?\d+\))(?=[,>]))")
+_COLUMN_TYPES = {"OBJECT": "STRUCT", "VOID": "STRING", "VARIANT": "STRING"}
+
+
 def _parsed_json(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """Non-blank lines with their typed parse ``rec`` and outcome ``ok``."""
     lines = lines.where(F.btrim("line", F.lit(JSON_SPACE)) != "")
@@ -132,6 +141,42 @@ def read_json_feed(files: DataFrame, schema: T.StructType = BOOK_JSON_SCHEMA) ->
     return Quarantined(good, bad)
 
 
+def read_json_inferred(files: DataFrame) -> Quarantined:
+    """JSON objects, one per line, with one column per field name found in any of them.
+
+    Integers give BIGINT, numbers DOUBLE and text STRING; lists and objects keep
+    their structure.  Where values of a field differ in kind the column is
+    STRING, with numbers spelt as in the file.  The types come from one
+    aggregation.  Book columns come first, others by name.  Lines that are not
+    one JSON object are rejected.
+    """
+    lines = _lines(files).where(F.btrim("line", F.lit(JSON_SPACE)) != "")
+    staged = strict_json(lines, F.col("line"), "_json")
+    present = [c for c in FILE_COLUMNS if c in files.columns]
+    bad = staged.where(F.col("_json").isNull()).select(*present, "pos", F.col("line").alias("value"))
+    objects = staged.where(F.col("_json").isNotNull())
+    found = objects.agg(F.schema_of_variant_agg(F.try_variant_get("_json", "$[0]", "variant"))).first()[0]
+    if not found.startswith("OBJECT<"):
+        return Quarantined(objects.select("line").limit(0).drop("line"), bad)
+    schema = T.DataType.fromDDL(_VARIANT_TYPE.sub(lambda m: _COLUMN_TYPES.get(m[0], "DOUBLE"), found))
+    texts = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    parsed = parse_once(parse_once(objects.select("line"), F.from_json("line", schema), "typed"), F.from_json(quote_numbers(F.col("line")), texts), "text")
+    n = len(schema.fields)
+    # Columns go by position, since names may differ by case only.
+    flat = parsed.select("typed.*", "text.*").toDF(*[f"c{i}" for i in range(2 * n)])
+
+    def value(i: int, f: T.StructField) -> Column:
+        typed, text = F.col(f"c{i}"), F.col(f"c{n + i}")
+        if isinstance(f.dataType, T.StringType):
+            # Lists and objects within a text column keep their own spelling.
+            return F.when(typed.rlike(r"^[\[{]"), typed).otherwise(text).alias(f.name)
+        return typed.alias(f.name)
+
+    known = {name: i for i, name in enumerate(BOOK_CSV_ORDER)}
+    order = sorted(enumerate(schema.fields), key=lambda f: known.get(f[1].name, len(known)))
+    return Quarantined(flat.select(*[value(i, f) for i, f in order]), bad)
+
+
 def read_json_quarantine(
     spark: SparkSession, paths: list[str] | str, schema: T.StructType | None = BOOK_JSON_SCHEMA
 ) -> Quarantined:
@@ -278,8 +323,6 @@ def read_csv_grouped(spark: SparkSession, paths: list[str] | str, **options: str
 
 def _split_header(header: str) -> list[str | None]:
     """Header names by the same quote-aware rule as the records."""
-    import re
-
     fields = re.findall(r',((?:[^,"]+|"[^"]*"?)*)', "," + header)
     out = []
     for f in fields:
@@ -312,6 +355,25 @@ def read_csv_inferred(spark: SparkSession, paths: list[str] | str, **options: st
     )
 
 
+def read_csv_record(spark: SparkSession, paths: list[str] | str, record: T.StructType, **options: str) -> DataFrame:
+    """CSV files with a header, bound to ``record`` by column name; ``options`` go to Spark's CSV reader.
+
+    Text columns keep their text, even where it looks like a number.  Raises
+    :class:`SchemaMismatch` naming the columns that are missing or that hold a
+    value their type cannot take.
+    """
+    text = spark.read.options(header="true", **options).csv(paths)
+    missing = [f.name for f in record.fields if f.name not in text.columns]
+    if missing:
+        raise SchemaMismatch(f"missing column(s) for record: {', '.join(missing)}")
+    typed = [f for f in record.fields if not isinstance(f.dataType, T.StringType)]
+    wrong = [F.count_if(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull()).alias(f.name) for f in typed]
+    counts = text.agg(*wrong).first().asDict() if wrong else {}
+    if any(counts.values()):
+        raise SchemaMismatch("values that do not fit their column: " + ", ".join(f"{n} in {c}" for c, n in counts.items() if n))
+    return text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in record.fields])
+
+
 # -- XML ----------------------------------------------------------------------
 
 # An element ends at its end tag.  One without an end tag stops before the
@@ -329,11 +391,20 @@ def xml_elements(files: DataFrame, row_tag: str = "book", root_tag: str = "catal
     )
 
 
+def _as_text(kind: T.DataType) -> T.DataType:
+    """The same structure with text for every single value."""
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_as_text(kind.elementType))
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _as_text(f.dataType)) for f in kind.fields])
+    return T.StringType()
+
+
 def xml_records(
-    files: DataFrame, fields: list[str] = BOOK_XML_FIELDS, row_tag: str = "book", root_tag: str = "catalog"
+    files: DataFrame, record: T.StructType = BOOK_XML_SCHEMA, row_tag: str = "book", root_tag: str = "catalog"
 ) -> DataFrame:
     """Elements with their text-typed parse and outcome: file columns, pos, element, rec, ok."""
-    schema = T.StructType([T.StructField(f, T.StringType()) for f in [*fields, CORRUPT]])
+    schema = T.StructType([*_as_text(record).fields, T.StructField(CORRUPT, T.StringType())])
     rec = F.from_xml("element", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
     staged = parse_once(xml_elements(files, row_tag, root_tag), rec, "rec")
     ok = F.col("rec").isNotNull() & F.col("rec")[CORRUPT].isNull()
@@ -380,7 +451,7 @@ def read_xml_quarantine(
     if schema is None:
         inferred = spark.read.option("rowTag", row_tag).option("mode", "DROPMALFORMED").xml(paths).schema
         schema = T.StructType([f for f in inferred.fields if f.name != "_corrupt_record"])
-    staged = xml_records(files, schema.fieldNames(), row_tag, root_tag)
+    staged = xml_records(files, schema, row_tag, root_tag)
     good = staged.where("ok").select(
         "path", "pos", *[F.col("rec")[f.name].try_cast(f.dataType).alias(f.name) for f in schema.fields]
     )

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from plinth.functions.hashing import sha256_bytes, sha256_hex
+from plinth.functions.parsing import quote_numbers
 from plinth.functions.passenger import RECORD
 from plinth.operators import graph as graph_ops
 from plinth.operators import messages as msg_ops
@@ -33,6 +34,7 @@ MESSAGE_OUT_SCHEMA = T.StructType(
         T.StructField("offset", T.LongType()),
     ]
 )
+AVRO_OUT_SCHEMA = T.StructType([T.StructField(f.name, T.BinaryType() if f.name == "value" else f.dataType) for f in MESSAGE_OUT_SCHEMA])
 LEDGER_SCHEMA = T.StructType([T.StructField("digest", T.BinaryType()), T.StructField("first_seen", T.TimestampType())])
 
 
@@ -71,24 +73,25 @@ def _decoded_and_rejected(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def json_to_avro(
-    source: DataFrame, sink_path: str, errors_path: str, checkpoint: str, trigger: dict | None = None
+    source: DataFrame, sink_path: str, errors_path: str, checkpoint: str, trigger: dict | None = None,
+    redelivers: bool = False,
 ) -> StreamingQuery:
     """Transcode JSON passenger messages to bare Avro datums, keys kept.
 
     Undecodable non-NULL values go to an error table with their raw text;
-    the job keeps running.
+    the job keeps running.  ``redelivers`` says that the source may deliver a
+    message again, as the topic of another job does after a failure.
     """
     spark = source.sparkSession
-    out = BatchTable(spark, sink_path, T.StructType([
-        T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType()),
-        T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
-    ]), checkpoint)
+    out = BatchTable(spark, sink_path, AVRO_OUT_SCHEMA, checkpoint)
     errors = BatchTable(spark, errors_path, T.StructType([
         T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
         T.StructField("key", T.BinaryType()), T.StructField("value", T.StringType()),
     ]), checkpoint)
 
     def batch(df: DataFrame, batch_id: int) -> None:
+        if redelivers:
+            df = _not_read_before(df, [out, errors], batch_id)
         records, rejected = _decoded_and_rejected(df)
         out.write(msg_ops.encode_avro(records, ["partition", "offset", "key"]), batch_id)
         errors.write(rejected, batch_id)
@@ -96,6 +99,34 @@ def json_to_avro(
     return _start(source, checkpoint, trigger, batch_fn=batch)
 
 
+def _not_read_before(df: DataFrame, outputs: list[BatchTable], batch_id: int) -> DataFrame:
+    """Messages of a batch, each once, whose partition and offset no earlier batch has written to ``outputs``."""
+    at = ["partition", "offset"]
+    df = df.dropDuplicates(at)
+    for table in outputs:
+        df = df.join(table.before(batch_id).select(*at), at, "left_anti")
+    return df
+
+
+def avro_to_table(
+    source: DataFrame, table_path: str, quarantine_path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Land Avro passenger messages in a typed table, each once however often it is delivered."""
+    spark = source.sparkSession
+    place = [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()), T.StructField("key", T.BinaryType())]
+    typed = BatchTable(spark, table_path, T.StructType(place + [T.StructField(f.name, f.dataType) for f in RECORD.fields]), checkpoint)
+    quarantine = BatchTable(spark, quarantine_path, T.StructType(
+        [*place, T.StructField("value", T.BinaryType()), T.StructField("error", T.StringType())]
+    ), checkpoint)
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        records, rejected = msg_ops.decode_avro(_not_read_before(df, [typed, quarantine], batch_id), ["partition", "offset", "key"])
+        typed.write(records, batch_id)
+        quarantine.write(rejected, batch_id)
+
+    return _start(source, checkpoint, trigger, batch_fn=batch)
+
+
 def decode_to_table(
     source: DataFrame, table_path: str, quarantine_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
@@ -380,7 +411,7 @@ def feed_text_rows(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Good records of every format as text, tagged with path and format; and rejected records."""
     text_schema = T.StructType([T.StructField(c, T.StringType()) for c in FEED_TEXT])
     j = fd.json_lines(files.where(F.col("format") == "json"))
-    j_text = F.from_json("line", text_schema)
+    j_text = F.from_json(quote_numbers(F.col("line")), text_schema)
     j_good = j.where("ok").select("path", "format", *[j_text[c].alias(c) for c in FEED_TEXT])
     c = fd.read_csv_feed(files.where(F.col("format") == "csv"), FEED_TEXT)
     c_good = c.good.select("path", "format", *FEED_TEXT)

@@ -69,6 +69,12 @@ CASES = {
     "stream_decode_to_table": (streams.stream_decode_to_table, streams.STREAM_DECODE_TO_TABLE_SQL),
     "stream_line_load_windows": (streams.stream_line_load_windows, streams.STREAM_LINE_LOAD_WINDOWS_SQL),
     "stream_shared_ip_alerts": (streams.stream_shared_ip_alerts, streams.STREAM_SHARED_IP_ALERTS_SQL),
+    "login_ip_switch_rates": (accounts.login_ip_switch_rates, accounts.LOGIN_IP_SWITCH_RATES_SQL),
+    "multi_account_evidence": (accounts.multi_account_evidence, accounts.MULTI_ACCOUNT_EVIDENCE_SQL),
+    "party_components_by_country": (graph.party_components_by_country, graph.PARTY_COMPONENTS_BY_COUNTRY_SQL),
+    "party_triangles": (graph.party_triangles, graph.PARTY_TRIANGLES_SQL),
+    "train_load": (messages.train_load, messages.TRAIN_LOAD_SQL),
+    "stream_passenger_chain": (streams.stream_passenger_chain, streams.STREAM_PASSENGER_CHAIN_SQL),
     "stream_party_components": (streams.stream_party_components, streams.STREAM_PARTY_COMPONENTS_SQL),
 }
 
