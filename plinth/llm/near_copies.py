@@ -16,6 +16,8 @@ from plinth.operators.skew import join_spread
 
 BINS, ROWS = 128, 4  # 32 bands of 4 bins: of pairs with a likeness of 0.8, fewer than one in ten million share no band
 SKETCH = "n_shingles bigint, digest binary, keys array<bigint>"
+#: New centres in each unfinished bucket in the first further round; every round has four times as many as the one before.
+_FIRST_CENTRES = 4
 #: Bytes of text hashed at once.
 _PART = 1 << 20
 _U = np.uint64
@@ -158,10 +160,10 @@ def near_groups(
     one text.
 
     Documents with equal sets are first reduced to one.  In each bucket, every
-    member is a candidate for two centres only: the smallest id, and a member
-    that a hash chooses anew in every bucket.  The second kind finds links
-    between members that are not like the first centre, and is tested only
-    where the first has not joined the two already.
+    member is first a candidate for two centres: the smallest id, and a member
+    that a hash chooses anew in every bucket.  Members that are still apart
+    from the largest group of their bucket then become centres in turn, until
+    any two members of a bucket are in one group or have been compared.
     """
     sketched = stored(
         docs.select(F.col(id_col).alias("id"), sketch(F.col(text_col), size).alias("s")).select("id", "s.*"), "sketches"
@@ -192,9 +194,27 @@ def near_groups(
         drawn = join_spread(drawn, near, [end], spread_by=F.xxhash64("src", "dst"), how="left", parts=4).withColumn(
             f"{end}_near", F.coalesce(f"{end}_near", end)
         )
-    other = confirmed(drawn.where("src_near <> dst_near").select("src", "dst"), "drawn-links")
-    links = low.unionByName(other)
-    groups = connected_components(links.select(F.col("src").alias("id")), links).where("id <> component")
+    drawn = stored(drawn.where("src_near <> dst_near").select("src", "dst"), "drawn-pairs")
+    links = low.unionByName(confirmed(drawn, "drawn-links"))
+    groups = connected_components(links.select(F.col("src").alias("id")), links)
+    compared = stars.where("id <> low").select(F.col("id").alias("src"), F.col("low").alias("dst")).unionByName(
+        drawn.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    )
+    buckets = _buckets(sketched, members).withColumn("asked", F.lit(False))
+    centres = _FIRST_CENTRES
+    while True:
+        buckets = stored(_unfinished(buckets, groups, centres), "unfinished-buckets")
+        if buckets.isEmpty():
+            break
+        pairs = stored(_untested(buckets, percent).join(compared.hint("merge"), ["src", "dst"], "left_anti"), "further-pairs")
+        found = confirmed(pairs, "further-links")
+        if not found.isEmpty():
+            known = groups.select(F.col("id").alias("src"), F.col("component").alias("dst"))
+            groups = connected_components(groups.select("id"), known.unionByName(found))
+        compared = compared.unionByName(pairs)
+        buckets = buckets.select("id", "n_shingles", "key", (F.col("asked") | F.col("centre")).alias("asked"))
+        centres *= 4
+    groups = groups.where("id <> component")
     found = members.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").select(
         "id", F.coalesce("component", "set_id").alias("component_id")
     ).dropDuplicates(["id"])
@@ -203,14 +223,54 @@ def near_groups(
     )
 
 
-def _stars(sketched: DataFrame, members: DataFrame) -> DataFrame:
-    """Each member of a shared bucket with the bucket's two centres."""
-    buckets = (
+def _buckets(sketched: DataFrame, members: DataFrame) -> DataFrame:
+    """One row per bucket of every distinct set."""
+    return (
         sketched.join(members.where("id = set_id").select("id").distinct(), "id", "left_semi")
-        .select("id", F.explode("keys").alias("key"))
+        .select("id", "n_shingles", F.explode("keys").alias("key"))
     )
+
+
+def _stars(sketched: DataFrame, members: DataFrame) -> DataFrame:
+    """Each member of a shared bucket with the bucket's two centres."""
+    buckets = _buckets(sketched, members).drop("n_shingles")
     # XOR with the random key orders the members anew in every bucket.
     centres = buckets.groupBy("key").agg(
         F.min("id").alias("low"), F.max("id").alias("high"), F.min(F.col("id").bitwiseXOR(F.col("key"))).alias("drawn")
     ).where("low <> high").select("key", "low", F.col("drawn").bitwiseXOR(F.col("key")).alias("drawn"))
     return join_spread(buckets, centres, ["key"], spread_by=F.col("id"), parts=4).select("id", "low", "drawn").distinct()
+
+
+def _unfinished(buckets: DataFrame, groups: DataFrame, centres: int) -> DataFrame:
+    """The members of buckets that may hold pairs not yet compared, with about ``centres`` new centres in each.
+
+    Of two members in different groups, at least one is outside the bucket's
+    largest group, so only those outside it need to be centres.
+    """
+    placed = buckets.join(groups.hint("merge"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    held = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("asked")).alias("waiting"))
+    open_ = (
+        held.groupBy("key")
+        .agg(F.max(F.struct("n", "component", "waiting")).alias("most"), F.sum("waiting").alias("waiting"))
+        .select("key", F.col("most.component").alias("largest"), (F.col("waiting") - F.col("most.waiting")).alias("waiting"))
+        .where("waiting > 0")
+    )
+    chosen = F.pmod(F.xxhash64("id", "key", F.lit(centres)), F.col("waiting")) < centres
+    return join_spread(placed, open_, ["key"], spread_by=F.col("id"), parts=4).select(
+        "id", "n_shingles", "key", "asked", "component",
+        (~F.col("asked") & (F.col("component") != F.col("largest")) & chosen).alias("centre"),
+    )
+
+
+def _untested(buckets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a centre and a member of another group whose set sizes allow a link; the larger id is ``src``."""
+    centres = buckets.where("centre").select(
+        "key", F.col("id").alias("other"), F.col("n_shingles").alias("other_n"), F.col("component").alias("other_component")
+    )
+    fits = 100 * F.least("n_shingles", "other_n") >= percent * F.greatest("n_shingles", "other_n")
+    return (
+        join_spread(buckets, centres, ["key"], spread_by=F.col("id"), parts=4)
+        .where((F.col("component") != F.col("other_component")) & fits)
+        .select(F.greatest("id", "other").alias("src"), F.least("id", "other").alias("dst"))
+        .distinct()
+    )

@@ -311,3 +311,18 @@ def test_near_groups_equal_all_pairs(spark):
     assert {r["doc_id"]: r["component_id"] for r in got} == root
     assert {r["doc_id"]: r["n_shingles"] for r in got} == {i: len(s) for i, s in sets.items()}
     assert near_groups(documents(spark, [])).count() == 0
+
+
+def test_copies_that_are_linked_only_through_their_original_are_grouped(spark):
+    # Each copy changes eight other words of the original, whose id is not the smallest.
+    original = words(400, 21)
+    rows = [(500, " ".join(original), None, None)]
+    for doc_id in [*range(470, 500), *range(501, 531)]:
+        copy = list(original)
+        for at in random.Random(doc_id).sample(range(8, 392), 8):
+            copy[at] = f"edit{doc_id}"
+        rows.append((doc_id, " ".join(copy), None, None))
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(396)} for _, t, *_ in rows]
+    like = lambda a, b: len(a & b) / len(a | b)
+    assert min(like(sets[0], s) for s in sets[1:]) >= 0.8 > max(like(a, b) for a, b in itertools.combinations(sets[1:], 2))
+    assert {r["component_id"] for r in near_groups(documents(spark, rows)).collect()} == {470}
