@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plinth.llm.tables import stored
@@ -14,7 +14,7 @@ UNITS = (
 ).split()
 NAME = r"(?<=[\p{L}\p{N},;:] )\p{Lu}\p{Ll}+"
 NUMBER = r"(?<![\p{L}\p{N}])[$€£]?\p{Nd}[\p{Nd}.,:/]*"
-UNIT = r"<num>(\s?)(?:%|°C|°F|(?:" + "|".join(UNITS) + r")(?![\p{L}\p{N}]))"
+UNIT = r"<num>(\s?)(?:%|°c|°f|(?:" + "|".join(UNITS) + r")(?![\p{L}\p{N}]))"
 _EDGES = ".,;:!?()[]{}\"'«»“”‘’…"
 #: A window of placeholders alone says nothing.
 _LEAST_WORDS = 2
@@ -22,10 +22,13 @@ _LEAST_WORDS = 2
 _BROADCAST_WINDOWS = 1_000_000
 
 
-def template(text: Column) -> Column:
-    """Lower-case text with typed placeholders for names within a sentence, numbers and units.  The word count stays."""
-    named = F.regexp_replace(text, NAME, "<name>")
-    return F.lower(F.regexp_replace(F.regexp_replace(named, NUMBER, "<num>"), UNIT, "<num>$1<unit>"))
+def template(text: Column, names: bool) -> Column:
+    """Lower-case text with typed placeholders for numbers, units and, with ``names``, names within a sentence.
+
+    The word count stays.
+    """
+    lower = F.lower(F.regexp_replace(text, NAME, "<name>") if names else text)
+    return F.regexp_replace(F.regexp_replace(lower, NUMBER, "<num>"), UNIT, "<num>$1<unit>")
 
 
 def _held(value: Column) -> Column:
@@ -33,10 +36,13 @@ def _held(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def template_windows(rows: DataFrame, key_cols: list[str], text_col: str, size: int) -> DataFrame:
-    """Each run of ``size`` template words: its place, its hash, and the original words in its slots."""
-    words = rows.where(F.col(text_col).isNotNull()).select(
-        *key_cols, F.split(template(F.col(text_col)), r"\s+").alias("_words"), F.col(text_col).alias("_text")
+def template_windows(rows: DataFrame, key_cols: list[str], text_col: str, size: int, names: bool) -> DataFrame:
+    """Each run of ``size`` template words: its place, its hash, and its slots with the original words, in lower case.
+
+    With ``names``, only windows that hold a name are returned; the others are the same without.
+    """
+    words = rows.where(F.col(text_col).rlike(NAME) if names else F.col(text_col).isNotNull()).select(
+        *key_cols, F.split(template(F.col(text_col), names), r"\s+").alias("_words"), F.lower(text_col).alias("_text")
     )
     has_slots = F.exists("_words", lambda w: w.contains("<n"))
     held = (
@@ -46,21 +52,28 @@ def template_windows(rows: DataFrame, key_cols: list[str], text_col: str, size:
         .select(*key_cols, "_words", "_raw", _held(F.transform("_words", lambda w: F.xxhash64(F.btrim(w, F.lit(_EDGES))))).alias("_hashes"))
     )
     starts = F.sequence(F.lit(1), F.size("_hashes") - (size - 1))
+    no_slots = F.array().cast("array<struct<name:boolean,word:string>>")
 
     def slots(i: Column) -> Column:
         inside = F.arrays_zip(F.slice("_words", i, size).alias("w"), F.slice("_raw", i, size).alias("raw"))
         return F.transform(
-            F.filter(inside, lambda x: x["w"].contains("<n")), lambda x: F.btrim(x["raw"], F.lit(_EDGES))
+            F.filter(inside, lambda x: x["w"].contains("<n")),
+            lambda x: F.struct(x["w"].contains("<name>").alias("name"), F.btrim(x["raw"], F.lit(_EDGES)).alias("word")),
         )
 
     def window(i: Column, found: Column) -> Column:
         return F.struct(F.xxhash64(F.slice("_hashes", i, size)).alias("window"), found.alias("slots"))
 
-    plain = F.transform(starts, lambda i: window(i, F.lit(None).cast("array<string>")))
+    plain = F.transform(starts, lambda i: window(i, no_slots))
     slotted = F.transform(starts, lambda i: window(i, slots(i)))
-    return held.select(*key_cols, F.posexplode(F.when(F.col("_raw").isNull(), plain).otherwise(slotted)).alias("at", "w")).select(
+    found = held.select(*key_cols, F.posexplode(F.when(F.col("_raw").isNull(), plain).otherwise(slotted)).alias("at", "w")).select(
         *key_cols, "at", "w.window", "w.slots"
     )
+    return found.where(F.exists("slots", lambda s: s["name"])) if names else found
+
+
+def _both_templates(rows: DataFrame, key: str, text_col: str, size: int) -> DataFrame:
+    return template_windows(rows, [key], text_col, size, False).unionByName(template_windows(rows, [key], text_col, size, True))
 
 
 def find_leaks(
@@ -77,46 +90,70 @@ def find_leaks(
     """Pairs of document and benchmark item where the document holds the item's text or a variant of it.
 
     Both sides are turned into templates and cut into windows of ``size``
-    words, which are joined by hash.  Where a window has slots, the words that
-    fill them are compared: within one copy, a value of the item must always
-    become the same value in the document, otherwise that copy is chance
-    likeness and does not count.  A pair is returned when at least
-    ``least_share`` of the item's windows are in the document: the two ids,
-    ``share``, and ``changed``, whether slot values differ from the item's.
+    words, which are joined by hash.  One template keeps names, so that copies
+    in any case match; the other has slots for them.  Within one copy, a name
+    of the item must always become the same name: windows with a name that
+    does not are left out, unless all their words are the item's.  Numbers and
+    units may change in each place on their own.
+
+    A pair is returned when at least ``least_share`` of the item's windows are
+    in the document: the two ids, ``share``, and ``changed``, whether slot
+    values differ from the item's.
 
     NULL texts and items with fewer than ``size`` words match nothing.  Rows
     that repeat an id count as one document.  Other columns are ignored.
     """
-    items = template_windows(
-        benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("item_text")), ["item"], "item_text", size
-    ).where(F.coalesce(F.size("slots"), F.lit(0)) <= size - _LEAST_WORDS)
-    items = stored(items.withColumnsRenamed({"at": "item_at", "slots": "item_slots"}), "benchmark-windows")
-    total = items.groupBy("item").agg(F.countDistinct("item_at").alias("windows"))
-    sides = items.join(total, "item")
+    items = _both_templates(
+        benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("item_text")), "item", "item_text", size
+    )
+    most = size - _LEAST_WORDS
+    # Copies with other names cannot match windows that are almost all slots, so the share leaves those out, unless most are.
+    full = F.max(F.size("slots")).over(Window.partitionBy("item", "at"))
+    items = stored(
+        items.withColumn("counts", full <= most).where(F.size("slots") <= most).withColumnsRenamed({"at": "item_at", "slots": "item_slots"}),
+        "benchmark-windows",
+    )
+    total = items.groupBy("item").agg(
+        F.countDistinct("item_at").alias("all"), F.countDistinct(F.when(F.col("counts"), F.col("item_at"))).alias("some")
+    ).select("item", F.when(2 * F.col("some") < F.col("all"), F.col("all")).alias("all"), "some")
+    sides = items.join(total, "item").select(
+        "item", "item_at", "window", "item_slots", F.coalesce("all", "some").alias("windows"),
+        (F.col("counts") | F.col("all").isNotNull()).alias("counts"),
+    )
     if items.count() <= _BROADCAST_WINDOWS:
         sides = F.broadcast(sides)
     found = stored(
-        template_windows(docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("doc_text")), ["doc"], "doc_text", size)
+        _both_templates(docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("doc_text")), "doc", "doc_text", size)
         .join(sides, "window")
-        .select("doc", "item", "item_at", "windows", (F.col("at") - F.col("item_at")).alias("shift"), "slots", "item_slots"),
+        .select(
+            "doc", "item", "item_at", "windows", "counts", (F.col("at") - F.col("item_at")).alias("shift"), "slots", "item_slots",
+            (F.col("slots") != F.col("item_slots")).alias("changed"),
+        ),
         "benchmark-matches",
     )
-    filled = (
-        found.where(F.size("slots") > 0)
-        .select("doc", "item", "shift", F.explode(F.arrays_zip("item_slots", "slots")).alias("s"))
-        .groupBy("doc", "item", "shift", "s.item_slots")
-        .agg(F.min("s.slots").alias("low"), F.max("s.slots").alias("high"))
+    copy = ["doc", "item", "shift"]
+    uneven = (
+        found.where(F.exists("slots", lambda s: s["name"]))
+        .select(*copy, F.explode(F.arrays_zip("item_slots", "slots")).alias("s"))
+        .where("s.item_slots.name")
+        .groupBy(*copy, F.col("s.item_slots.word").alias("name"))
+        .agg(F.min("s.slots.word").alias("low"), F.max("s.slots.word").alias("high"))
+        .where("low <> high")
+        .groupBy(*copy)
+        .agg(F.collect_list("name").alias("uneven"))
     )
-    copies = filled.groupBy("doc", "item", "shift").agg(
-        F.max(F.col("low") != F.col("high")).alias("mixed"), F.max(F.col("low") != F.col("item_slots")).alias("changed")
+    names = F.transform(F.filter("item_slots", lambda s: s["name"]), lambda s: s["word"])
+    held = (
+        found.join(uneven, copy, "left")
+        .where(~F.col("changed") | F.col("uneven").isNull() | ~F.arrays_overlap(names, "uneven"))
+        .groupBy(*copy, "windows", "counts", "item_at")
+        .agg(F.min("changed").alias("changed"))
     )
     return (
-        found.join(copies, ["doc", "item", "shift"], "left")
-        .where(~F.coalesce("mixed", F.lit(False)))
-        .groupBy("doc", "item", "windows", "item_at")
-        .agg(F.min(F.coalesce("changed", F.lit(False))).alias("changed"))
+        held.groupBy("doc", "item", "windows", "counts", "item_at")
+        .agg(F.min("changed").alias("changed"))
         .groupBy("doc", "item", "windows")
-        .agg(F.count(F.lit(1)).alias("n"), F.max("changed").alias("changed"))
+        .agg(F.count_if("counts").alias("n"), F.max("changed").alias("changed"))
         .where(F.col("n") >= least_share * F.col("windows"))
         .select(F.col("doc").alias(id_col), F.col("item").alias(item_col), (F.col("n") / F.col("windows")).alias("share"), "changed")
     )

@@ -196,6 +196,18 @@ def test_leaks_and_changed_questions_are_found(spark):
     assert find_leaks(documents(spark, rows), bench.limit(0)).count() == 0
 
 
+def leaked(spark, item, *texts):
+    """Which of ``texts`` hold ``item``."""
+    bench = spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    found = find_leaks(documents(spark, [(i, t, None, None) for i, t in enumerate(texts)]), bench)
+    return {r["doc_id"] for r in found.collect()}
+
+
+def test_equal_numbers_of_a_question_may_change_apart(spark):
+    item = "a farmer keeps 3 goats and 3 sheep in a field and buys as many hens as there are animals so how many legs are there"
+    assert leaked(spark, item, item.replace("3 goats", "4 goats").replace("3 sheep", "7 sheep"), item.replace("3 sheep", "5 sheep")) == {0, 1}
+
+
 # --- mix
 
 def brute_fit(lengths, counts, budget):
