@@ -12,7 +12,7 @@ UNITS = (
     "km m cm mm mi ft in yd kg g mg lb lbs oz t l ml s sec min h hr hrs hours days weeks months years minutes seconds "
     "miles metres meters feet inches litres liters grams kilograms pounds tons dollars euros cents percent degrees"
 ).split()
-NAME = r"(?<=[\p{L}\p{N},;:] )\p{Lu}\p{Ll}+"
+NAME = r"(?<![\p{L}\p{N}])\p{Lu}\p{Ll}+"
 NUMBER = r"(?<![\p{L}\p{N}])[$€£]?\p{Nd}[\p{Nd}.,:/]*"
 UNIT = r"<num>(\s?)(?:%|°c|°f|(?:" + "|".join(UNITS) + r")(?![\p{L}\p{N}]))"
 _EDGES = ".,;:!?()[]{}\"'«»“”‘’…"
@@ -23,9 +23,9 @@ _BROADCAST_WINDOWS = 1_000_000
 
 
 def template(text: Column, names: bool) -> Column:
-    """Lower-case text with typed placeholders for numbers, units and, with ``names``, names within a sentence.
+    """Lower-case text with typed placeholders for numbers, units and, with ``names``, capitalised words.
 
-    The word count stays.
+    The first word of a sentence may be a name too, so it is a placeholder like any other.  The word count stays.
     """
     lower = F.lower(F.regexp_replace(text, NAME, "<name>") if names else text)
     return F.regexp_replace(F.regexp_replace(lower, NUMBER, "<num>"), UNIT, "<num>$1<unit>")

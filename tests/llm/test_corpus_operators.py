@@ -208,6 +208,12 @@ def test_equal_numbers_of_a_question_may_change_apart(spark):
     assert leaked(spark, item, item.replace("3 goats", "4 goats").replace("3 sheep", "7 sheep"), item.replace("3 sheep", "5 sheep")) == {0, 1}
 
 
+def test_names_may_start_sentences_and_copies_may_be_in_any_case(spark):
+    item = "Tom has 3 apples. Anna gives him 4 more apples. Tom eats 2 of them. How many apples does Tom have left now?"
+    other = item.replace("Tom", "Ben").replace("Anna", "Clara")
+    assert leaked(spark, item, other, item.lower(), item.upper(), " ".join(words(40, 3))) == {0, 1, 2}
+
+
 # --- mix
 
 def brute_fit(lengths, counts, budget):
