@@ -18,6 +18,8 @@ UNIT = r"<num>(\s?)(?:%|°c|°f|(?:" + "|".join(UNITS) + r")(?![\p{L}\p{N}]))"
 _EDGES = ".,;:!?()[]{}\"'«»“”‘’…"
 #: A window of placeholders alone says nothing.
 _LEAST_WORDS = 2
+#: So many running words of an item are a leak, however long the item is.
+_RUN_WORDS = 13
 #: Item windows up to this number, about 50 MB, are sent to every executor; beyond it both sides are shuffled.
 _BROADCAST_WINDOWS = 1_000_000
 
@@ -97,8 +99,8 @@ def find_leaks(
     units may change in each place on their own.
 
     A pair is returned when at least ``least_share`` of the item's windows are
-    in the document: the two ids, ``share``, and ``changed``, whether slot
-    values differ from the item's.
+    in the document, or 13 running words of the item: the two ids, ``share``,
+    and ``changed``, whether slot values differ from the item's.
 
     NULL texts and items with fewer than ``size`` words match nothing.  Rows
     that repeat an id count as one document.  Other columns are ignored.
@@ -149,12 +151,20 @@ def find_leaks(
         .groupBy(*copy, "windows", "counts", "item_at")
         .agg(F.min("changed").alias("changed"))
     )
+    # Neighbouring windows of one copy have the same difference of place and rank.
+    rank = F.row_number().over(Window.partitionBy(*copy).orderBy("item_at"))
+    runs = (
+        held.withColumn("run", F.col("item_at") - rank)
+        .groupBy(*copy, "run").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("doc", "item").agg((F.max("n") + (size - 1)).alias("words"))
+    )
     return (
         held.groupBy("doc", "item", "windows", "counts", "item_at")
         .agg(F.min("changed").alias("changed"))
         .groupBy("doc", "item", "windows")
         .agg(F.count_if("counts").alias("n"), F.max("changed").alias("changed"))
-        .where(F.col("n") >= least_share * F.col("windows"))
+        .join(runs, ["doc", "item"])
+        .where((F.col("n") >= least_share * F.col("windows")) | (F.col("words") >= _RUN_WORDS))
         .select(F.col("doc").alias(id_col), F.col("item").alias(item_col), (F.col("n") / F.col("windows")).alias("share"), "changed")
     )
 

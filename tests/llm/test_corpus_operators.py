@@ -214,6 +214,11 @@ def test_names_may_start_sentences_and_copies_may_be_in_any_case(spark):
     assert leaked(spark, item, other, item.lower(), item.upper(), " ".join(words(40, 3))) == {0, 1, 2}
 
 
+def test_a_long_part_of_a_question_is_a_leak(spark):
+    item = words(59, 31)
+    assert leaked(spark, " ".join(item), " ".join(item[10:50]), " ".join(item[20:33]), " ".join(item[20:32])) == {0, 1}
+
+
 # --- mix
 
 def brute_fit(lengths, counts, budget):
