@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -24,7 +25,7 @@ SKIPPED = frozenset(
     "script style textarea title noscript template iframe noembed noframes head nav header footer aside form button select input "
     "menu dialog svg object canvas audio video".split()
 )
-# Words in a class, id or role that mark an element as not part of the article.
+# Words in a class, id or role that mark an element as not part of the article, unless it is a wrapper of the article.
 SKIPPED_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary contentinfo "
     "consent cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice notices notification "
@@ -33,6 +34,9 @@ SKIPPED_WORDS = frozenset(
 )
 # Elements that stay whatever their class says: it describes the page's layout.
 KEPT = frozenset("html body main article".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: A marked element with more than this share of the text around it is a wrapper of the article.
+_WRAPPER_SHARE = 0.75
 # Start tags that end an open element of these names (left to right: new element, elements it ends).
 ENDS = {
     "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "option": ("option",),
@@ -52,24 +56,28 @@ _COMMAS = re.compile("[,;،、，]")
 class Element:
     """An element, its children in page order (elements and strings), and its points."""
 
-    __slots__ = ("name", "parent", "children", "skipped", "points", "chars", "link_chars")
+    __slots__ = ("name", "parent", "children", "skipped", "marked", "points", "chars", "link_chars")
 
-    def __init__(self, name: str, parent: Element | None, skipped: bool = False):
-        self.name, self.parent, self.skipped = name, parent, skipped
+    def __init__(self, name: str, parent: Element | None, skipped: bool = False, marked: bool = False):
+        self.name, self.parent, self.skipped, self.marked = name, parent, skipped, marked
         self.children: list[Element | str] = []
         self.points, self.chars, self.link_chars = 0.0, 0, 0
 
 
-def _marked_as_other(name: str, attributes: str) -> bool:
+def _marks(name: str, attributes: str) -> tuple[bool, bool]:
+    """Whether the attributes hide an element, and whether their words mark it as not part of the article."""
+    hidden = marked = False
     if not attributes or name in KEPT:
-        return False
+        return hidden, marked
+    # A heading is the header of its section.
+    words = SKIPPED_WORDS - {"header"} if name in HEADINGS else SKIPPED_WORDS
     for m in _ATTRIBUTE.finditer(attributes):
         key, value = (m[1] or m[5] or "").lower(), (m[2] or m[3] or m[4] or "").lower()
-        if key in ("class", "id", "role") and not SKIPPED_WORDS.isdisjoint(_WORDS.split(value)):
-            return True
+        if key in ("class", "id", "role") and not words.isdisjoint(_WORDS.split(value)):
+            marked = True
         if key == "hidden" or key == "aria-hidden" and value == "true" or key == "style" and "display:none" in value.replace(" ", ""):
-            return True
-    return False
+            hidden = True
+    return hidden, marked
 
 
 def parse(page: str) -> Element:
@@ -98,7 +106,8 @@ def parse(page: str) -> Element:
             at = _end_open(at, ("p",), frozenset(BLOCK - {"p"}))
         if name in ENDS:
             at = _end_open(at, ENDS[name], _SCOPE - {name})
-        element = Element(name, at, name in SKIPPED or _marked_as_other(name, attributes))
+        hidden, marked = _marks(name, attributes)
+        element = Element(name, at, name in SKIPPED or hidden, marked)
         at.children.append(element)
         if name in RAW:
             end = re.compile(rf"</{name}[^>]*>", re.I).search(page, position)
@@ -123,6 +132,45 @@ def _end_open(at: Element, names: tuple[str, ...], stop: frozenset[str]) -> Elem
     return at
 
 
+def _skip_marked(root: Element) -> None:
+    """Skip marked elements except wrappers: those around the main element, every article, or most text of their surroundings.
+
+    The surroundings are the nearest marked element around, or the page.
+    Inner elements are judged first, so a thread of comments, each of them
+    marked, has no weight of its own.
+    """
+    order: list[tuple[Element, Element]] = []
+    work = [(root, root)]
+    while work:
+        element, around = work.pop()
+        order.append((element, around))
+        inner = element if element.marked else around
+        work.extend((c, inner) for c in element.children if isinstance(c, Element) and not c.skipped)
+    if not any(e.marked for e, _ in order):
+        return
+    n_articles = sum(e.name == "article" for e, _ in order)
+    chars, articles, inside = Counter(), Counter(), defaultdict(list)
+    holds_main = set()
+    for element, around in reversed(order):
+        region = element if element.marked else around
+        if element.name != "a":
+            chars[region] += sum(len(c.strip()) for c in element.children if isinstance(c, str))
+        articles[region] += element.name == "article"
+        if element.name == "main":
+            holds_main.add(region)
+        if not element.marked and element is not root:
+            continue
+        total = chars[element] + sum(chars[e] for e in inside[element])
+        for e in inside[element]:
+            articles[element] += articles[e]
+            if e in holds_main:
+                holds_main.add(element)
+            e.skipped = not (e in holds_main or 0 < n_articles == articles[e] or chars[e] > _WRAPPER_SHARE * total)
+            chars[element] += 0 if e.skipped else chars[e]
+        if element is not root:
+            inside[around].append(element)
+
+
 def _blocks(root: Element) -> list[tuple[Element, str, int]]:
     """The page's text blocks in order: the element around each, its text, characters within links."""
     blocks: list[tuple[Element, str, int]] = []
@@ -184,7 +232,9 @@ def main_text(page: str) -> str:
     that score a fifth of it or are plain paragraphs, widened to the article
     or main element around it.
     """
-    blocks = _blocks(parse(page))
+    root = parse(page)
+    _skip_marked(root)
+    blocks = _blocks(root)
     scored: dict[int, Element] = {}
     for owner, text, links in blocks:
         points = 1 + len(_COMMAS.findall(text)) + min(len(text) / 100, 3)

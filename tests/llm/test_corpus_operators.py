@@ -86,6 +86,14 @@ def test_main_text_keeps_the_article_only():
     assert main_text(page) == "Title & more\n\nFirst part, with commas, and a bold word.\n\nSecond é part, also long enough, really."
 
 
+def test_layout_words_do_not_hide_the_article():
+    text = "A long first part, with commas, and words.</p><p>And a second part, also long, to read."
+    for around in ('<div class="content-sidebar-wrap">', '<div id="page" class="has-sidebar">'):
+        page = f"""<body>{around}<div class="post"><h2 class="section-header">Heading</h2><p>{text}</p></div></div>
+        <div class="sidebar"><p>Other, short, things</p></div></body>"""
+        assert main_text(page) == "Heading\n\nA long first part, with commas, and words.\n\nAnd a second part, also long, to read."
+
+
 def test_main_text_of_odd_pages(spark):
     pages = [None, "", "plain text", "<p>cut <b", "<div>" * 3000 + "deep", "<p title='a > b'>x</p>", "<nav>only menu</nav>"]
     got = spark.createDataFrame([(i, p) for i, p in enumerate(pages)], "i int, html string").select("i", extract_main_text(F.col("html")).alias("t"))
