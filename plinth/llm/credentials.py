@@ -1,4 +1,4 @@
-"""Secrets in texts, told from copied examples by how many owners hold them."""
+"""Secrets in texts, told from copied examples by how many owners and repositories hold them."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ KINDS = {
     "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]+", 0, 24),
-    # Long keys of mixed letters and digits: reported only where one owner holds them.
+    # Long keys of mixed letters and digits.
     "opaque": (r"(?<![A-Za-z0-9_-])(?=[A-Z0-9_-]*[a-z])(?=[a-z0-9_-]*[A-Z])(?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{32,}+", 0, 32),
 }
 BASE_KINDS = ("assign", "access", "hex")
@@ -41,19 +41,19 @@ def find_secrets(
     repository_col: str = "doc_id",
     owner_col: str = "source",
     example_owners: int = 3,
+    example_repositories: int = 10,
 ) -> DataFrame:
     """Every secret of every text, with how widely its value is held in the corpus.
 
     Returns one row per row of ``docs``: the id column, ``found`` (the secrets
     by start: kind, start, end in code points, repositories and owners that
     hold the value, and whether it looks ``live``), and the counts ``n_live``
-    and ``n_copied``.  A value held by at least ``example_owners`` owners is a
-    copied example; one held by fewer is live-looking.  A repository is known
-    by its name within its owner.
+    and ``n_copied``.  A value held by at least ``example_owners`` owners or
+    ``example_repositories`` repositories is a copied example; one held by
+    fewer of both is live-looking.  A repository is known by its name within
+    its owner.
 
-    Spans of the kinds assign, access and hex are always listed.  Opaque keys
-    are listed only where a single owner holds the value.  NULL and empty
-    texts, and texts without a match, have an empty list; NULL owners and
+    Spans of every kind are listed, examples included.  NULL and empty texts, and texts without a match, have an empty list; NULL owners and
     repositories count as one owner or repository; repeated rows are separate
     rows of one repository.
     """
@@ -92,10 +92,9 @@ def find_secrets(
     )
     held = _holders(spans)
     known = join_spread(spans, held, ["digest"], spread_by=F.col("row"))
-    live = F.col("owners") < example_owners
+    live = (F.col("owners") < example_owners) & (F.col("repositories") < example_repositories)
     by_row = (
-        known.where((F.col("kind") != "opaque") | (F.col("owners") == 1))
-        .groupBy("row")
+        known.groupBy("row")
         .agg(
             F.array_sort(F.collect_list(F.struct("start", "rank", "kind", "end", "repositories", "owners", live.alias("live")))).alias("found"),
             F.count_if(live).alias("n_live"),

@@ -128,6 +128,15 @@ def test_secret_spans_equal_a_scan_in_python(spark):
     assert {s["owners"] for s in got[20]["found"] if s["kind"] == "access"} == {3}
 
 
+def test_live_opaque_keys_are_listed_wherever_they_stand(spark):
+    key, example = "aB3" * 12, "xY7" * 12
+    rows = [(1, f"use {key}", None, "a"), (2, f"use {key}", None, "b")] + [(10 + i, f"see {example}", None, "a") for i in range(12)]
+    got = by_id(find_secrets(documents(spark, rows)))
+    assert [(s["kind"], s["live"]) for i in (1, 2) for s in got[i]["found"]] == [("opaque", True)] * 2
+    # One owner copies the example into many repositories.
+    assert all((r["n_live"], r["n_copied"]) == (0, 1) for i, r in got.items() if i >= 10)
+
+
 # --- shards
 
 def test_a_new_shard_takes_rows_only_into_itself(spark):
