@@ -77,11 +77,15 @@ def exact_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     (largest id of the group), ``group_size``, ``kept`` and ``text_sha256`` of
     the lower-cased text.  Of rows that repeat the largest id, one stays.
     """
-    rows = docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
-        lower_ascii(F.coalesce(text_col, F.lit(""))).alias("text"),
+    # Row ids may differ when the input is read again, so ids and texts are written together.
+    rows = stored(
+        docs.select(
+            F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
+            lower_ascii(F.coalesce(text_col, F.lit(""))).alias("text"),
+        ),
+        "lower-texts",
     )
-    heads = stored(rows.select("row", "id", F.sha2("text", 256).alias("text_sha256")), "text-heads")
+    heads = rows.select("row", "id", F.sha2("text", 256).alias("text_sha256"))
     members = stored(name_texts(rows.select("row", "text"), block_chars=block_chars).join(heads, "row"), "text-names")
     groups = members.groupBy("blocks", "name").agg(
         F.count(F.lit(1)).alias("group_size"), F.max(F.struct("id", "row")).alias("last")

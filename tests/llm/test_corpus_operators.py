@@ -311,6 +311,16 @@ def test_exact_groups_equal_a_dictionary(spark, block_chars):
     assert exact_groups(documents(spark, [])).count() == 0
 
 
+def test_exact_groups_of_an_input_whose_order_changes_with_each_read(spark):
+    def shuffled(batches):
+        for batch in batches:
+            yield batch.sample(frac=1, random_state=random.SystemRandom().randrange(1 << 31))
+
+    docs = spark.range(0, 60, 1, 1).selectExpr("id AS doc_id", "concat('text ', id DIV 2) AS text")
+    got = exact_groups(docs.mapInPandas(shuffled, docs.schema)).collect()
+    assert {(r["doc_id"], r["keep_id"], r["group_size"]) for r in got} == {(i, i | 1, 2) for i in range(60)}
+
+
 def test_equal_hashes_of_different_blocks_are_refused(spark, monkeypatch):
     from plinth.llm import block_names
 
