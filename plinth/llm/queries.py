@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from plinth.llm.block_names import exact_groups
 from plinth.llm.credentials import BASE_KINDS, find_secrets, span_list
+from plinth.llm.fill_middle import fill_in_middle, restore
 from plinth.llm.language import language, language_samples
 from plinth.llm.leaks import find_leaks
 from plinth.llm.mixing import mix_sources
@@ -17,6 +18,7 @@ from plinth.llm.page_text import extract_main_text
 from plinth.llm.sharding import assign_shards, cluster, shard_of
 from plinth.llm.tokens import count_tokens, read_model
 from plinth.llm.toxicity import toxicity, train, training_sample
+from plinth.llm.whitening import whiten
 from plinth.session import read_table
 
 SHARDS = 40
@@ -109,3 +111,17 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by at least 80 % common four-word shingles."""
     found = near_groups(read_table(spark, folder, "documents"), size=4)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the first four principal components, each scaled to variance 1."""
+    return whiten(read_table(spark, folder, "embeddings"))
+
+
+def middles_moved(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged for learning to fill gaps, with digests of the result and of the text restored from it."""
+    moved = fill_in_middle(read_table(spark, folder, "documents"))
+    return moved.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
