@@ -10,85 +10,19 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plinth.llm.linking import equal_sets, linked_groups
+from plinth.llm.shingles import mix, random_words, shingles
 from plinth.llm.tables import stored
-from plinth.operators.components import connected_components
-from plinth.operators.skew import join_spread
 
-BINS, ROWS = 128, 4  # 32 bands of 4 bins: of pairs with a likeness of 0.8, fewer than one in ten million share no band
+# 64 bands of 8 bins: of pairs with a likeness of 0.8, 8 in a million share no band; of those with 0.5, 78 % share none.
+BINS, ROWS = 512, 8
 SKETCH = "n_shingles bigint, digest binary, keys array<bigint>"
-#: New centres in each unfinished bucket in the first further round; every round has four times as many as the one before.
-_FIRST_CENTRES = 4
-#: Bytes of text hashed at once.
-_PART = 1 << 20
 _U = np.uint64
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    """Spread every bit of 64-bit values over all bits."""
-    x = (x ^ (x >> _U(33))) * _U(0xFF51AFD7ED558CCD)
-    x = (x ^ (x >> _U(33))) * _U(0xC4CEB9FE1A85EC53)
-    return x ^ (x >> _U(33))
-
-
-def _random(n: int, seed: int) -> np.ndarray:
-    return _mix(np.arange(1, n + 1, dtype=np.uint64) * _U(0x9E3779B97F4A7C15) + _U(seed))
-
-
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
-_BYTE = _random(256, 1)
-_BYTE[ord("A") : ord("Z") + 1] = _BYTE[ord("a") : ord("z") + 1]  # A to Z count as a to z
-_BYTE[_SPACE] = 0
-_BASE = 0x5851F42D4C957F2D
-_POWERS = np.full(_PART, _BASE, np.uint64)
-_POWERS[0] = 1
-_POWERS = np.multiply.accumulate(_POWERS)
-_INVERSES = np.full(_PART, pow(_BASE, -1, 1 << 64), np.uint64)
-_INVERSES[0] = 1
-_INVERSES = np.multiply.accumulate(_INVERSES)
 # For each bin the order in which others are asked for a value when it is empty.
-_DONORS = np.argsort(_random(BINS * BINS, 2).reshape(BINS, BINS), axis=1)
+_DONORS = np.argsort(random_words(BINS * BINS, 2).reshape(BINS, BINS), axis=1)
+_ASKED = 16  # at once
 _EDGES = np.arange(BINS, dtype=np.uint64) << _U(64 - BINS.bit_length() + 1)
-_BANDS = _random(BINS, 3).reshape(-1, ROWS) | _U(1)
-
-
-def _word_hashes(text: bytes) -> np.ndarray:
-    """A 64-bit hash of every word; words are runs of bytes other than ASCII white space."""
-    data, found, start = np.frombuffer(text, np.uint8), [], 0
-    while start < len(data):
-        end = min(start + _PART, len(data))
-        if end < len(data):
-            spaces = np.flatnonzero(_SPACE[data[start:end]])
-            if len(spaces) == 0:
-                # One word fills the part: hash it piece by piece.
-                rest = np.flatnonzero(_SPACE[data[end:]])
-                end = end + int(rest[0]) if len(rest) else len(data)
-                digest = hashlib.blake2b(text[start:end].lower(), digest_size=8).digest()
-                found.append(np.frombuffer(digest, np.uint64))
-                start = end
-                continue
-            end = start + int(spaces[-1]) + 1
-        part = data[start:end]
-        space = _SPACE[part]
-        starts = np.flatnonzero(~space & np.concatenate(([True], space[:-1])))
-        if len(starts):
-            sums = np.add.reduceat(_BYTE[part] * _POWERS[: len(part)], starts)
-            found.append(_mix(sums * _INVERSES[starts]))
-        start = end
-    return np.concatenate(found) if found else np.zeros(0, np.uint64)
-
-
-def shingles(text: str | None, size: int) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of every run of ``size`` words; of all words if there are fewer."""
-    words = _word_hashes((text or "").encode("utf-8", "surrogatepass"))
-    if len(words) == 0:
-        return words
-    size = min(size, len(words))
-    factors = _random(size, 10 + size) | _U(1)
-    total = words[: len(words) - size + 1] * factors[0]
-    for i in range(1, size):
-        total = total + words[i : len(words) - size + 1 + i] * factors[i]
-    return np.unique(_mix(total))
+_BANDS = random_words(BINS, 3).reshape(-1, ROWS) | _U(1)
 
 
 def band_keys(hashes: np.ndarray) -> np.ndarray:
@@ -102,10 +36,15 @@ def band_keys(hashes: np.ndarray) -> np.ndarray:
     first = np.searchsorted(hashes, _EDGES)
     filled = np.append(first[1:], len(hashes)) > first
     values = hashes[np.minimum(first, len(hashes) - 1)]
-    if not filled.all():
-        donor = _DONORS[np.arange(BINS), np.argmax(filled[_DONORS], axis=1)]
-        values = np.where(filled, values, values[donor])
-    bands = _mix((_mix(values.reshape(-1, ROWS)) * _BANDS).sum(axis=1) + _BANDS[:, 0])
+    empty, asked = np.flatnonzero(~filled), 0
+    while len(empty):
+        donors = _DONORS[empty, asked : asked + _ASKED]
+        able = filled[donors]
+        at = able.argmax(axis=1)
+        found = able[np.arange(len(empty)), at]
+        values[empty[found]] = values[donors[found, at[found]]]
+        empty, asked = empty[~found], asked + _ASKED
+    bands = mix((mix(values.reshape(-1, ROWS)) * _BANDS).sum(axis=1) + _BANDS[:, 0])
     return bands.view(np.int64)
 
 
@@ -127,25 +66,6 @@ def sketch(text: Column, size: int) -> Column:
     return sketches(text)
 
 
-def alike(left: Column, right: Column, size: int, percent: int) -> Column:
-    """Whether two texts share at least ``percent`` of the shingles of both, counted on the whole sets."""
-
-    @F.pandas_udf("boolean")
-    def compared(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        last, known = None, None
-        for a_texts, b_texts in batches:
-            found = []
-            for a, b in zip(a_texts, b_texts):
-                if b != last:  # rows of one centre come together
-                    last, known = b, shingles(b, size)
-                own = shingles(a, size)
-                both = len(np.intersect1d(own, known, assume_unique=True))
-                found.append(100 * both >= percent * (len(own) + len(known) - both) > 0)
-            yield pd.Series(found, dtype=bool)
-
-    return compared(left, right)
-
-
 def near_groups(
     docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -159,118 +79,12 @@ def near_groups(
     shingles and are linked with nothing.  Rows that repeat an id should have
     one text.
 
-    Documents with equal sets are first reduced to one.  In each bucket, every
-    member is first a candidate for two centres: the smallest id, and a member
-    that a hash chooses anew in every bucket.  Members that are still apart
-    from the largest group of their bucket then become centres in turn, until
-    any two members of a bucket are in one group or have been compared.
+    Documents with equal sets are first reduced to one; see
+    :func:`~plinth.llm.linking.linked_groups` for how the buckets are searched.
     """
     sketched = stored(
         docs.select(F.col(id_col).alias("id"), sketch(F.col(text_col), size).alias("s")).select("id", "s.*"), "sketches"
     )
-    sets = sketched.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("set_id"))
-    members = stored(
-        join_spread(sketched.where("n_shingles > 0").select("id", "digest"), sets, ["digest"], spread_by=F.col("id"), parts=8)
-        .select("id", "set_id"),
-        "equal-sets",
-    )
-    stars = stored(_stars(sketched, members), "stars")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    wanted = stars.select(F.explode(F.array("id", "low", "drawn")).alias("id")).distinct()
-    # The wanted ids grow with the corpus, so they are never sent to every executor.
-    texts = stored(texts.join(wanted.hint("merge"), "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
-
-    def confirmed(pairs: DataFrame, label: str) -> DataFrame:
-        both = pairs.join(texts.withColumnsRenamed({"id": "src", "text": "a"}).hint("merge"), "src").join(
-            texts.withColumnsRenamed({"id": "dst", "text": "b"}).hint("merge"), "dst"
-        )
-        return stored(both.where(alike(F.col("a"), F.col("b"), size, percent)).select("src", "dst"), label)
-
-    low = confirmed(stars.where("id <> low").select(F.col("id").alias("src"), F.col("low").alias("dst")).distinct(), "low-links")
-    joined = low.groupBy("src").agg(F.min("dst").alias("near"))
-    drawn = stars.where("id <> drawn AND low <> drawn AND id <> low").select(F.col("id").alias("src"), F.col("drawn").alias("dst")).distinct()
-    for end in ("src", "dst"):
-        near = joined.select(F.col("src").alias(end), F.col("near").alias(f"{end}_near"))
-        drawn = join_spread(drawn, near, [end], spread_by=F.xxhash64("src", "dst"), how="left", parts=4).withColumn(
-            f"{end}_near", F.coalesce(f"{end}_near", end)
-        )
-    drawn = stored(drawn.where("src_near <> dst_near").select("src", "dst"), "drawn-pairs")
-    links = low.unionByName(confirmed(drawn, "drawn-links"))
-    groups = connected_components(links.select(F.col("src").alias("id")), links)
-    compared = stars.where("id <> low").select(F.col("id").alias("src"), F.col("low").alias("dst")).unionByName(
-        drawn.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
-    )
-    buckets = _buckets(sketched, members).withColumn("asked", F.lit(False))
-    centres = _FIRST_CENTRES
-    while True:
-        buckets = stored(_unfinished(buckets, groups, centres), "unfinished-buckets")
-        if buckets.isEmpty():
-            break
-        pairs = stored(_untested(buckets, percent).join(compared.hint("merge"), ["src", "dst"], "left_anti"), "further-pairs")
-        found = confirmed(pairs, "further-links")
-        if not found.isEmpty():
-            known = groups.select(F.col("id").alias("src"), F.col("component").alias("dst"))
-            groups = connected_components(groups.select("id"), known.unionByName(found))
-        compared = compared.unionByName(pairs)
-        buckets = buckets.select("id", "n_shingles", "key", (F.col("asked") | F.col("centre")).alias("asked"))
-        centres *= 4
-    groups = groups.where("id <> component")
-    found = members.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").select(
-        "id", F.coalesce("component", "set_id").alias("component_id")
-    ).dropDuplicates(["id"])
-    return sketched.select("id", "n_shingles").join(found, "id", "left").select(
-        F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id")
-    )
-
-
-def _buckets(sketched: DataFrame, members: DataFrame) -> DataFrame:
-    """One row per bucket of every distinct set."""
-    return (
-        sketched.join(members.where("id = set_id").select("id").distinct(), "id", "left_semi")
-        .select("id", "n_shingles", F.explode("keys").alias("key"))
-    )
-
-
-def _stars(sketched: DataFrame, members: DataFrame) -> DataFrame:
-    """Each member of a shared bucket with the bucket's two centres."""
-    buckets = _buckets(sketched, members).drop("n_shingles")
-    # XOR with the random key orders the members anew in every bucket.
-    centres = buckets.groupBy("key").agg(
-        F.min("id").alias("low"), F.max("id").alias("high"), F.min(F.col("id").bitwiseXOR(F.col("key"))).alias("drawn")
-    ).where("low <> high").select("key", "low", F.col("drawn").bitwiseXOR(F.col("key")).alias("drawn"))
-    return join_spread(buckets, centres, ["key"], spread_by=F.col("id"), parts=4).select("id", "low", "drawn").distinct()
-
-
-def _unfinished(buckets: DataFrame, groups: DataFrame, centres: int) -> DataFrame:
-    """The members of buckets that may hold pairs not yet compared, with about ``centres`` new centres in each.
-
-    Of two members in different groups, at least one is outside the bucket's
-    largest group, so only those outside it need to be centres.
-    """
-    placed = buckets.join(groups.hint("merge"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    held = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("asked")).alias("waiting"))
-    open_ = (
-        held.groupBy("key")
-        .agg(F.max(F.struct("n", "component", "waiting")).alias("most"), F.sum("waiting").alias("waiting"))
-        .select("key", F.col("most.component").alias("largest"), (F.col("waiting") - F.col("most.waiting")).alias("waiting"))
-        .where("waiting > 0")
-    )
-    chosen = F.pmod(F.xxhash64("id", "key", F.lit(centres)), F.col("waiting")) < centres
-    return join_spread(placed, open_, ["key"], spread_by=F.col("id"), parts=4).select(
-        "id", "n_shingles", "key", "asked", "component",
-        (~F.col("asked") & (F.col("component") != F.col("largest")) & chosen).alias("centre"),
-    )
-
-
-def _untested(buckets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a centre and a member of another group whose set sizes allow a link; the larger id is ``src``."""
-    centres = buckets.where("centre").select(
-        "key", F.col("id").alias("other"), F.col("n_shingles").alias("other_n"), F.col("component").alias("other_component")
-    )
-    fits = 100 * F.least("n_shingles", "other_n") >= percent * F.greatest("n_shingles", "other_n")
-    return (
-        join_spread(buckets, centres, ["key"], spread_by=F.col("id"), parts=4)
-        .where((F.col("component") != F.col("other_component")) & fits)
-        .select(F.greatest("id", "other").alias("src"), F.least("id", "other").alias("dst"))
-        .distinct()
-    )
+    found = linked_groups(sketched, equal_sets(sketched), texts, size=size, percent=percent)
+    return found.withColumnRenamed("id", id_col)

@@ -15,6 +15,7 @@ from plinth.llm.leaks import find_leaks
 from plinth.llm.mixing import mix_sources
 from plinth.llm.near_copies import near_groups
 from plinth.llm.page_text import extract_main_text
+from plinth.llm.parity_join import similar_groups
 from plinth.llm.sharding import assign_shards, cluster, shard_of
 from plinth.llm.tokens import count_tokens, read_model
 from plinth.llm.toxicity import toxicity, train, training_sample
@@ -125,3 +126,8 @@ def middles_moved(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
         F.sha2(restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
     )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by at least 85 % common four-word shingles, found by parity sketches."""
+    return similar_groups(read_table(spark, folder, "documents"), size=4, percent=85)
