@@ -1,10 +1,15 @@
-"""Groups of linked texts from buckets of candidates, without comparing all pairs of a bucket."""
+"""Groups of linked texts from buckets of candidates, without comparing all texts of a bucket.
 
-from __future__ import annotations
+Candidates are held against each other by parity sketches first.  A parity
+sketch is a row of bits in which every shingle flips one.  What two sets share
+cancels out, so their sketches differ in no more bits than the sets do in
+shingles.
+"""
 
-from collections.abc import Callable
+from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plinth.llm.shingles import alike
@@ -12,8 +17,44 @@ from plinth.llm.tables import stored
 from plinth.operators.components import connected_components
 from plinth.operators.skew import join_spread
 
-#: New centres in each unfinished bucket in the first further round; every round has four times as many as the one before.
-_FIRST_CENTRES = 4
+#: 64-bit words of a parity sketch.
+WORDS = 16
+#: Sets of fewer shingles are sketched whole; each level above halves the share of the hashes that is.
+_WHOLE = 512
+_U = np.uint64
+
+
+def parity_level(n: int) -> int:
+    """How often the share of the hashes that a set of ``n`` shingles is sketched by is halved."""
+    return max(0, int(n).bit_length() - (_WHOLE - 1).bit_length())
+
+
+def parity_words(hashes: np.ndarray) -> np.ndarray:
+    """The parity sketch of sorted shingle hashes; each word covers a run of hashes."""
+    level, words = _U(parity_level(len(hashes))), np.zeros(WORDS, np.uint64)
+    used = hashes[: np.searchsorted(hashes >> (_U(63) - level), _U(2))]
+    np.bitwise_xor.at(words, ((used << level) >> _U(60)).astype(np.int64), _U(1) << (used & _U(63)))
+    return words.view(np.int64)
+
+
+def may_link(a: str, b: str, percent: int) -> Column:
+    """Whether the sketches of two sets, structs of ``n_shingles``, ``level`` and ``words``, allow a likeness of ``percent``.
+
+    Exact for sets that are sketched whole.  Of larger ones a part is seen; the
+    bound leaves room for chance, so that fewer than one in a hundred million links is lost.
+    """
+    get = lambda s, i: F.get(f"{s}.words", F.lit(i))
+    total = lambda parts: sum((F.bit_count(p) for p in parts[1:]), F.bit_count(parts[0]))
+    same = total([get(a, i).bitwiseXOR(get(b, i)) for i in range(WORDS)])
+    # The set with the lower level has two words of the other in each of its own.
+    halves = lambda s, t: total([get(s, i).bitwiseXOR(get(t, 2 * i)).bitwiseXOR(get(t, 2 * i + 1)) for i in range(WORDS // 2)])
+    low, high = F.col(f"{a}.level"), F.col(f"{b}.level")
+    apart = F.when(low == high, same).when(low < high, halves(a, b)).otherwise(halves(b, a))
+    sizes = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    level = F.greatest(low, high)
+    expected = (sizes[0] + sizes[1]) * ((100 - percent) / (100 + percent)) / F.pow(F.lit(2.0), level)
+    room = F.when(level == 0, 1e-6).otherwise(6.5 * F.sqrt(expected) + 8)
+    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (apart <= expected + room)
 
 
 def equal_sets(sketched: DataFrame) -> DataFrame:
@@ -23,91 +64,78 @@ def equal_sets(sketched: DataFrame) -> DataFrame:
     return stored(join_spread(filled, firsts, ["digest"], spread_by=F.col("id"), parts=8).select("id", "set_id"), "equal-sets")
 
 
-def linked_groups(
-    sketched: DataFrame, members: DataFrame, texts: DataFrame, *, size: int, percent: int,
-    likely: Callable[[DataFrame], DataFrame] = lambda pairs: pairs,
-) -> DataFrame:
-    """``(id, n_shingles, component_id)`` for every row of ``sketched``.
+def linked_groups(sketched: DataFrame, texts: DataFrame, *, size: int, percent: int) -> DataFrame:
+    """``(id, n_shingles, component_id)`` for every row of the stored table ``sketched``.
 
-    ``sketched`` has ``id``, ``n_shingles`` and bucket ``keys``; ``members`` comes from
-    :func:`equal_sets`, and one text of each set stands for all.  Two texts
-    that share a bucket are linked when they share ``percent`` percent of their
-    ``size``-word shingles; ``likely`` may leave out pairs that can't.
+    ``sketched`` has ``id``, ``n_shingles``, ``digest`` of the shingle set, parity sketch ``words`` and
+    bucket ``keys``; ``texts`` has ``id`` and ``text``.  Two texts that share a
+    bucket are linked when they share ``percent`` percent of their
+    ``size``-word shingles, counted on whole sets.  Equal sets are reduced to one first.
 
-    Every member of a bucket is first compared with the smallest id in it.
-    Members that are still apart from the largest group of their bucket then
-    become centres in turn, until any two members of a bucket are in one
-    group or have been compared.
+    Every member of a bucket is compared with its hub, the one that shares most
+    buckets with others: of an original and its edited copies, that is the
+    original.  Members that are still apart from the largest group of their
+    bucket are then compared with all others in it.  Only pairs that their
+    sketches allow leave these joins.
     """
+    members = equal_sets(sketched)
     firsts = members.where("id = set_id").select("id").distinct()
-    keys = sketched.join(firsts.hint("merge"), "id", "left_semi").select("id", "n_shingles", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high").drop("high")
-    buckets = stored(join_spread(keys, shared, ["key"], spread_by=F.col("id"), parts=4), "shared-buckets")
+    keys = sketched.join(firsts.hint("merge"), "id", "left_semi").select("id", F.explode("keys").alias("key"))
+    shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count(F.lit(1)).alias("n"))
+    buckets = join_spread(keys, shared.where("low <> high").select("key", "n"), ["key"], spread_by=F.col("id"), parts=4)
+    buckets = stored(buckets, "shared-buckets")
+    shares = buckets.groupBy("id").agg(F.sum("n").alias("shares"))
     # The ids grow with the corpus, so they are never sent to every executor.
-    texts = stored(
-        texts.join(buckets.select("id").distinct().hint("merge"), "id", "left_semi").dropDuplicates(["id"]), "candidate-texts"
-    )
+    chosen = stored(sketched.join(shares.hint("merge"), "id").select(
+        "id", "shares", F.struct("n_shingles", F.lit(0).alias("level"), "words").alias("set")
+    ).withColumn("set", F.col("set").withField("level", _level(F.col("set.n_shingles")))).dropDuplicates(["id"]), "candidate-sets")
+    texts = stored(texts.join(shares.select("id").hint("merge"), "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        both = likely(pairs)
+    def linked(pairs: DataFrame) -> DataFrame:
         for end in ("src", "dst"):
-            both = both.join(texts.withColumnsRenamed({"id": end, "text": f"{end}_text"}).hint("merge"), end)
-        return stored(both.where(alike(F.col("src_text"), F.col("dst_text"), size, percent)).select("src", "dst"), "links")
-
-    compared = stored(buckets.where("id <> low").select(F.col("id").alias("src"), F.col("low").alias("dst")).distinct(), "pairs")
-    links = confirmed(compared)
+            pairs = pairs.join(texts.withColumnsRenamed({"id": end, "text": f"{end}_text"}).hint("merge"), end)
+        return stored(pairs.where(alike(F.col("src_text"), F.col("dst_text"), size, percent)).select("src", "dst"), "links")
+
+    ranked = buckets.select("id", "key").join(chosen.select("id", "shares").hint("merge"), "id")
+    hubs = ranked.groupBy("key").agg(F.max_by("id", "shares").alias("dst"))
+    pairs = join_spread(buckets, hubs, ["key"], spread_by=F.col("id"), parts=4).where("id <> dst").select(F.col("id").alias("src"), "dst").distinct()
+    for end in ("src", "dst"):
+        pairs = pairs.join(chosen.select(F.col("id").alias(end), F.col("set").alias(f"{end}_set")).hint("merge"), end)
+    links = linked(pairs.where(may_link("src_set", "dst_set", percent)).select("src", "dst"))
     groups = stored(connected_components(links.select(F.col("src").alias("id")), links), "groups")
-    buckets = buckets.drop("low").withColumn("asked", F.lit(False))
-    centres = _FIRST_CENTRES
-    while True:
-        buckets = stored(_unfinished(buckets, groups, centres), "unfinished-buckets")
-        if buckets.isEmpty():
-            break
-        pairs = stored(_untested(buckets, percent).join(compared.hint("merge"), ["src", "dst"], "left_anti"), "pairs")
-        links = confirmed(pairs)
-        if not links.isEmpty():
-            known = groups.select(F.col("id").alias("src"), F.col("component").alias("dst"))
-            groups = stored(connected_components(groups.select("id"), known.unionByName(links)), "groups")
-        compared = compared.unionByName(pairs)
-        buckets = buckets.select("id", "n_shingles", "key", (F.col("asked") | F.col("centre")).alias("asked"))
-        centres *= 4
-    moved = groups.where("id <> component").withColumnRenamed("id", "set_id")
-    found = members.join(moved, "set_id", "left").select("id", F.coalesce("component", "set_id").alias("component_id"))
-    return sketched.select("id", "n_shingles").join(found.dropDuplicates(["id"]), "id", "left").select(
+
+    found = linked(_apart(buckets.select("id", "key"), groups, chosen.select("id", "set"), percent))
+    known = groups.where("id <> component").select(F.col("id").alias("src"), F.col("component").alias("dst"))
+    groups = connected_components(groups.select("id"), known.unionByName(found)).where("id <> component")
+    placed = members.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
+    placed = placed.select("id", F.coalesce("component", "set_id").alias("component_id")).dropDuplicates(["id"])
+    return sketched.select("id", "n_shingles").join(placed, "id", "left").select(
         "id", "n_shingles", F.coalesce("component_id", "id").alias("component_id")
     )
 
 
-def _unfinished(buckets: DataFrame, groups: DataFrame, centres: int) -> DataFrame:
-    """The members of buckets that may hold pairs not yet compared, with about ``centres`` new centres in each.
+def _level(n: Column) -> Column:
+    """:func:`parity_level` as a column."""
+    return F.greatest(F.lit(0), F.length(F.bin(n)) - (_WHOLE - 1).bit_length())
+
+
+def _apart(buckets: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs from one bucket but different groups that may be linked.
 
     Of two members in different groups, at least one is outside the bucket's
-    largest group, so only those outside it need to be centres.
+    largest group, so only those outside it are held against all.
     """
     placed = buckets.join(groups.hint("merge"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    held = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("asked")).alias("waiting"))
-    open_ = (
-        held.groupBy("key")
-        .agg(F.max(F.struct("n", "component", "waiting")).alias("most"), F.sum("waiting").alias("waiting"))
-        .select("key", F.col("most.component").alias("largest"), (F.col("waiting") - F.col("most.waiting")).alias("waiting"))
-        .where("waiting > 0")
-    )
-    chosen = F.pmod(F.xxhash64("id", "key", F.lit(centres)), F.col("waiting")) < centres
-    return join_spread(placed, open_, ["key"], spread_by=F.col("id"), parts=4).select(
-        "id", "n_shingles", "key", "asked", "component",
-        (~F.col("asked") & (F.col("component") != F.col("largest")) & chosen).alias("centre"),
-    )
-
-
-def _untested(buckets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a centre and a member of another group whose set sizes allow a link; the larger id is ``src``."""
-    centres = buckets.where("centre").select(
-        "key", F.col("id").alias("other"), F.col("n_shingles").alias("other_n"), F.col("component").alias("other_component")
+    counts = placed.groupBy("key", "component").count()
+    mixed = counts.groupBy("key").agg(F.max_by("component", "count").alias("largest"), F.count(F.lit(1)).alias("groups"))
+    open_ = join_spread(placed, mixed.where("groups > 1").drop("groups"), ["key"], spread_by=F.col("id"), parts=4)
+    open_ = stored(open_.join(sets.hint("merge"), "id"), "mixed-buckets")
+    others = open_.where("component <> largest").select(
+        "key", F.col("id").alias("other"), F.col("component").alias("other_component"), F.col("set").alias("other_set")
     )
-    fits = 100 * F.least("n_shingles", "other_n") >= percent * F.greatest("n_shingles", "other_n")
     return (
-        join_spread(buckets, centres, ["key"], spread_by=F.col("id"), parts=4)
-        .where((F.col("component") != F.col("other_component")) & fits)
+        join_spread(open_, others, ["key"], spread_by=F.col("id"), parts=2)
+        .where((F.col("component") != F.col("other_component")) & may_link("set", "other_set", percent))
         .select(F.greatest("id", "other").alias("src"), F.least("id", "other").alias("dst"))
         .distinct()
     )

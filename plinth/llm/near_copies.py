@@ -10,13 +10,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plinth.llm.linking import equal_sets, linked_groups
+from plinth.llm.linking import linked_groups, parity_words
 from plinth.llm.shingles import mix, random_words, shingles
 from plinth.llm.tables import stored
 
 # 64 bands of 8 bins: of pairs with a likeness of 0.8, 8 in a million share no band; of those with 0.5, 78 % share none.
 BINS, ROWS = 512, 8
-SKETCH = "n_shingles bigint, digest binary, keys array<bigint>"
+SKETCH = "n_shingles bigint, digest binary, words array<bigint>, keys array<bigint>"
 _U = np.uint64
 # For each bin the order in which others are asked for a value when it is empty.
 _DONORS = np.argsort(random_words(BINS * BINS, 2).reshape(BINS, BINS), axis=1)
@@ -49,7 +49,7 @@ def band_keys(hashes: np.ndarray) -> np.ndarray:
 
 
 def sketch(text: Column, size: int) -> Column:
-    """Struct of ``SKETCH``: number of shingles, digest of the whole set, bucket keys."""
+    """Struct of ``SKETCH``: number of shingles, digest of the whole set, parity sketch, bucket keys."""
 
     @F.pandas_udf(SKETCH)
     def sketches(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -58,10 +58,10 @@ def sketch(text: Column, size: int) -> Column:
             for one in batch:
                 found = shingles(one, size)
                 rows.append((
-                    len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(),
+                    len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(), parity_words(found),
                     band_keys(found) if len(found) else np.zeros(0, np.int64),
                 ))
-            yield pd.DataFrame(rows, columns=["n_shingles", "digest", "keys"])
+            yield pd.DataFrame(rows, columns=["n_shingles", "digest", "words", "keys"])
 
     return sketches(text)
 
@@ -79,12 +79,12 @@ def near_groups(
     shingles and are linked with nothing.  Rows that repeat an id should have
     one text.
 
-    Documents with equal sets are first reduced to one; see
-    :func:`~plinth.llm.linking.linked_groups` for how the buckets are searched.
+    Each bucket gives a star of candidates around one member; see
+    :func:`~plinth.llm.linking.linked_groups` for how the rest is searched.
     """
     sketched = stored(
         docs.select(F.col(id_col).alias("id"), sketch(F.col(text_col), size).alias("s")).select("id", "s.*"), "sketches"
     )
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    found = linked_groups(sketched, equal_sets(sketched), texts, size=size, percent=percent)
+    found = linked_groups(sketched, texts, size=size, percent=percent)
     return found.withColumnRenamed("id", id_col)

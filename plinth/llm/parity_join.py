@@ -1,9 +1,9 @@
 """Similarity join of shingle sets by parity sketches.
 
-A parity sketch is a row of bits in which every shingle flips one.  What two sets share cancels out, so
-their sketches differ in no more bits than the sets do in shingles.  Sets that
-are alike enough to be linked differ in at most d shingles, which leaves at
-least one of d + 1 segments of the sketch equal: equal segments are the join keys.
+A parity sketch is a row of bits in which every shingle flips one, so two
+sketches differ in no more bits than the sets do in shingles.  Sets that are
+alike enough to be linked differ in at most d shingles, which leaves at least
+one of d + 1 segments of the sketch equal: equal segments are the join keys.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plinth.llm.linking import equal_sets, linked_groups
+from plinth.llm.linking import linked_groups, parity_words
 from plinth.llm.shingles import mix, random_words, shingles
 from plinth.llm.tables import stored
 
@@ -25,9 +25,7 @@ from plinth.llm.tables import stored
 SEGMENTS = 44
 #: Segments with fewer bits say too little.  By this and ``SEGMENTS``, at most one in twenty million links is missed.
 MIN_BITS = 3
-#: 64-bit words of the sketch that candidates are checked with, at most.
-_WORDS = 256
-SKETCH = "n_shingles bigint, digest binary, bits binary, keys array<bigint>"
+SKETCH = "n_shingles bigint, digest binary, words array<bigint>, keys array<bigint>"
 _U = np.uint64
 _SEEDS = random_words(SEGMENTS, 4)
 _CODES = random_words(1 << 16, 5)
@@ -65,14 +63,6 @@ def _segment_keys(hashes: np.ndarray, segments: int, band: int) -> np.ndarray:
     return mix(found[0] + mix(place))[np.bitwise_count(found[1]) >= MIN_BITS].view(np.int64)
 
 
-def _bits(hashes: np.ndarray) -> np.ndarray:
-    """The parity sketch as 64-bit words, about four bits for each shingle."""
-    n = min(_WORDS, 1 << max(0, (len(hashes) - 1) // 16).bit_length())
-    words = np.zeros(n, np.uint64)
-    np.bitwise_xor.at(words, ((hashes >> _U(6)) & _U(n - 1)).astype(np.int64), _U(1) << (hashes & _U(63)))
-    return words
-
-
 def sketch(text: Column, size: int, percent: int) -> Column:
     """Struct of ``SKETCH``: number of shingles, digest of the whole set, parity sketch, and its segments in both bands."""
     starts = band_starts(percent)
@@ -88,29 +78,14 @@ def sketch(text: Column, size: int, percent: int) -> Column:
                 band = bisect_right(starts, len(found)) - 1
                 keys = [_segment_keys(found, apart[b] + 1, b) for b in (band - 1, band) if b >= 0 and apart[b]]
                 rows.append((
-                    len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(), _bits(found).tobytes(),
+                    len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(), parity_words(found),
                     np.concatenate(keys) if keys else np.zeros(0, np.int64),
                 ))
-            yield pd.DataFrame(rows, columns=["n_shingles", "digest", "bits", "keys"])
+            yield pd.DataFrame(rows, columns=["n_shingles", "digest", "words", "keys"])
 
     return sketches(text)
 
 
-def bits_apart(left: Column, right: Column) -> Column:
-    """In how many bits two parity sketches differ; the longer one is folded to the length of the other."""
-
-    @F.pandas_udf("bigint")
-    def differing(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for lefts, rights in batches:
-            found = []
-            for pair in zip(lefts, rights):
-                a, b = sorted((np.frombuffer(p, np.uint64) for p in pair), key=len)
-                found.append(int(np.bitwise_count(a ^ np.bitwise_xor.reduce(b.reshape(-1, len(a)), axis=0)).sum()))
-            yield pd.Series(found, dtype="int64")
-
-    return differing(left, right)
-
-
 def similar_groups(
     docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -129,15 +104,5 @@ def similar_groups(
     sketched = stored(
         docs.select(F.col(id_col).alias("id"), sketch(F.col(text_col), size, percent).alias("s")).select("id", "s.*"), "sketches"
     )
-    members = equal_sets(sketched)
-    bits = sketched.join(members.where("id = set_id").select("id").hint("merge"), "id", "left_semi")
-    bits = stored(bits.select("id", "n_shingles", "bits").dropDuplicates(["id"]), "parity-bits")
-
-    def likely(pairs: DataFrame) -> DataFrame:
-        for end in ("src", "dst"):
-            pairs = pairs.join(bits.toDF(end, f"{end}_n", f"{end}_bits").hint("merge"), end)
-        allowed = F.floor((F.col("src_n") + F.col("dst_n")) * (100 - percent) / (100 + percent) + 1e-6)
-        return pairs.where(bits_apart(F.col("src_bits"), F.col("dst_bits")) <= allowed).select("src", "dst")
-
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return linked_groups(sketched, members, texts, size=size, percent=percent, likely=likely).withColumnRenamed("id", id_col)
+    return linked_groups(sketched, texts, size=size, percent=percent).withColumnRenamed("id", id_col)

@@ -7,7 +7,8 @@ import random
 
 import numpy as np
 
-from plinth.llm.parity_join import _bits, band_starts, most_apart, similar_groups
+from plinth.llm.linking import may_link, parity_level, parity_words
+from plinth.llm.parity_join import band_starts, most_apart, similar_groups
 from plinth.llm.queries import similar_documents
 from plinth.session import read_table
 from support import folder
@@ -67,13 +68,22 @@ def test_groups_equal_all_pairs(spark):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == wanted
 
 
-def test_sketches_differ_in_no_more_bits_than_sets_in_shingles():
-    draw = np.random.default_rng(5)
-    for n in (1, 5, 40, 700, 30_000):
-        common, *own = (draw.integers(0, 2**63, k, dtype=np.uint64) for k in (n, n // 9, n // 5))
-        a, b = sorted((_bits(np.sort(np.concatenate([common, o]))) for o in own), key=len)
-        folded = np.bitwise_xor.reduce(b.reshape(-1, len(a)), axis=0)
-        assert np.bitwise_count(a ^ folded).sum() <= n // 9 + n // 5
+def test_sketches_allow_every_link_and_few_others(spark):
+    draw, rows = np.random.default_rng(5), []
+    for n in [*range(6, 60), 100, 400, 500, 530, 1000, 1030, 9000, 60_000] * 3:
+        for both in (-(-n * 170 // 185), n // 2):
+            own = n - both
+            a, b = (np.sort(np.concatenate([common, draw.integers(0, 2**64, k, dtype=np.uint64)]))
+                    for common in [draw.integers(0, 2**64, both, dtype=np.uint64)] for k in (own, own))
+            rows.append((100 * both >= 85 * (both + 2 * own), *[(len(s), parity_level(len(s)), parity_words(s).tolist()) for s in (a, b)]))
+    # A set on either side of a level.
+    common = np.sort(draw.integers(0, 2**64, 511, dtype=np.uint64))
+    more = np.sort(np.append(common, draw.integers(0, 2**64, 20, dtype=np.uint64)))
+    rows.append((True, *[(len(s), parity_level(len(s)), parity_words(s).tolist()) for s in (common, more)]))
+    one = "struct<n_shingles:bigint,level:int,words:array<bigint>>"
+    found = spark.createDataFrame(rows, f"linked boolean, a {one}, b {one}").select("linked", may_link("a", "b", 85).alias("may")).collect()
+    assert all(r["may"] for r in found if r["linked"])
+    assert sum(r["may"] for r in found if not r["linked"]) < 0.1 * len(found)
 
 
 def test_linked_sizes_are_in_neighbouring_bands():
