@@ -32,9 +32,11 @@ def strict_json(df: DataFrame, text: Column, name: str) -> DataFrame:
     first object; this does not.  An object that repeats a field name is
     ambiguous and gives NULL.
     """
-    # As the only element of a list, an object cannot be followed by anything.
-    df = parse_once(df, F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), name)
-    only = F.schema_of_variant(name).startswith("ARRAY<OBJECT<") & F.try_variant_get(name, "$[1]", "variant").isNull()
+    # The text's own hash ends the list, so nothing in the text can close the list before it.
+    end = F.xxhash64(text)
+    df = parse_once(df, F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), end, F.lit("]"))), name)
+    second = F.try_variant_get(name, "$[1]", "bigint") == end
+    only = F.schema_of_variant(F.try_variant_get(name, "$[0]", "variant")).startswith("OBJECT<") & second
     return df.withColumn(name, F.when(only, F.col(name)))
 
 
@@ -74,6 +76,6 @@ def json_columns(texts: DataFrame, name: str) -> DataFrame:
 
 def quote_numbers(text: Column) -> Column:
     """JSON text with every number in quotes, so that reading it as text keeps its spelling (``5.950``)."""
-    # Strings and all else are passed over whole; what is left to match is a number.
+    # Strings and all else are passed over whole; what is left to match is a number.  Each match starts where the last one ended.
     skipped = r'(?:[^"\d-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+'
-    return F.regexp_replace(text, rf"({skipped})(-?\d[\d.eE+-]*+)", '$1"$2"')
+    return F.regexp_replace(text, rf"\G({skipped})(-?\d[\d.eE+-]*+)", '$1"$2"')

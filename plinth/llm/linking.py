@@ -107,7 +107,7 @@ def linked_groups(sketched: DataFrame, texts: DataFrame, *, size: int, percent:
     found = linked(_apart(buckets.select("id", "key"), groups, chosen.select("id", "set"), percent))
     known = groups.where("id <> component").select(F.col("id").alias("src"), F.col("component").alias("dst"))
     groups = connected_components(groups.select("id"), known.unionByName(found)).where("id <> component")
-    placed = members.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
+    placed = join_spread(members, groups.withColumnRenamed("id", "set_id"), ["set_id"], spread_by=F.col("id"), how="left", parts=8)
     placed = placed.select("id", F.coalesce("component", "set_id").alias("component_id")).dropDuplicates(["id"])
     return sketched.select("id", "n_shingles").join(placed, "id", "left").select(
         "id", "n_shingles", F.coalesce("component_id", "id").alias("component_id")

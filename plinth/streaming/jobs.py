@@ -11,7 +11,11 @@ batch neither loses nor repeats a row.  ``trigger`` is passed to
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -177,34 +181,57 @@ def dedup(
 ) -> StreamingQuery:
     """Pass each message value through once, the first time it is seen, with no expiry.
 
-    The seen-set is a ledger of SHA-256 digests: ``prior_ledger`` (digests an
-    earlier run delivered, if any) plus one row per message this job emitted.
-    Each batch keeps its first delivery per value, anti-joins the digests
-    against the ledger of earlier batches only (a replayed batch is never
-    filtered by its own entries), and rewrites its own output and ledger
-    partitions.  The ledger is probed with the batch's digests, so a batch
-    costs a scan of the ledger, not a shuffle of it; digests are uniformly
-    spread, so any shuffle is even however skewed the values are.
+    What was seen is kept in Spark's RocksDB state store under the value's
+    SHA-256, so a batch costs as much as it has messages, however many came
+    before.  ``ledger_path`` gets the digests of the messages passed on; of it
+    the job reads, once it starts, what other streams wrote.  ``prior_ledger`` has digests that
+    an earlier run delivered.  Of copies within a batch the smallest by
+    (timestamp, partition, offset) counts.
     """
     spark = source.sparkSession
     out = BatchTable(spark, sink_path, MESSAGE_OUT_SCHEMA, checkpoint)
     ledger = BatchTable(spark, ledger_path, LEDGER_SCHEMA, checkpoint)
+    # All rows of a batch have one current time, also when it is replayed.
+    timed = msg_ops.drop_null_values(source).withColumn("_now", F.current_timestamp())
+    seen = timed.groupBy(sha256_bytes("value").alias("digest")).agg(
+        F.min_by(F.struct("key", "value", "partition", "offset", "timestamp"), F.struct("timestamp", "partition", "offset")).alias("m"),
+        F.min("_now").alias("first_batch"), F.max("_now").alias("last_batch"),
+    )
+    firsts = seen.where("first_batch = last_batch").select("digest", "m.*")
+
+    @cache
+    def delivered_before() -> list[DataFrame]:
+        """Tables of digests to leave out.  Folders are listed once, not for every batch."""
+        others = ledger.others().select("digest")
+        return [t.select("digest") for t in (others, prior_ledger) if t is not None and not t.isEmpty()]
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        candidates = first_deliveries(df).persist()
-        seen = ledger.before(batch_id).select("digest")
-        if prior_ledger is not None:
-            seen = seen.unionByName(prior_ledger.select("digest"))
-        # Probe the ledger with this batch's digests: the ledger is only
-        # scanned, and the batch side is what gets shuffled or broadcast.
-        already = seen.join(candidates.select("digest"), "digest", "left_semi")
-        fresh = candidates.join(already, "digest", "left_anti").persist()
+        for known in delivered_before():
+            df = df.join(known, "digest", "left_anti")
+        fresh = df.persist()
         out.write(fresh, batch_id)
         ledger.write(fresh.select("digest", F.col("timestamp").alias("first_seen")), batch_id)
         fresh.unpersist()
-        candidates.unpersist()
 
-    return _start(source, checkpoint, trigger, batch_fn=batch)
+    with _rocksdb_state(spark):
+        return _start(firsts, checkpoint, trigger, batch_fn=batch, mode="update")
+
+
+@contextmanager
+def _rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started within keep their state in RocksDB and save only its changes; a query keeps the settings it starts with."""
+    wanted = {
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def bloom_positions(value: F.Column, bits: int, hashes: int) -> F.Column:

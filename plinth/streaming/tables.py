@@ -100,6 +100,10 @@ class BatchTable:
         own = F.col("batch_id").startswith(self.stream)
         return self.all().where(~own | (F.col("batch_id") < self._name(batch_id)))
 
+    def others(self) -> DataFrame:
+        """Rows that other streams wrote; the files of this one are not read."""
+        return self.all().where(~F.col("batch_id").startswith(self.stream))
+
     def all(self) -> DataFrame:
         df = self._read()
         return df if df is not None else self._empty()

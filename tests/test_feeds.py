@@ -249,6 +249,7 @@ def test_xml_values_match_element_tree(spark, files):
     ('{"id": 1, "title": "a", "price": 5}', True), ('\t{"id": 1}\r', True), ('{"id": 1, "title": null}', True),
     ('{"id": 1} {"id": 2}', False), ('{"id": 3}x}', False), ("{'id': 1}", False), ('{"id": 1, "title": 7}', False),
     ('{"price": "NaN"}', False), ('{"id": "1"}', False), ('[{"id": 1}]', False), ('{"id": 1, "id": 2}', False), ('{"id": 1},{"id": 2}', False),
+    ('{"id": 3}]', False), ('{"id": 4}] junk', False), ('{"id": 5},0]', False), ('{"id": 6},6]', False), (' {"id": 7} ', True),
 ])
 def test_a_json_record_is_one_object_of_fitting_types(spark, line, good):
     files = spark.createDataFrame([(1, "a.json", "json", None, f" \t \n{line}")], "file_id bigint, path string, format string, received_at timestamp, body string")

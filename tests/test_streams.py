@@ -95,6 +95,20 @@ def test_dedup_from_a_new_checkpoint_repeats_and_replaces_nothing(spark, duck):
     assert_same(BatchTable(spark, out, jobs.MESSAGE_OUT_SCHEMA).all().drop("batch_id"), duck, streams.STREAM_DEDUP_SQL)
 
 
+def test_dedup_knows_earlier_messages_from_its_state(spark):
+    base, pieces = _pieces("passenger_messages", 3)
+    out, ledger, ck = (os.path.join(base, x) for x in ("out", "ledger", "ck"))
+    _land(base, pieces[:2])
+    _run(jobs.dedup(_source(spark, base, "passenger_messages"), out, ledger, ck, ONCE))
+    assert BatchTable(spark, ledger, jobs.LEDGER_SCHEMA, ck).others().isEmpty()
+    # Without its state the job would pass these again; the ledger's own rows would not stop it.
+    _land(base, [p.replace("part-000", "part-007") for p in pieces[:1] if shutil.copy(p, p.replace("part-000", "part-007"))])
+    before = BatchTable(spark, out, jobs.MESSAGE_OUT_SCHEMA).all().count()
+    _run(jobs.dedup(_source(spark, base, "passenger_messages"), out, ledger, ck, ONCE))
+    assert BatchTable(spark, out, jobs.MESSAGE_OUT_SCHEMA).all().count() == before
+    assert glob.glob(os.path.join(ck, "state", "0", "0", "*.changelog"))
+
+
 def test_relay_and_hash_survive_restart(spark, duck):
     base, pieces = _pieces("passenger_messages", 3)
     sink, ck = os.path.join(base, "sink"), os.path.join(base, "ck")
@@ -153,16 +167,30 @@ def test_bloom_sizing():
     assert 9_500_000 < bits < 9_700_000 and hashes == 7
 
 
-def test_stream_ingest_feeds_matches_batch_readers(spark):
+def test_stream_ingest_feeds_keeps_every_record_as_text(spark):
+    import json
+    from collections import Counter
+
     from plinth.plans import feeds
 
-    got = streams.stream_ingest_feeds(spark, folder())
-    counts = {r.format: r["count"] for r in got.groupBy("format").count().collect()}
+    got = streams.stream_ingest_feeds(spark, folder()).collect()
+    counts = Counter(r.format for r in got)
     assert counts == {
         "json": feeds.ingest_json_feed(spark, folder()).count(),
         "csv": feeds.ingest_csv_feed(spark, folder()).count(),
         "xml": feeds.ingest_xml_feed(spark, folder()).count(),
     }
+    # Numbers keep their spelling when they are read as text.
+    read = lambda line: json.loads(line, parse_int=str, parse_float=str)
+    wanted = Counter()
+    for f in feeds.feed_files(spark, folder(), "json").collect():
+        for line in f.body.splitlines():
+            try:
+                wanted[(f.path, *map(read(line).get, jobs.FEED_TEXT))] += 1
+            except (ValueError, AttributeError):
+                pass
+    found = Counter((r.path, *(r[c] for c in jobs.FEED_TEXT)) for r in got if r.format == "json")
+    assert not found - wanted
 
 
 def test_json_to_avro_keeps_every_decodable_message(spark, duck):
