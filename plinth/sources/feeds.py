@@ -229,17 +229,13 @@ def csv_records(files: DataFrame) -> DataFrame:
 
 
 def csv_columns(files: DataFrame) -> list[str]:
-    """Union of header names over all files, book order first.
+    """Union of header names over all files, book order first."""
+    return _all_names(files.select(F.transform(csv_fields(F.element_at(F.split("body", "\r?\n"), 1)), _unquote).alias("names")))
 
-    Only the distinct names reach the driver: a handful of strings however
-    many files there are.
-    """
-    names = (
-        files.select(F.explode(F.transform(csv_fields(F.element_at(F.split("body", "\r?\n"), 1)), _unquote)).alias("n"))
-        .where(F.col("n").isNotNull())
-        .distinct()
-        .collect()
-    )
+
+def _all_names(headers: DataFrame) -> list[str]:
+    """The distinct ``names`` of all headers, of which there are a handful however many files there are."""
+    names = headers.select(F.explode("names").alias("n")).where(F.col("n").isNotNull()).distinct().collect()
     found = {r["n"] for r in names}
     ordered = [c for c in BOOK_CSV_ORDER if c in found]
     return ordered + sorted(found - set(ordered))
@@ -247,17 +243,17 @@ def csv_columns(files: DataFrame) -> list[str]:
 
 def read_csv_feed(files: DataFrame, columns: list[str] | None = None) -> Quarantined:
     """Good CSV records aligned by header name (all STRING) and rejected lines."""
-    columns = columns or csv_columns(files)
-    staged = csv_records(files)
     present = [c for c in FILE_COLUMNS if c in files.columns]
+    return _aligned(csv_records(files), [*present, "pos"], columns or csv_columns(files))
+
 
+def _aligned(staged: DataFrame, keep: list[str], columns: list[str]) -> Quarantined:
     def value(name: str) -> Column:
         at = F.array_position(F.col("names"), name).cast("int")
         return F.when(at > 0, F.try_element_at(F.col("fields"), at)).alias(name)
 
-    good = staged.where("ok").select(*present, "pos", *[value(c) for c in columns])
-    bad = staged.where(~F.col("ok")).select(*present, "pos", F.col("line").alias("value"))
-    return Quarantined(good, bad)
+    good = staged.where("ok").select(*keep, *[value(c) for c in columns])
+    return Quarantined(good, staged.where(~F.col("ok")).select(*keep, F.col("line").alias("value")))
 
 
 def csv_headers(spark: SparkSession, paths: list[str] | str) -> DataFrame:
@@ -417,12 +413,13 @@ def read_xml_feed(files: DataFrame) -> Quarantined:
     Well-formedness alone decides; a price or date that does not convert
     gives NULL.
     """
-    staged = xml_records(files)
-    present = [c for c in FILE_COLUMNS if c in files.columns]
+    return _books(xml_records(files), [*[c for c in FILE_COLUMNS if c in files.columns], "pos"])
+
+
+def _books(staged: DataFrame, keep: list[str]) -> Quarantined:
     r = F.col("rec")
     good = staged.where("ok").select(
-        *present,
-        "pos",
+        *keep,
         r["_id"].alias("_id"),
         r["author"].alias("author"),
         r["title"].alias("title"),
@@ -431,8 +428,7 @@ def read_xml_feed(files: DataFrame) -> Quarantined:
         F.try_to_date(r["publish_date"], DATE_FORMAT).alias("publish_date"),
         r["description"].alias("description"),
     )
-    bad = staged.where(~F.col("ok")).select(*present, "pos", F.col("element").alias("value"))
-    return Quarantined(good, bad)
+    return Quarantined(good, staged.where(~F.col("ok")).select(*keep, F.col("element").alias("value")))
 
 
 def read_xml_quarantine(
@@ -443,20 +439,32 @@ def read_xml_quarantine(
 
     Books get the book columns.  Other records get ``schema``, or else the one
     that Spark's XML reader infers; attributes start with an underscore.  A
-    value that does not fit its column's type gives NULL.
+    value that does not fit its column's type gives NULL.  Files are cut at the
+    end tags of their records, so that many tasks share a large one; a record that a
+    file breaks off just before its end tag counts as closed.
     """
-    files = files_from_paths(spark, paths, "xml")
+    end = f"</{row_tag}>"
+    parts = spark.read.text(paths, lineSep=end).select(
+        F.col("_metadata.file_path").alias("path"), F.concat("value", F.lit(end)).alias("body")
+    )
     if schema is None and row_tag == "book":
-        return read_xml_feed(files)
+        return _books(xml_records(parts), ["path"])
     if schema is None:
         inferred = spark.read.option("rowTag", row_tag).option("mode", "DROPMALFORMED").xml(paths).schema
         schema = T.StructType([f for f in inferred.fields if f.name != "_corrupt_record"])
-    staged = xml_records(files, schema, row_tag, root_tag)
+    staged = xml_records(parts, schema, row_tag, root_tag)
     good = staged.where("ok").select(
-        "path", "pos", *[F.col("rec")[f.name].try_cast(f.dataType).alias(f.name) for f in schema.fields]
+        "path", *[F.col("rec")[f.name].try_cast(f.dataType).alias(f.name) for f in schema.fields]
     )
-    return Quarantined(good, staged.where(~F.col("ok")).select("path", "pos", F.col("element").alias("value")))
+    return Quarantined(good, staged.where(~F.col("ok")).select("path", F.col("element").alias("value")))
 
 
 def read_csv_quarantine(spark: SparkSession, paths: list[str] | str) -> Quarantined:
-    return read_csv_feed(files_from_paths(spark, paths, "csv"))
+    """CSV files by the rules of :func:`read_csv_feed`, read line by line, so that many tasks share a large file.
+
+    A line that repeats its file's header is a header too, as in files that were joined end to end.
+    """
+    headers = csv_headers(spark, paths).withColumn("names", F.transform(csv_fields(F.col("header")), _unquote))
+    lines = spark.read.text(paths).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line")).where("line <> ''")
+    staged = lines.join(headers, "path").where("line <> header").withColumn("fields", F.transform(csv_fields(F.col("line")), _unquote))
+    return _aligned(staged.withColumn("ok", F.size("fields") == F.size("names")), ["path"], _all_names(headers))

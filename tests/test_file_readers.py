@@ -70,6 +70,36 @@ def test_csv_aligns_reordered_and_extra_columns(spark):
     assert q.good.where(F.col("description").like("thi%")).count() == 1
 
 
+def _landed(spark, fmt):
+    """The feed files of one format as files in a folder of their own, and as rows."""
+    base = tempfile.mkdtemp(prefix="plinth-landed-")
+    files = feeds.feed_files(spark, folder(), fmt)
+    for r in files.collect():
+        _write(base, f"{r.file_id}.{fmt}", r.body)
+    return base, files
+
+
+def test_large_files_are_shared_by_tasks_and_lose_no_record(spark):
+    from collections import Counter
+
+    small = {"spark.sql.files.maxPartitionBytes": "20k", "spark.sql.files.openCostInBytes": "0"}
+    for fmt, by_path, by_row in [("csv", fd.read_csv_quarantine, fd.read_csv_feed), ("xml", fd.read_xml_quarantine, fd.read_xml_feed)]:
+        base, files = _landed(spark, fmt)
+        largest = max(os.path.getsize(os.path.join(base, f)) for f in os.listdir(base))
+        before = {name: spark.conf.get(name) for name in small}
+        try:
+            for name, value in small.items():
+                spark.conf.set(name, value)
+            assert largest > 40_000 and spark.read.text(base).rdd.getNumPartitions() > len(os.listdir(base)) / 4
+            found, wanted = by_path(spark, base), by_row(files)
+            for got, want in [(found.good, wanted.good), (found.rejected, wanted.rejected)]:
+                columns = [c for c in got.columns if c != "path"]
+                assert Counter(map(tuple, got.select(columns).collect())) == Counter(map(tuple, want.select(columns).collect()))
+        finally:
+            for name, value in before.items():
+                spark.conf.set(name, value)
+
+
 def test_catalog_upsert_merges_and_is_idempotent(spark):
     files = feeds.feed_files(spark, folder())
     ordered = [r.file_id for r in files.orderBy("received_at", "file_id").select("file_id").collect()]
