@@ -22,6 +22,8 @@ _LEAST_WORDS = 2
 _RUN_WORDS = 13
 #: Item windows up to this number, about 50 MB, are sent to every executor; beyond it both sides are shuffled.
 _BROADCAST_WINDOWS = 1_000_000
+#: A text without this has no window that is almost all numbers.
+_NUMBERS = r"\p{Nd}\S*\s+\S*\p{Nd}"
 
 
 def template(text: Column, names: bool) -> Column:
@@ -42,6 +44,8 @@ def template_windows(rows: DataFrame, key_cols: list[str], text_col: str, size:
     """Each run of ``size`` template words: its place, its hash, and its slots with the original words, in lower case.
 
     With ``names``, only windows that hold a name are returned; the others are the same without.
+    ``n_slots`` counts the slots.  A window that has almost nothing else is hashed by its
+    original words instead and comes without slots; with ``names`` it is left out.
     """
     words = rows.where(F.col(text_col).rlike(NAME) if names else F.col(text_col).isNotNull()).select(
         *key_cols, F.split(template(F.col(text_col), names), r"\s+").alias("_words"), F.lower(text_col).alias("_text")
@@ -66,12 +70,40 @@ def template_windows(rows: DataFrame, key_cols: list[str], text_col: str, size:
     def window(i: Column, found: Column) -> Column:
         return F.struct(F.xxhash64(F.slice("_hashes", i, size)).alias("window"), found.alias("slots"))
 
+    def literal(i: Column) -> Column:
+        words = F.transform(F.slice("_raw", i, size), lambda w: F.xxhash64(F.btrim(w, F.lit(_EDGES))))
+        return F.xxhash64(words, F.lit("literal"))
+
     plain = F.transform(starts, lambda i: window(i, no_slots))
-    slotted = F.transform(starts, lambda i: window(i, slots(i)))
-    found = held.select(*key_cols, F.posexplode(F.when(F.col("_raw").isNull(), plain).otherwise(slotted)).alias("at", "w")).select(
-        *key_cols, "at", "w.window", "w.slots"
+    slotted = F.transform(starts, lambda i: window(i, slots(i)).withField("literal", literal(i)))
+    plain = F.transform(plain, lambda w: w.withField("literal", F.lit(0).cast("bigint")))
+    found = held.select(*key_cols, F.posexplode(F.when(F.col("_raw").isNull(), plain).otherwise(slotted)).alias("at", "w"))
+    n_slots = F.size("w.slots")
+    bare = n_slots > size - _LEAST_WORDS
+    if names:
+        found = found.where(F.exists("w.slots", lambda s: s["name"]) & ~bare)
+    return found.select(
+        *key_cols, "at", F.when(bare, F.col("w.literal")).otherwise(F.col("w.window")).alias("window"),
+        F.when(bare, no_slots).otherwise(F.col("w.slots")).alias("slots"), n_slots.alias("n_slots"),
     )
-    return found.where(F.exists("slots", lambda s: s["name"])) if names else found
+
+
+def _window_hashes(rows: DataFrame, key: str, text_col: str, size: int) -> DataFrame:
+    """``(key, window)`` of all windows that :func:`template_windows` can give for either template, without their slots."""
+    text = F.col(text_col)
+    kinds = [
+        (rows.where(text.isNotNull()), template(text, False), []),
+        (rows.where(text.rlike(NAME)), template(text, True), []),
+        (rows.where(text.rlike(_NUMBERS)), F.lower(text), [F.lit("literal")]),
+    ]
+    found = []
+    for some, shaped, salt in kinds:
+        words = some.select(key, _held(F.split(shaped, r"\s+")).alias("_words")).where(F.size("_words") >= size)
+        hashes = words.select(key, _held(F.transform("_words", lambda w: F.xxhash64(F.btrim(w, F.lit(_EDGES))))).alias("_hashes"))
+        each = hashes.select(key, "_hashes", F.explode(F.sequence(F.lit(0), F.size("_hashes") - size)).alias("_at"))
+        # Hashing the elements one after the other gives the hash of their array.
+        found.append(each.select(key, F.xxhash64(*[F.get("_hashes", F.col("_at") + i) for i in range(size)], *salt).alias("window")))
+    return found[0].unionByName(found[1]).unionByName(found[2])
 
 
 def _both_templates(rows: DataFrame, key: str, text_col: str, size: int) -> DataFrame:
@@ -108,13 +140,10 @@ def find_leaks(
     items = _both_templates(
         benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("item_text")), "item", "item_text", size
     )
-    most = size - _LEAST_WORDS
-    # Copies with other names cannot match windows that are almost all slots, so the share leaves those out, unless most are.
-    full = F.max(F.size("slots")).over(Window.partitionBy("item", "at"))
-    items = stored(
-        items.withColumn("counts", full <= most).where(F.size("slots") <= most).withColumnsRenamed({"at": "item_at", "slots": "item_slots"}),
-        "benchmark-windows",
-    )
+    # Changed copies cannot match windows that are almost all slots, so the share leaves those out, unless most are.
+    full = F.max("n_slots").over(Window.partitionBy("item", "at"))
+    items = items.withColumn("counts", full <= size - _LEAST_WORDS).drop("n_slots")
+    items = stored(items.withColumnsRenamed({"at": "item_at", "slots": "item_slots"}), "benchmark-windows")
     total = items.groupBy("item").agg(
         F.countDistinct("item_at").alias("all"), F.countDistinct(F.when(F.col("counts"), F.col("item_at"))).alias("some")
     ).select("item", F.when(2 * F.col("some") < F.col("all"), F.col("all")).alias("all"), "some")
@@ -122,10 +151,15 @@ def find_leaks(
         "item", "item_at", "window", "item_slots", F.coalesce("all", "some").alias("windows"),
         (F.col("counts") | F.col("all").isNotNull()).alias("counts"),
     )
+    wanted = items.select("window").distinct()
     if items.count() <= _BROADCAST_WINDOWS:
-        sides = F.broadcast(sides)
+        sides, wanted = F.broadcast(sides), F.broadcast(wanted)
+    docs = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("doc_text"))
+    # Slots are only looked at in documents that share a window with an item.
+    sharing = stored(_window_hashes(docs, "doc", "doc_text", size).join(wanted, "window", "left_semi").select("doc").distinct(), "sharing")
     found = stored(
-        _both_templates(docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("doc_text")), "doc", "doc_text", size)
+        _both_templates(docs.join(sharing.hint("merge"), "doc", "left_semi"), "doc", "doc_text", size)
+        .drop("n_slots")
         .join(sides, "window")
         .select(
             "doc", "item", "item_at", "windows", "counts", (F.col("at") - F.col("item_at")).alias("shift"), "slots", "item_slots",

@@ -17,7 +17,7 @@ from plinth.llm import queries
 from plinth.llm.block_names import exact_groups, name_texts
 from plinth.llm.credentials import BASE_KINDS, find_secrets, span_list
 from plinth.llm.language import drop_unclear, language, language_samples
-from plinth.llm.leaks import find_leaks
+from plinth.llm.leaks import _window_hashes, find_leaks, template_windows
 from plinth.llm.mixing import fit_lengths, mix_sources, source_targets
 from plinth.llm.near_copies import near_groups
 from plinth.llm.page_text import extract_main_text, main_text
@@ -236,6 +236,23 @@ def test_a_long_part_of_a_question_is_a_leak(spark):
     assert leaked(spark, " ".join(item), " ".join(item[10:50]), " ".join(item[20:33]), " ".join(item[20:32])) == {0, 1}
 
 
+def test_questions_of_numbers_and_names_are_found_word_for_word(spark):
+    around = " ".join(words(20, 8))
+    assert leaked(spark, "2 4 8 16 32 64 128", f"{around} 2 4 8 16 32 64 128 {around}", f"{around} 3 9 27 81 243 729 2187") == {0}
+    assert leaked(spark, "Anna Berta Carla Dora Emil Fritz", "x Anna Berta Carla Dora Emil Fritz", "Jan Kurt Lena Mia Nora Otto") == {0}
+
+
+def test_first_search_knows_every_window(spark):
+    texts = [
+        "Tom has 3 apples and 4.50 kg of Pears. Anna 5 km, 12 h 7 9 11 13 km 15", "1 2 3 4 5 6 7 8", "a b", None, "",
+        "Ünal's 5% (or 7 %) über «Ärger» 10:30 11:45 12/2 3 4", " ".join(words(60, 9)),
+    ]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    full = template_windows(rows, ["id"], "text", 5, False).unionByName(template_windows(rows, ["id"], "text", 5, True))
+    assert full.count() > 60
+    assert full.join(_window_hashes(rows, "id", "text", 5), ["id", "window"], "left_anti").count() == 0
+
+
 # --- mix
 
 def brute_fit(lengths, counts, budget):
