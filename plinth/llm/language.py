@@ -6,7 +6,7 @@ import re
 from collections.abc import Iterator, Mapping
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
@@ -22,22 +22,21 @@ def language_samples(
 ) -> dict[str, bytes]:
     """One sample of about ``sample_bytes`` for every language named in ``docs``.
 
-    It is made of passages of ``passage_chars`` from the middle of documents
-    chosen by a hash of the text.  At most 4 * sample_bytes / passage_chars
-    passages a language reach the driver.  NULL texts and languages are left out.
+    It is made of passages of ``passage_chars`` from the middle of the texts with
+    the smallest hashes, copies counted once.  At most 4 * sample_bytes / passage_chars
+    texts a language are used.  NULL texts and languages are left out.
     """
     most = 4 * sample_bytes // passage_chars
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
-        F.col(lang_col).alias("lang"), F.col(text_col).alias("text")
+        F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("order")
     )
-    sizes = known.groupBy("lang").count()
-    # A hash below this share of its range is expected for 3/4 of the passages that are allowed.
-    share = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
+    # Spark cuts the hashes to the first of each language in every task before it shuffles them.
+    chosen = known.select("lang", "order").distinct().withColumn("rank", rank).where(F.col("rank") <= most).drop("rank")
     middle = F.greatest(F.lit(1), ((F.length("text") - passage_chars) / 2).cast("int"))
     rows = (
-        known.join(F.broadcast(sizes), "lang")
-        .where(share < 0.75 * most / F.col("count"))
-        .select("lang", share.alias("order"), F.substring("text", middle, F.lit(passage_chars)).alias("passage"))
+        known.join(F.broadcast(chosen), ["lang", "order"])
+        .select("lang", "order", F.substring("text", middle, F.lit(passage_chars)).alias("passage"))
         .distinct()
         .orderBy("lang", "order", "passage")
         .collect()

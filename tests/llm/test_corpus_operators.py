@@ -310,6 +310,15 @@ def test_languages_of_held_out_documents(spark):
     assert language_samples(documents(spark, [])) == {}
 
 
+def test_copies_leave_no_language_without_a_sample(spark):
+    texts = {f"l{i}": " ".join(words(80, i)) for i in range(12)}
+    docs = documents(spark, [(i, text, lang, None) for lang, text in texts.items() for i in range(600)])
+    learnt = language_samples(docs)
+    assert learnt.keys() == texts.keys()
+    found = docs.select("lang", language(F.col("text"), learnt)["lang"].alias("found")).distinct().collect()
+    assert all(r["lang"] == r["found"] for r in found) and len(found) == 12
+
+
 # --- exact copies
 
 @pytest.mark.parametrize("block_chars", [3, 8192])
