@@ -315,3 +315,30 @@ def person_links(logins: DataFrame, max_persons: int = 50) -> tuple[DataFrame, D
     )
     vertices = per_ip.select(F.explode("ids").alias("id")).distinct()
     return vertices, edges
+
+
+def account_switches(logins: DataFrame, max_minutes: int = 60, max_persons: int = 50) -> DataFrame:
+    """Pairs of persons who logged in one right after the other from one ip.
+
+    A switch is a login by another person than the login before it on the same
+    ip, at most ``max_minutes`` later.  Ips with more than ``max_persons``
+    persons are left out; exact repeats of a login count once.  Each ip's logins are
+    ordered by timestamp, then person, hour by hour, so a busy ip is spread over many tasks.
+    """
+    few = ip_person_counts(logins, max_persons).select("ip").distinct()
+    known = _known(logins).where(F.col("timestamp").isNotNull()).select("ip", "person_id", "timestamp").distinct()
+    kept = join_spread(known, few, ["ip"], spread_by=F.col("timestamp"), how="left_semi").withColumn(
+        "login", F.struct("timestamp", "person_id")
+    )
+    hour = F.floor(F.unix_micros("timestamp") / F.lit(3_600_000_000))
+    followed = previous_in_key(kept, "ip", ["timestamp", "person_id"], "login", "before", hour)
+    waited = F.unix_micros("timestamp") - F.unix_micros("before.timestamp")
+    switches = followed.where((F.col("before.person_id") != F.col("person_id")) & (waited <= max_minutes * 60_000_000))
+    return switches.groupBy(
+        F.least("person_id", "before.person_id").alias("person_a"), F.greatest("person_id", "before.person_id").alias("person_b")
+    ).agg(
+        F.count(F.lit(1)).alias("switches"),
+        F.countDistinct("ip").alias("ips"),
+        F.min("timestamp").alias("first_switch"),
+        F.max("timestamp").alias("last_switch"),
+    )

@@ -266,3 +266,58 @@ def pagerank(links: DataFrame, *, damping: float = 0.85, tolerance: float = 5e-5
         if sums["left"] is None or sums["left"] <= tolerance:
             return state.select("name", (F.col("score") / F.lit(sums["total"])).alias("score"))
     raise ScoresDidNotSettle(f"scores still changing after {max_rounds} rounds")
+
+
+def communities(links: DataFrame, rounds: int = 10) -> DataFrame:
+    """Communities of names by label propagation: ``(name, community, size)``.
+
+    Every name starts as its own community.  In each round all names take, at
+    once, the community most frequent among their distinct counterparts and
+    themselves; the smallest community name wins a tie.  The state after
+    ``rounds`` rounds is returned, settled or not.  A hub's votes are counted
+    per community before they meet in one task.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    names = endpoint_names(links).checkpoint()
+    ends = usable_links(links).select(F.explode(F.array(
+        F.struct(F.col("source").alias("name"), F.col("target").alias("voter")),
+        F.struct(F.col("target").alias("name"), F.col("source").alias("voter")),
+    )).alias("e")).select("e.*")
+    votes = ends.unionByName(names.select("name", F.col("name").alias("voter"))).distinct().checkpoint()
+    state = names.withColumn("community", F.col("name"))
+    for _ in range(rounds):
+        cast = join_spread(votes, state.withColumnRenamed("name", "voter"), ["voter"], spread_by=F.col("name"), parts=4)
+        counted = cast.groupBy("name", "community").agg(F.count(F.lit(1)).alias("n"))
+        state = counted.groupBy("name").agg(F.min(F.struct(-F.col("n"), "community"))["community"].alias("community")).checkpoint()
+    sizes = state.groupBy("community").agg(F.count(F.lit(1)).alias("size"))
+    return join_spread(state, sizes, ["community"], spread_by=F.col("name")).select("name", "community", "size")
+
+
+_SPACE = " \t\r\n"
+
+
+def name_repairs(parties: DataFrame, links: DataFrame) -> DataFrame:
+    """``(name, register_name)`` for every linked name that is a variant of one registered name.
+
+    Names are alike when only white space and the case of letters tell them
+    apart.  A registered name is never replaced, nor is one that is like several.
+    """
+    plain = F.lower(F.regexp_replace(F.btrim("name", F.lit(_SPACE)), f"[{_SPACE}]+", " "))
+    registered = parties.select("name").where(F.col("name").isNotNull()).distinct()
+    single = (
+        registered.groupBy(plain.alias("plain"))
+        .agg(F.min("name").alias("register_name"), F.count(F.lit(1)).alias("n"))
+        .where("n = 1")
+        .drop("n")
+    )
+    unknown = endpoint_names(links).join(registered, "name", "left_anti").withColumn("plain", plain)
+    return unknown.join(single, "plain").select("name", "register_name")
+
+
+def repaired_links(links: DataFrame, repairs: DataFrame) -> DataFrame:
+    """All links with both names repaired by ``repairs``, and types in lower case without outer white space."""
+    for end, other in (("source", "target"), ("target", "source")):
+        named = repairs.select(F.col("name").alias(end), F.col("register_name").alias("_found"))
+        links = join_spread(links, named, [end], spread_by=F.col(other), how="left", parts=4)
+        links = links.withColumn(end, F.coalesce("_found", end)).drop("_found")
+    return links.select("source", "target", F.lower(F.btrim("type", F.lit(_SPACE))).alias("type"))

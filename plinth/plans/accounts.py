@@ -301,6 +301,23 @@ def multi_account_clusters(spark: SparkSession, folder: str, max_persons: int =
     )
 
 
+def account_switches(spark: SparkSession, folder: str, max_minutes: int = 60, max_persons: int = 50) -> DataFrame:
+    """Pairs of accounts used one right after the other from the same address: one owner switching between them."""
+    return ops.account_switches(logins(spark, folder), max_minutes, max_persons)
+
+
+ACCOUNT_SWITCHES_SQL = """
+WITH k AS (SELECT DISTINCT ip, person_id, timestamp FROM logins
+           WHERE person_id IS NOT NULL AND timestamp IS NOT NULL
+             AND ip IN (SELECT ip FROM logins GROUP BY ip HAVING count(DISTINCT person_id) <= 50)),
+o AS (SELECT *, lag(person_id) OVER w AS before, lag(timestamp) OVER w AS left_at FROM k
+      WINDOW w AS (PARTITION BY ip ORDER BY timestamp, person_id))
+SELECT least(person_id, before) AS person_a, greatest(person_id, before) AS person_b, count(*) AS switches,
+       count(DISTINCT ip) AS ips, min(timestamp) AS first_switch, max(timestamp) AS last_switch
+FROM o WHERE before <> person_id AND timestamp <= left_at + INTERVAL 60 MINUTE GROUP BY 1, 2
+"""
+
+
 # -- estimates -------------------------------------------------------------------
 
 def approx_distinct_ips(spark: SparkSession, folder: str) -> DataFrame:

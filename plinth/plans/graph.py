@@ -311,6 +311,57 @@ def party_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     return ops.pagerank(links(spark, folder))
 
 
+def party_communities(spark: SparkSession, folder: str, rounds: int = 10) -> DataFrame:
+    """Groups of companies that mostly have cases with each other, which hubs would join into one component."""
+    return ops.communities(links(spark, folder), rounds)
+
+
+PARTY_COMMUNITIES_SQL = """
+WITH RECURSIVE
+v AS (SELECT source AS name FROM party_links WHERE source IS NOT NULL
+      UNION SELECT target FROM party_links WHERE target IS NOT NULL),
+e AS (SELECT source AS name, target AS voter FROM party_links WHERE source IS NOT NULL AND target IS NOT NULL
+      UNION SELECT target, source FROM party_links WHERE source IS NOT NULL AND target IS NOT NULL
+      UNION SELECT name, name FROM v),
+s(round, name, community) AS (
+  SELECT 0, name, name FROM v
+  UNION ALL
+  SELECT round + 1, name, community FROM (
+    SELECT round, e.name, community, row_number() OVER (PARTITION BY e.name ORDER BY count(*) DESC, community) AS k
+    FROM s JOIN e ON e.voter = s.name WHERE round < 10 GROUP BY round, e.name, community)
+  WHERE k = 1)
+SELECT name, community, count(*) OVER (PARTITION BY community) AS size FROM s WHERE round = 10
+"""
+
+
+def repair_party_links(spark: SparkSession, folder: str) -> DataFrame:
+    """All litigation links with company names spelt as in the register, so that variants are one company.
+
+    The repaired links and a report of the replaced names are written as tables.
+    """
+    base = scratch_path(spark, "repair_party_links")
+    run_repair_links(spark, folder, f"{base}/links", f"{base}/replaced")
+    return spark.read.parquet(f"{base}/links")
+
+
+REPAIR_PARTY_LINKS_SQL = r"""
+WITH p AS (SELECT DISTINCT name, lower(regexp_replace(trim(name, E' \t\r\n'), '[ \t\r\n]+', ' ', 'g')) AS plain FROM parties),
+one AS (SELECT plain, min(name) AS found FROM p GROUP BY plain HAVING count(*) = 1),
+v AS (SELECT source AS name FROM party_links UNION SELECT target FROM party_links),
+r AS (SELECT name, found FROM v JOIN one ON plain = lower(regexp_replace(trim(name, E' \t\r\n'), '[ \t\r\n]+', ' ', 'g'))
+      WHERE name NOT IN (SELECT name FROM p))
+SELECT coalesce(s.found, source) AS source, coalesce(t.found, target) AS target, lower(trim(type, E' \t\r\n')) AS type
+FROM party_links LEFT JOIN r s ON source = s.name LEFT JOIN r t ON target = t.name
+"""
+
+
+def run_repair_links(spark: SparkSession, folder: str, links_path: str, replaced_path: str) -> None:
+    """Write each replaced name with the register name that took its place, then the repaired links."""
+    found = links(spark, folder)
+    ops.name_repairs(parties(spark, folder), found).write.mode("overwrite").parquet(replaced_path)
+    ops.repaired_links(found, spark.read.parquet(replaced_path)).write.mode("overwrite").parquet(links_path)
+
+
 def party_name_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The name-to-id table behind ``index_graph``: every register and link name with its 64-bit id."""
     return name_index(spark, folder)

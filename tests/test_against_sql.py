@@ -73,6 +73,9 @@ CASES = {
     "multi_account_evidence": (accounts.multi_account_evidence, accounts.MULTI_ACCOUNT_EVIDENCE_SQL),
     "party_components_by_country": (graph.party_components_by_country, graph.PARTY_COMPONENTS_BY_COUNTRY_SQL),
     "party_triangles": (graph.party_triangles, graph.PARTY_TRIANGLES_SQL),
+    "account_switches": (accounts.account_switches, accounts.ACCOUNT_SWITCHES_SQL),
+    "party_communities": (graph.party_communities, graph.PARTY_COMMUNITIES_SQL),
+    "repair_party_links": (graph.repair_party_links, graph.REPAIR_PARTY_LINKS_SQL),
     "train_load": (messages.train_load, messages.TRAIN_LOAD_SQL),
     "stream_passenger_chain": (streams.stream_passenger_chain, streams.STREAM_PASSENGER_CHAIN_SQL),
     "stream_party_components": (streams.stream_party_components, streams.STREAM_PARTY_COMPONENTS_SQL),
