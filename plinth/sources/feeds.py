@@ -28,12 +28,13 @@ import re
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plinth.functions.parsing import JSON_SPACE, fits_schema, parse_once, quote_numbers, strict_json
 from plinth.operators.records import SchemaMismatch
+from plinth.session import scratch_path
 
 # The book record as the JSON and XML feeds type it.
 BOOK_JSON_SCHEMA = T.StructType(
@@ -111,6 +112,13 @@ def error_records(spark: SparkSession, rejected: DataFrame, at: dt.datetime | No
     )
 
 
+def run_load(spark: SparkSession, read: Quarantined, good_path: str, errors_path: str) -> dict[str, int]:
+    """Write a read's good rows and one error record per rejected record; return how many there are of each."""
+    read.good.write.mode("overwrite").parquet(good_path)
+    error_records(spark, read.rejected).write.mode("overwrite").parquet(errors_path)
+    return {"accepted": spark.read.parquet(good_path).count(), "rejected": spark.read.parquet(errors_path).count()}
+
+
 # -- JSON ---------------------------------------------------------------------
 
 # Names of variant types that columns have another name for; decimals become DOUBLE.
@@ -468,3 +476,79 @@ def read_csv_quarantine(spark: SparkSession, paths: list[str] | str) -> Quaranti
     lines = spark.read.text(paths).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line")).where("line <> ''")
     staged = lines.join(headers, "path").where("line <> header").withColumn("fields", F.transform(csv_fields(F.col("line")), _unquote))
     return _aligned(staged.withColumn("ok", F.size("fields") == F.size("names")), ["path"], _all_names(headers))
+
+
+def csv_quoted_records(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """``(path, names, line)``: raw records of CSV files whose quoted fields may hold line breaks, with their file's header names.
+
+    A line starts a record when an even number of quotes stands before it in
+    its file.  Quotes are summed over the splits of a file first and then within each
+    split, so many tasks share a large file; only records of several lines are
+    put together by a grouping.  The header is the first line.  A quote that is
+    never closed joins all lines after it to its record.
+    """
+    # Row ids depend on how the files were split, so the lines are written once and read from there.
+    stored = scratch_path(spark, "csv-lines")
+    spark.read.text(paths, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+        (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))).alias("quotes"),
+        "value",
+    ).write.parquet(stored)
+    lines = spark.read.parquet(stored)
+
+    in_file = Window.partitionBy("path").orderBy("block")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    firsts = lines.groupBy("path", "block").agg(F.sum("quotes").alias("n"), F.min(F.struct("row", "value")).alias("head"))
+    head = F.first("head").over(in_file)
+    blocks = firsts.select(
+        "path", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"), head["row"].alias("head_row"),
+        F.transform(csv_fields(F.regexp_replace(head["value"], CSV_RETURN, "")), _plain_field).alias("names"),
+    )
+
+    so_far = Window.partitionBy("path", "block").orderBy("row").rowsBetween(Window.unboundedPreceding, 0)
+    up_to = F.col("before") + F.sum("quotes").over(so_far)
+    placed = lines.join(blocks, ["path", "block"]).select(
+        "*", ((up_to - F.col("quotes")) % 2 == 0).alias("starts"), (up_to % 2 == 0).alias("ends")
+    )
+    placed = placed.withColumn("start", F.last(F.when(F.col("starts"), F.col("row")), ignorenulls=True).over(so_far))
+    placed = placed.where("row <> head_row")
+    whole = placed.where("starts AND ends").select("path", "names", F.col("value").alias("line"))
+
+    # Lines before the first start of a split go on with the last record started before it.
+    carried = placed.groupBy("path", "block").agg(F.max("start").alias("last")).select(
+        "path", "block", F.last("last", ignorenulls=True).over(earlier).alias("carried")
+    )
+    joined = (
+        placed.where("NOT (starts AND ends)")
+        .join(carried, ["path", "block"])
+        .groupBy("path", F.coalesce("start", "carried").alias("start"))
+        .agg(F.any_value("names").alias("names"), F.array_sort(F.collect_list(F.struct("block", "row", "value"))).alias("lines"))
+    )
+    return whole.unionByName(joined.select("path", "names", F.array_join("lines.value", "\n").alias("line")))
+
+
+# A carriage return at the end of a record belongs to the line break.
+CSV_RETURN = r"\r\z"
+
+
+def _plain_field(field: Column) -> Column:
+    """A field's text without its outer quotes and with doubled quotes made single; NULL if nothing is left."""
+    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.nullif(F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field), F.lit(""))
+
+
+def read_csv_multiline(spark: SparkSession, paths: list[str] | str, schema: T.StructType) -> Quarantined:
+    """CSV files of free text, line breaks within quotes included; ``schema``'s columns are found by header name.
+
+    A record is good when it has as many fields as its file's header.  Text
+    is kept as it stands.  An empty field is NULL, as are a value that does not
+    fit its column's type and a column that a file lacks.  Rejected records keep
+    their whole raw text.  Empty lines are no records.
+    """
+    records = csv_quoted_records(spark, paths).withColumn("line", F.regexp_replace("line", CSV_RETURN, "")).where("line <> ''")
+    staged = parse_once(records, F.transform(csv_fields(F.col("line")), _plain_field), "fields")
+    found = _aligned(staged.withColumn("ok", F.size("fields") == F.size("names")), ["path"], schema.fieldNames())
+    typed = [F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields]
+    return Quarantined(found.good.select("path", *typed), found.rejected)
