@@ -1,4 +1,4 @@
-"""Bare Avro binary datums for flat records of int, long and string fields.
+"""Bare Avro binary datums for flat records of int, long, string and optional string fields.
 
 A datum is the Avro binary encoding of one record with no container header
 and no schema id: ints and longs as zig-zag variable-length integers,
@@ -13,6 +13,9 @@ checked to be neither cut short nor followed by extra bytes.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator, Mapping
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -21,6 +24,8 @@ from pyspark.sql import types as T
 
 # Field kinds understood by the codec.
 INT, LONG, STRING = "int", "long", "string"
+#: A union of null and string, in this order.
+OPTIONAL_STRING = "null|string"
 
 
 def zigzag(n: Column) -> Column:
@@ -52,18 +57,25 @@ def encode_field(c: Column, kind: str) -> Column:
         return varint(zigzag(c))
     if kind == STRING:
         return F.concat(varint(zigzag(F.octet_length(c)), 5), F.encode(c, "UTF-8"))
+    if kind == OPTIONAL_STRING:
+        return F.when(c.isNull(), varint(F.lit(0), 1)).otherwise(F.concat(varint(zigzag(F.lit(1)), 1), encode_field(c, STRING)))
     raise ValueError(f"unsupported field kind {kind!r}")
 
 
 def encode_record(fields: list[tuple[Column, str]]) -> Column:
-    """Concatenated field encodings, in schema order.  No field may be NULL."""
+    """Concatenated field encodings, in schema order.  Only optional fields may be NULL."""
     return F.concat(*[encode_field(c, kind) for c, kind in fields])
 
 
-def _read_varints(buf: np.ndarray, pos: np.ndarray, ends: np.ndarray, bad: np.ndarray) -> np.ndarray:
-    """Read one zig-zag varint per datum at ``pos`` (advanced in place); flag overruns in ``bad``."""
+def _read_varints(
+    buf: np.ndarray, pos: np.ndarray, ends: np.ndarray, bad: np.ndarray, wanted: np.ndarray | None = None
+) -> np.ndarray:
+    """Read one zig-zag varint per datum at ``pos`` (advanced in place); flag overruns in ``bad``.
+
+    Datums that are not ``wanted`` give 0 and stay where they are.
+    """
     result = np.zeros(len(pos), dtype=np.uint64)
-    done = np.zeros(len(pos), dtype=bool)
+    done = np.zeros(len(pos), dtype=bool) if wanted is None else ~wanted
     for k in range(10):
         live = ~done
         if not live.any():
@@ -118,10 +130,15 @@ def decode_datums(values: list, kinds: list[str]) -> tuple[list[list], list]:
     out: list[list] = []
     for kind in kinds:
         v = _read_varints(buf, pos, ends, short)
-        if kind == STRING:
+        if kind in (STRING, OPTIONAL_STRING):
+            held = present
+            if kind == OPTIONAL_STRING:
+                invalid |= (v < 0) | (v > 1)
+                held = present & (v == 1)
+                v = _read_varints(buf, pos, ends, short, held)
             invalid |= v < 0
             short |= pos + np.maximum(v, 0) > ends
-            usable = ~(short | invalid) & present
+            usable = ~(short | invalid) & held
             texts = _gather_texts(buf, pos, np.where(usable, np.maximum(v, 0), 0), usable)
             if texts is None:
                 texts = []
@@ -154,7 +171,7 @@ def decode_datums(values: list, kinds: list[str]) -> tuple[list[list], list]:
     return out, errors
 
 
-_SPARK_KIND = {INT: T.IntegerType(), LONG: T.LongType(), STRING: T.StringType()}
+_SPARK_KIND = {INT: T.IntegerType(), LONG: T.LongType(), STRING: T.StringType(), OPTIONAL_STRING: T.StringType()}
 
 
 def decode_frame(df: DataFrame, value: str, fields: list[tuple[str, str]]) -> DataFrame:
@@ -178,7 +195,7 @@ def decode_frame(df: DataFrame, value: str, fields: list[tuple[str, str]]) -> Da
             out = pdf[keep_names].copy()
             ok = np.array([e is None for e in errors], dtype=bool)
             for name, kind, vals in zip(names, kinds, cols):
-                if kind == STRING:
+                if kind in (STRING, OPTIONAL_STRING):
                     out[name] = pd.Series(vals, dtype="object", index=pdf.index)
                 else:
                     clean = np.where(ok, np.asarray(vals, dtype=np.int64), 0)
@@ -189,3 +206,62 @@ def decode_frame(df: DataFrame, value: str, fields: list[tuple[str, str]]) -> Da
             yield out
 
     return df.mapInPandas(decode, schema)
+
+
+# -- several schema versions in one topic --------------------------------------
+
+def schema_fields(schema: str) -> list[tuple[str, str]]:
+    """Names and kinds of the fields of an Avro record schema in JSON; ValueError for a field this codec cannot read."""
+    fields = []
+    for f in json.loads(schema)["fields"]:
+        kind = f["type"]["type"] if isinstance(f["type"], dict) else f["type"]
+        kind = OPTIONAL_STRING if kind == ["null", "string"] else kind
+        if kind not in (INT, LONG, STRING, OPTIONAL_STRING):
+            raise ValueError(f"unsupported type {f['type']!r} of field {f['name']!r}")
+        fields.append((f["name"], kind))
+    return fields
+
+
+def framed(schema_id: Column, datum: Column) -> Column:
+    """A datum behind a zero byte and its schema's id as four bytes, highest first."""
+    return F.concat(F.unhex(F.lpad(F.hex(schema_id), 10, "0")), datum)
+
+
+def decode_versions(df: DataFrame, value: str, schemas: Mapping[int, str]) -> DataFrame:
+    """Decode framed datums written under any of ``schemas``, Avro record schemas in JSON by their id.
+
+    Adds every field found in any schema, numbers as BIGINT, and ``_error``; a
+    field that a datum's own schema lacks is NULL.  A datum without a known
+    id, or one that does not decode, has NULL fields and a reason in ``_error``.
+    The rows are read in one pass, whatever the number of schemas.
+    """
+    known = {i: schema_fields(s) for i, s in schemas.items()}
+    is_text: dict[str, bool] = {}
+    for name, kind in (f for fields in known.values() for f in fields):
+        if is_text.setdefault(name, kind in (STRING, OPTIONAL_STRING)) != (kind in (STRING, OPTIONAL_STRING)):
+            raise ValueError(f"field {name!r} is text in one schema and a number in another")
+    keep = [f for f in df.schema.fields if f.name != value]
+    added = [T.StructField(n, T.StringType() if text else T.LongType()) for n, text in is_text.items()]
+    keep_names = [f.name for f in keep]
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            values = [b"" if v is None else bytes(v) for v in pdf[value]]
+            ids = np.array([int.from_bytes(v[1:5], "big") if len(v) >= 5 and v[0] == 0 else -1 for v in values])
+            found = {name: np.full(len(values), None, dtype=object) for name in is_text}
+            errors = np.full(len(values), "unknown schema id", dtype=object)
+            for schema_id, fields in known.items():
+                at = np.flatnonzero(ids == schema_id)
+                if not len(at):
+                    continue
+                columns, errors[at] = decode_datums([values[i][5:] for i in at], [kind for _, kind in fields])
+                good = np.array([e is None for e in errors[at]])
+                for (name, _), column in zip(fields, columns):
+                    found[name][at[good]] = np.array(column, dtype=object)[good]
+            out = pdf[keep_names].copy()
+            for name, column in found.items():
+                out[name] = pd.Series(column, index=pdf.index, dtype="object" if is_text[name] else "Int64")
+            out["_error"] = pd.Series(errors, index=pdf.index, dtype="object")
+            yield out
+
+    return df.mapInPandas(decode, T.StructType([*keep, *added, T.StructField("_error", T.StringType())]))

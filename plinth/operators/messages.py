@@ -7,8 +7,11 @@ are batch reports.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plinth.functions import avro
 from plinth.functions.hashing import sha256_bytes, sha256_hex
@@ -116,6 +119,29 @@ def decode_avro(datums: DataFrame, keep: list[str]) -> tuple[DataFrame, DataFram
     return records, rejected
 
 
+def decode_avro_versions(datums: DataFrame, keep: list[str], schemas: Mapping[int, str], record: T.StructType) -> DataFrame:
+    """Framed Avro datums of several schema versions as ``keep``, the raw ``value``, the fields of ``record``, and ``error``.
+
+    ``schemas`` holds the known Avro schemas in JSON by id.  Times are epoch
+    milliseconds in the datum.  A datum has an error when its schema is unknown,
+    when it does not decode, or when it leaves a required field of ``record`` without a
+    fitting value.
+    """
+    staged = avro.decode_versions(datums.select(*keep, "value", F.col("value").alias("_raw")), "value", schemas)
+
+    def typed(f: T.StructField) -> Column:
+        if f.name not in staged.columns:
+            return F.lit(None).cast(f.dataType)
+        return F.timestamp_millis(f.name) if isinstance(f.dataType, T.TimestampType) else F.col(f.name).try_cast(f.dataType)
+
+    rows = staged.select(*keep, F.col("_raw").alias("value"), *[typed(f).alias(f.name) for f in record.fields], "_error")
+    lacking = F.lit(False)
+    for f in record.fields:
+        lacking = lacking | F.lit(not f.nullable) & F.col(f.name).isNull()
+    error = F.coalesce("_error", F.when(lacking, "a required field has no fitting value"))
+    return rows.withColumn("error", error).drop("_error")
+
+
 def line_totals(records: DataFrame) -> DataFrame:
     return records.groupBy("line").agg(
         F.count(F.lit(1)).alias("messages"),

@@ -7,8 +7,11 @@ redelivered.  Each query takes ``(spark, folder)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plinth.functions.hashing import sha256_bytes, sha256_hex
 from plinth.functions.parsing import json_columns
@@ -260,3 +263,16 @@ def run_decode_avro(datums: DataFrame, records_path: str, rejected_path: str) ->
     records, rejected = ops.decode_avro(datums, KEEP)
     records.write.mode("overwrite").parquet(records_path)
     rejected.write.mode("overwrite").parquet(rejected_path)
+
+
+def run_decode_avro_versions(
+    datums: DataFrame, schemas: Mapping[int, str], record: T.StructType, records_path: str, errors_path: str
+) -> None:
+    """Write the records of a topic with several schema versions, and one error record, with the bytes in hex, per other message."""
+    from plinth.sources.feeds import error_records
+
+    decoded = ops.decode_avro_versions(datums, KEEP, schemas, record).persist()
+    decoded.where("error IS NULL").select(*KEEP, *record.fieldNames()).write.mode("overwrite").parquet(records_path)
+    rejected = decoded.where("error IS NOT NULL").select(F.hex("value").alias("value"))
+    error_records(datums.sparkSession, rejected).write.mode("overwrite").parquet(errors_path)
+    decoded.unpersist()
