@@ -56,12 +56,14 @@ _COMMAS = re.compile("[,;،、，]")
 class Element:
     """An element, its children in page order (elements and strings), and its points."""
 
-    __slots__ = ("name", "parent", "children", "skipped", "marked", "points", "chars", "link_chars")
+    __slots__ = ("name", "parent", "block", "children", "skipped", "marked", "points", "chars", "link_chars", "items")
 
     def __init__(self, name: str, parent: Element | None, skipped: bool = False, marked: bool = False):
         self.name, self.parent, self.skipped, self.marked = name, parent, skipped, marked
+        #: The nearest block element, itself included.
+        self.block: Element = self if name in BLOCK or parent is None else parent.block
         self.children: list[Element | str] = []
-        self.points, self.chars, self.link_chars = 0.0, 0, 0
+        self.points, self.chars, self.link_chars, self.items = 0.0, 0, 0, 0
 
 
 def _marks(name: str, attributes: str) -> tuple[bool, bool]:
@@ -83,6 +85,7 @@ def _marks(name: str, attributes: str) -> tuple[bool, bool]:
 def parse(page: str) -> Element:
     """Build the element tree, repairing missing and surplus end tags."""
     root = at = Element("html", None)
+    opened = Counter()
     position = 0
     while m := _TAG.search(page, position):
         if m.start() > position:
@@ -93,17 +96,20 @@ def parse(page: str) -> Element:
             continue
         name = name.lower()
         if closing:
-            found = at
+            # An end tag of a name that was never opened needs no search.
+            found = at if opened[name] else None
             while found is not None and found.name != name:
                 # An inline end tag does not reach out of its block.
                 found = None if name not in BLOCK and found.name in BLOCK else found.parent
             if found is not None and found.parent is not None:
                 at = found.parent
+                opened[name] -= 1
             continue
         if name in ("html", "body") and at.name in ("html", "body"):
             continue
-        if name in BLOCK:
-            at = _end_open(at, ("p",), frozenset(BLOCK - {"p"}))
+        if name in BLOCK and at.block.name == "p":
+            at = at.block.parent
+            opened["p"] -= 1
         if name in ENDS:
             at = _end_open(at, ENDS[name], _SCOPE - {name})
         hidden, marked = _marks(name, attributes)
@@ -114,6 +120,7 @@ def parse(page: str) -> Element:
             position = end.end() if end else len(page)
         elif name not in VOID and not attributes.endswith("/"):
             at = element
+            opened[name] += 1
     if position < len(page):
         at.children.append(page[position:])
     return root
@@ -213,68 +220,80 @@ def _blocks(root: Element) -> list[tuple[Element, str, int]]:
         work.extend((child, inside, True) for child in reversed(item.children))
     end_block()
     # Text after a child block belongs to the nearest block around it.
-    return [(_nearest_block(o), text, links) for o, text, links in blocks]
+    return [(o.block, text, links) for o, text, links in blocks]
 
 
-def _nearest_block(element: Element) -> Element:
-    while element.name not in BLOCK and element.parent is not None:
-        element = element.parent
-    return element
+#: Elements that take the points of the blocks in them.
+CONTAINERS = frozenset("div article section main body html td".split())
+#: A list of links with fewer characters an item than this is a menu, unless an article or main element holds it.
+_MENU_ITEM_CHARS = 30
+
+
+def _score(root: Element, blocks: list[tuple[Element, str, int]]) -> list[Element]:
+    """Give every element its points, characters and list items, from the innermost out; returns all, outer ones first."""
+    for owner, text, links in blocks:
+        holder = owner if owner.name in CONTAINERS else owner.parent or owner
+        holder.points += 1 + len(_COMMAS.findall(text)) + min(len(text) / 100, 3)
+        owner.chars += len(text)
+        owner.link_chars += links
+    order, work = [], [root]
+    while work:
+        element = work.pop()
+        order.append(element)
+        work.extend(c for c in reversed(element.children) if isinstance(c, Element) and not c.skipped)
+    for element in reversed(order):
+        if (parent := element.parent) is not None:
+            parent.points += element.points / 2
+            parent.chars += element.chars
+            parent.link_chars += element.link_chars
+            parent.items += element.name == "li" and element.chars > 0
+    return order
+
+
+def _is_menu(element: Element) -> bool:
+    """Whether a list holds little but links with short labels."""
+    return element.items > 0 and element.link_chars > 0.8 * element.chars and element.chars < _MENU_ITEM_CHARS * element.items
 
 
 def main_text(page: str) -> str:
     """The article of a page: its blocks in page order, joined by an empty line.
 
     Every block gives points for its length and its commas to the elements
-    around it: all of them to the nearest container, half to the next, then a
-    third, and so on.  An element's points are discounted by the share of its
-    text that lies in links.  The best container is kept with those siblings
-    that score a fifth of it or are plain paragraphs, widened to the article
-    or main element around it.
+    around it: all of them to the nearest container, half to the next, a
+    quarter to the one after, and so on.  An element's points are discounted by the
+    share of its text that lies in links.  The best container is kept with those
+    siblings that score a fifth of it or are plain paragraphs, widened to the
+    article or main element around it.  Lists of short links are left out as
+    menus where no article or main element holds them.
     """
     root = parse(page)
     _skip_marked(root)
     blocks = _blocks(root)
-    scored: dict[int, Element] = {}
-    for owner, text, links in blocks:
-        points = 1 + len(_COMMAS.findall(text)) + min(len(text) / 100, 3)
-        holder = owner if owner.name in ("div", "article", "section", "main", "body", "html", "td") else owner.parent or owner
-        share, level = holder, 1
-        while share is not None:
-            share.points += points / level
-            scored[id(share)] = share
-            share, level = share.parent, level + 1
-        up = owner
-        while up is not None:
-            up.chars += len(text)
-            up.link_chars += links
-            up = up.parent
-    if not scored:
+    if not blocks:
         return ""
+    order = _score(root, blocks)
     worth = lambda e: e.points * (1 - e.link_chars / max(e.chars, 1))
-    best = max(scored.values(), key=worth)
+    best = max((e for e in order if e.points), key=worth)
     outer = best
     while outer is not None:
         if outer.name in ("article", "main"):
             best = outer
         outer = outer.parent
-    keep = {id(best)}
-    if best.name not in ("article", "main", "body", "html") and best.parent is not None:
+    keep = {best}
+    stated = best.name in ("article", "main")
+    if not stated and best.name not in ("body", "html") and best.parent is not None:
         for sibling in best.parent.children:
             if isinstance(sibling, Element) and sibling.chars:
                 density = sibling.link_chars / sibling.chars
                 plain = sibling.name in ("p", "h1", "h2", "h3", "blockquote", "pre") and density < 0.25
                 if plain or worth(sibling) >= 0.2 * worth(best):
-                    keep.add(id(sibling))
-    kept = []
-    for owner, text, links in blocks:
-        up = owner
-        while up is not None and id(up) not in keep:
-            up = up.parent
-        # A list of links inside the article is a menu, not text.
-        if up is not None and not (owner.name == "li" and links > 0.8 * len(text)):
-            kept.append(text)
-    return "\n\n".join(kept)
+                    keep.add(sibling)
+    # Outer elements come first, so one pass hands down what is kept.
+    kept: set[Element] = set()
+    for element in order:
+        if (element in keep or element.parent in kept) and (stated or not _is_menu(element)):
+            kept.add(element)
+    return "\n\n".join(text for owner, text, _ in blocks if owner in kept)
 
 
 def extract_main_text(page: Column) -> Column:

@@ -7,6 +7,7 @@ import itertools
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pandas as pd
@@ -94,6 +95,23 @@ def test_layout_words_do_not_hide_the_article():
         assert main_text(page) == "Heading\n\nA long first part, with commas, and words.\n\nAnd a second part, also long, to read."
 
 
+def test_main_text_keeps_references_and_leaves_out_menus():
+    text = "<p>A long first part, with commas, and words.</p><p>And a second part, also long, to read.</p>"
+    read = "A long first part, with commas, and words.\n\nAnd a second part, also long, to read."
+    short = '<ul><li><a href="/a">Home</a></li><li><a href="/b">News</a></li></ul>'
+    cited = '<ol><li><a href="/c">Writer, A. (2001): A study of many things</a></li></ol>'
+    assert main_text(f"<article>{text}{cited}{short}</article>") == f"{read}\n\nWriter, A. (2001): A study of many things\n\nHome\n\nNews"
+    assert main_text(f"<div>{short}{text}{cited}</div>") == f"{read}\n\nWriter, A. (2001): A study of many things"
+
+
+def test_main_text_of_deeply_nested_pages_takes_seconds():
+    started = time.monotonic()
+    assert main_text("<div>" * 50_000 + "deep" + "</section>" * 50_000) == "deep"
+    assert main_text("<div><p>a, b</p>" * 50_000) == "\n\n".join(["a, b"] * 50_000)
+    assert main_text("<b>" * 20_000 + "<p>x</p>" * 20_000) == "\n\n".join(["x"] * 20_000)
+    assert time.monotonic() - started < 30
+
+
 def test_main_text_of_odd_pages(spark):
     pages = [None, "", "plain text", "<p>cut <b", "<div>" * 3000 + "deep", "<p title='a > b'>x</p>", "<nav>only menu</nav>"]
     got = spark.createDataFrame([(i, p) for i, p in enumerate(pages)], "i int, html string").select("i", extract_main_text(F.col("html")).alias("t"))
