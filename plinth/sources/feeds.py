@@ -25,8 +25,12 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -478,14 +482,48 @@ def read_csv_quarantine(spark: SparkSession, paths: list[str] | str) -> Quaranti
     return _aligned(staged.withColumn("ok", F.size("fields") == F.size("names")), ["path"], _all_names(headers))
 
 
+_COUNTED = "path string, block long, row long, quotes long, value string, before long, even_start long, odd_start long, first boolean"
+
+
+def _count_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to lines in file order what comes before them in their split.
+
+    That is the number of quotes, the last row with an even and with an odd number
+    of quotes before it (-1: none), and whether the line is the split's first.
+    """
+    split, total, last = None, 0, [-1, -1]
+    for batch in batches:
+        n = batch.num_rows
+        if not n:
+            continue
+        paths, blocks, rows, quotes = (batch.column(c) for c in ("path", "block", "row", "quotes"))
+        blocks, rows, quotes = blocks.to_numpy(), rows.to_numpy(), quotes.to_numpy()
+        changed = pc.not_equal(paths[1:], paths[:-1]).to_numpy(zero_copy_only=False) | (blocks[1:] != blocks[:-1])
+        cuts = [0, *(np.flatnonzero(changed) + 1), n]
+        before, starts, first = np.empty(n, np.int64), np.empty((2, n), np.int64), np.zeros(n, bool)
+        for lo, hi in zip(cuts, cuts[1:]):
+            here = (paths[lo].as_py(), blocks[lo])
+            if here != split:
+                split, total, last, first[lo] = here, 0, [-1, -1], True
+            sums = total + np.cumsum(quotes[lo:hi])
+            before[lo:hi] = sums - quotes[lo:hi]
+            for odd in (0, 1):
+                begun = np.where(before[lo:hi] % 2 == odd, rows[lo:hi], last[odd])
+                starts[odd, lo:hi] = np.maximum.accumulate(begun)
+                last[odd] = starts[odd, hi - 1]
+            total = sums[-1]
+        added = [pa.array(a) for a in (before, starts[0], starts[1], first)]
+        yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*batch.schema.names, "before", "even_start", "odd_start", "first"])
+
+
 def csv_quoted_records(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """``(path, names, line)``: raw records of CSV files whose quoted fields may hold line breaks, with their file's header names.
 
     A line starts a record when an even number of quotes stands before it in
-    its file.  Quotes are summed over the splits of a file first and then within each
-    split, so many tasks share a large file; only records of several lines are
-    put together by a grouping.  The header is the first line.  A quote that is
-    never closed joins all lines after it to its record.
+    its file.  Quotes are counted within each split as it is read, then summed over
+    the splits, so many tasks share a large file; only records of several lines
+    are shuffled.  The header is the first line.  A quote that is never closed joins all
+    lines after it to its record.
     """
     # Row ids depend on how the files were split, so the lines are written once and read from there.
     stored = scratch_path(spark, "csv-lines")
@@ -493,38 +531,31 @@ def csv_quoted_records(spark: SparkSession, paths: list[str] | str) -> DataFrame
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"),
-        (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))).alias("quotes"),
+        (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))).cast("long").alias("quotes"),
         "value",
-    ).write.parquet(stored)
-    lines = spark.read.parquet(stored)
-
-    in_file = Window.partitionBy("path").orderBy("block")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    firsts = lines.groupBy("path", "block").agg(F.sum("quotes").alias("n"), F.min(F.struct("row", "value")).alias("head"))
-    head = F.first("head").over(in_file)
-    blocks = firsts.select(
-        "path", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"), head["row"].alias("head_row"),
-        F.transform(csv_fields(F.regexp_replace(head["value"], CSV_RETURN, "")), _plain_field).alias("names"),
-    )
+    ).mapInArrow(_count_quotes, _COUNTED).write.parquet(f"{stored}/lines")
+    lines = spark.read.parquet(f"{stored}/lines")
 
-    so_far = Window.partitionBy("path", "block").orderBy("row").rowsBetween(Window.unboundedPreceding, 0)
-    up_to = F.col("before") + F.sum("quotes").over(so_far)
-    placed = lines.join(blocks, ["path", "block"]).select(
-        "*", ((up_to - F.col("quotes")) % 2 == 0).alias("starts"), (up_to % 2 == 0).alias("ends")
+    # One small row per split; written, so that Spark knows its size when it plans the join.
+    heads = lines.where("first AND block = 0").select(
+        "path", F.col("row").alias("head_row"),
+        F.transform(csv_fields(F.regexp_replace("value", CSV_RETURN, "")), _plain_field).alias("names"),
     )
-    placed = placed.withColumn("start", F.last(F.when(F.col("starts"), F.col("row")), ignorenulls=True).over(so_far))
-    placed = placed.where("row <> head_row")
-    whole = placed.where("starts AND ends").select("path", "names", F.col("value").alias("line"))
-
-    # Lines before the first start of a split go on with the last record started before it.
-    carried = placed.groupBy("path", "block").agg(F.max("start").alias("last")).select(
-        "path", "block", F.last("last", ignorenulls=True).over(earlier).alias("carried")
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    sums = lines.groupBy("path", "block").agg(F.sum("quotes").alias("n"), F.max("even_start").alias("even"), F.max("odd_start").alias("odd"))
+    sums = sums.withColumn("within", F.coalesce(F.sum("n").over(earlier), F.lit(0)) % 2 == 1)
+    last = F.nullif(F.when(F.col("within"), F.col("odd")).otherwise(F.col("even")), F.lit(-1))
+    splits = sums.withColumn("last", last).withColumn("carried", F.last("last", ignorenulls=True).over(earlier))
+    splits.join(heads, "path").select("path", "block", "within", "carried", "head_row", "names").write.parquet(f"{stored}/splits")
+
+    up_to = F.col("before") + F.col("within").cast("int")
+    placed = lines.join(spark.read.parquet(f"{stored}/splits"), ["path", "block"]).where("row <> head_row").select(
+        "path", "names", "block", "row", "value", (up_to % 2 == 0).alias("starts"), ((up_to + F.col("quotes")) % 2 == 0).alias("ends"),
+        F.coalesce(F.nullif(F.when(F.col("within"), F.col("odd_start")).otherwise(F.col("even_start")), F.lit(-1)), "carried").alias("start"),
     )
-    joined = (
-        placed.where("NOT (starts AND ends)")
-        .join(carried, ["path", "block"])
-        .groupBy("path", F.coalesce("start", "carried").alias("start"))
-        .agg(F.any_value("names").alias("names"), F.array_sort(F.collect_list(F.struct("block", "row", "value"))).alias("lines"))
+    whole = placed.where("starts AND ends").select("path", "names", F.col("value").alias("line"))
+    joined = placed.where("NOT (starts AND ends)").groupBy("path", "start").agg(
+        F.any_value("names").alias("names"), F.array_sort(F.collect_list(F.struct("block", "row", "value"))).alias("lines")
     )
     return whole.unionByName(joined.select("path", "names", F.array_join("lines.value", "\n").alias("line")))
 
