@@ -9,7 +9,6 @@ run on an unbounded source such as Kafka with a processing-time trigger.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from plinth.plans.graph import LINK_LABELS_CTE
 from plinth.plans.messages import DECODED_CTE, DECODE_PASSENGER_JSON_SQL
@@ -196,10 +195,7 @@ def stream_party_components(spark: SparkSession, folder: str) -> DataFrame:
     base = scratch_path(spark, "stream_party_components")
     source = table_stream(spark, folder, "party_links")
     _run(jobs.party_components(source, f"{base}/labels", f"{base}/checkpoint", ONCE))
-    labels = BatchTable(spark, f"{base}/labels", T.StructType([
-        T.StructField("name", T.StringType()), T.StructField("component", T.StringType()),
-    ]))
-    return labels.latest().select("name", "component")
+    return jobs.current_labels(BatchTable(spark, f"{base}/labels", jobs.LABELS_SCHEMA).all())
 
 
 STREAM_PARTY_COMPONENTS_SQL = f"""

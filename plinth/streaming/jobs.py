@@ -26,6 +26,8 @@ from plinth.functions.passenger import RECORD
 from plinth.operators import graph as graph_ops
 from plinth.operators import messages as msg_ops
 from plinth.operators.components import connected_components
+from plinth.operators.skew import join_spread
+from plinth.session import ensure_checkpoint_dir
 from plinth.sources import feeds as fd
 from plinth.streaming.tables import BatchTable
 
@@ -480,29 +482,51 @@ def ingest_feeds(
 
 # -- incremental components -----------------------------------------------------
 
+LABELS_SCHEMA = T.StructType([T.StructField("name", T.StringType()), T.StructField("component", T.StringType())])
+
+
+def current_labels(labels: DataFrame) -> DataFrame:
+    """Each name's component from all label rows written so far: labels only ever fall, so the smallest is the newest."""
+    return labels.groupBy("name").agg(F.min("component").alias("component"))
+
+
+def relabelled(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``(name, component)`` of the names whose component changes when ``links`` join the graph.
+
+    ``labels`` has every label row written so far.  The ends of the new links
+    are replaced by the components they are in, and only this small graph of
+    components is solved.  Rows are returned for new names and for the members of
+    components that join one with a smaller name; all other names keep theirs.
+    """
+    ensure_checkpoint_dir(labels.sparkSession)
+    names = graph_ops.endpoint_names(links)
+    known = current_labels(labels.join(names, "name", "left_semi"))
+    ends = names.join(known, "name", "left").select(
+        "name", F.coalesce("component", "name").alias("component"), F.col("component").isNull().alias("new")
+    ).checkpoint()
+    pairs = graph_ops.usable_links(links).where("source <> target").select("source", "target").distinct()
+    for end, other, column in (("source", "target", "src"), ("target", "src", "dst")):
+        found = ends.select(F.col("name").alias(end), F.col("component").alias(column))
+        pairs = join_spread(pairs, found, [end], spread_by=F.col(other), parts=8).drop(end)
+    merged = connected_components(ends.select(F.col("component").alias("id")), pairs).withColumnRenamed("component", "to")
+    # No name leaves a component alone, so every row that names a current component tells a current member.
+    moved = join_spread(
+        labels.select("name", "component"), merged.where("id <> to").withColumnRenamed("id", "component"), ["component"],
+        spread_by=F.col("name"), parts=8,
+    )
+    fresh = ends.where("new").join(merged, F.col("component") == F.col("id"))
+    return moved.select("name", F.col("to").alias("component")).distinct().unionByName(fresh.select("name", F.col("to").alias("component")))
+
+
 def party_components(source: DataFrame, labels_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep component labels of the link graph current as links stream in.
 
-    The labels after a batch are a star forest (each name points at its
-    component's smallest name), which has the same components as every link
-    read so far.  A batch joins those stars with its new links and runs the
-    components again, so the work per batch is proportional to the vertices,
-    not to the whole link history.  Each batch writes the full label table
-    under its own batch id.
+    Each batch writes the labels it changes and no others (see
+    :func:`relabelled`); :func:`current_labels` reads the state of all names.
     """
-    spark = source.sparkSession
-    labels = BatchTable(spark, labels_path, T.StructType(
-        [T.StructField("name", T.StringType()), T.StructField("component", T.StringType())]
-    ), checkpoint)
+    labels = BatchTable(source.sparkSession, labels_path, LABELS_SCHEMA, checkpoint)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        prev = labels.last_before(batch_id).select("name", "component")
-        new_links = graph_ops.usable_links(df)
-        edges = new_links.select(F.col("source").alias("src"), F.col("target").alias("dst")).unionByName(
-            prev.select(F.col("name").alias("src"), F.col("component").alias("dst"))
-        )
-        vertices = graph_ops.endpoint_names(df).unionByName(prev.select("name")).select(F.col("name").alias("id"))
-        cc = connected_components(vertices, edges)
-        labels.write(cc.select(F.col("id").alias("name"), "component"), batch_id)
+        labels.write(relabelled(labels.before(batch_id), df), batch_id)
 
     return _start(source, checkpoint, trigger, batch_fn=batch)

@@ -108,19 +108,6 @@ class BatchTable:
         df = self._read()
         return df if df is not None else self._empty()
 
-    def last_before(self, batch_id: int) -> DataFrame:
-        """Rows of the latest batch written before ``batch_id`` (for tables holding full state)."""
-        earlier = self.before(batch_id)
-        latest = earlier.agg(F.max("batch_id")).first()[0]
-        if latest is None:
-            return earlier.limit(0)
-        return earlier.where(F.col("batch_id") == latest)
-
-    def latest(self) -> DataFrame:
-        df = self.all()
-        latest = df.agg(F.max("batch_id")).first()[0]
-        return df.where(F.col("batch_id") == latest) if latest is not None else df.limit(0)
-
 
 def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """For upsert-style batch outputs: each key's row from its latest batch."""

@@ -128,8 +128,40 @@ def test_party_components_any_batching(spark, duck):
     _land(base, pieces[3:])
     _forget_last_commit(ck)
     _run(jobs.party_components(_source(spark, base, "party_links"), labels, ck, ONCE))
-    table = BatchTable(spark, labels, spark.read.parquet(labels).drop("batch_id").schema)
-    assert_same(table.latest().select("name", "component"), duck, streams.STREAM_PARTY_COMPONENTS_SQL)
+    table = BatchTable(spark, labels, jobs.LABELS_SCHEMA)
+    assert_same(jobs.current_labels(table.all()), duck, streams.STREAM_PARTY_COMPONENTS_SQL)
+
+
+def test_new_links_relabel_only_the_components_they_join(spark):
+    links = "source string, target string"
+    labels = spark.createDataFrame(
+        [(n, "a") for n in "abc"] + [(n, "k") for n in "klm"] + [(n, "x") for n in "xyz"], jobs.LABELS_SCHEMA
+    )
+
+    def changes(*rows):
+        return sorted(tuple(r) for r in jobs.relabelled(labels, spark.createDataFrame(list(rows), links)).collect())
+
+    assert changes(("a", "c"), ("b", "b"), ("c", None)) == []
+    assert changes(("m", "y"), ("y", "m")) == [("x", "k"), ("y", "k"), ("z", "k")]
+    assert changes(("p", None), (None, None), ("q", "q"), ("n", "l")) == [("n", "k"), ("p", "p"), ("q", "q")]
+    # A new name smaller than the component's becomes its label.
+    assert changes(("B", "z")) == [("B", "B"), ("x", "B"), ("y", "B"), ("z", "B")]
+
+
+def test_chained_merges_keep_labels_current(spark):
+    import random
+
+    rng, labels, seen = random.Random(5), spark.createDataFrame([], jobs.LABELS_SCHEMA), []
+    for _ in range(4):
+        batch = [(f"n{rng.randrange(60)}", f"n{rng.randrange(60)}") for _ in range(12)]
+        seen += batch
+        new = jobs.relabelled(labels, spark.createDataFrame(batch, "source string, target string")).collect()
+        labels = spark.createDataFrame([*labels.collect(), *new], jobs.LABELS_SCHEMA)
+        want = {n: n for pair in seen for n in pair}
+        for _ in want:
+            for a, b in seen:
+                want[a] = want[b] = min(want[a], want[b])
+        assert dict(map(tuple, jobs.current_labels(labels).collect())) == want
 
 
 def test_shared_ip_alerts_any_batching(spark, duck):
