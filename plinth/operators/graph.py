@@ -245,26 +245,34 @@ def pagerank(links: DataFrame, *, damping: float = 0.85, tolerance: float = 5e-5
     scales the result, so it is left to the final division by the sum.  Rounds
     stop when the last flow is below ``tolerance`` of every score; reaching
     ``max_rounds`` raises instead of returning unsettled scores.
+
+    Rounds work on name ids, so that names, however long, are shuffled and
+    stored once and not in every round.
     """
     ensure_checkpoint_dir(links.sparkSession)
-    edges = usable_links(links).where(F.col("source") != F.col("target")).select("source", "target").distinct()
-    fan = edges.groupBy("source").agg((damping / F.count(F.lit(1))).alias("share"))
-    edges = join_spread(edges, fan, ["source"], spread_by=F.col("target"), parts=4).checkpoint()
-    state = endpoint_names(links).select("name", F.lit(1.0).alias("score"), F.lit(1.0).alias("flow")).checkpoint()
+    names = index_names(endpoint_names(links)).checkpoint()
+    edges = (
+        usable_links(links)
+        .where(F.col("source") != F.col("target"))
+        .select(name_id("source").alias("id"), name_id("target").alias("target"))
+        .distinct()
+    )
+    fan = edges.groupBy("id").agg((damping / F.count(F.lit(1))).alias("share"))
+    edges = edges.join(fan.hint("merge"), "id").checkpoint()
+    state = names.select("id", F.lit(1.0).alias("score"), F.lit(1.0).alias("flow"))
     for done in range(1, max_rounds + 1):
-        giving = state.where("flow > 0").select(F.col("name").alias("source"), "flow")
         came = (
-            join_spread(edges, giving, ["source"], spread_by=F.col("target"), parts=4)
-            .groupBy(F.col("target").alias("name"))
+            edges.join(state.where("flow > 0").select("id", "flow").hint("merge"), "id")
+            .groupBy(F.col("target").alias("id"))
             .agg(F.sum(F.col("flow") * F.col("share")).alias("came"))
         )
         flow = F.coalesce("came", F.lit(0.0))
-        state = state.join(came, "name", "left").select("name", (F.col("score") + flow).alias("score"), flow.alias("flow")).checkpoint()
+        state = state.join(came.hint("merge"), "id", "left").select("id", (F.col("score") + flow).alias("score"), flow.alias("flow")).checkpoint()
         if done % 4 and done < max_rounds:
             continue
         sums = state.agg(F.max(F.col("flow") / F.col("score")).alias("left"), F.sum("score").alias("total")).first()
         if sums["left"] is None or sums["left"] <= tolerance:
-            return state.select("name", (F.col("score") / F.lit(sums["total"])).alias("score"))
+            return names.join(state.hint("merge"), "id").select("name", (F.col("score") / F.lit(sums["total"])).alias("score"))
     raise ScoresDidNotSettle(f"scores still changing after {max_rounds} rounds")
 
 

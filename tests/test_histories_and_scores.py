@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -52,6 +53,18 @@ def test_pagerank_solves_its_equation(spark):
     assert np.allclose([got[n] for n in names], want, rtol=1e-3, atol=0)
 
 
+def test_pagerank_rounds_do_not_store_names_again(spark):
+    from plinth.session import checkpoint_root
+
+    def stored():
+        return sum(f.stat().st_size for f in Path(checkpoint_root(spark).removeprefix("file:")).rglob("*") if f.is_file())
+
+    a, b, c = (letter * 50_000 for letter in "abc")
+    before = stored()
+    assert pagerank(spark.createDataFrame([(a, b), (b, c)], "source string, target string")).count() == 3
+    assert stored() - before < 2 * len(a + b + c)
+
+
 def test_pagerank_refuses_unsettled_scores(spark):
     links = spark.createDataFrame([("a", "b"), ("b", "a"), ("c", "a")], "source string, target string")
     with pytest.raises(ScoresDidNotSettle):
