@@ -20,7 +20,8 @@ from plinth.operators.skew import join_spread
 #: 64-bit words of a parity sketch.
 WORDS = 16
 #: Sets of fewer shingles are sketched whole; each level above halves the share of the hashes that is.
-_WHOLE = 512
+#: Only shingles that two sets do not share show in their sketches, so a set may well have more than there are bits.
+_WHOLE = 2048
 _U = np.uint64
 
 
@@ -40,7 +41,7 @@ def parity_words(hashes: np.ndarray) -> np.ndarray:
 def may_link(a: str, b: str, percent: int) -> Column:
     """Whether the sketches of two sets, structs of ``n_shingles``, ``level`` and ``words``, allow a likeness of ``percent``.
 
-    Exact for sets that are sketched whole.  Of larger ones a part is seen; the
+    No link is lost between sets that are sketched whole.  Of larger ones a part is seen; the
     bound leaves room for chance, so that fewer than one in a hundred million links is lost.
     """
     get = lambda s, i: F.get(f"{s}.words", F.lit(i))
@@ -53,8 +54,11 @@ def may_link(a: str, b: str, percent: int) -> Column:
     sizes = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
     level = F.greatest(low, high)
     expected = (sizes[0] + sizes[1]) * ((100 - percent) / (100 + percent)) / F.pow(F.lit(2.0), level)
-    room = F.when(level == 0, 1e-6).otherwise(6.5 * F.sqrt(expected) + 8)
-    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (apart <= expected + room)
+    # Shingles that fall on one bit cancel out in twos, so fewer bits than shingles differ.
+    bits = F.when(low == high, 64.0 * WORDS).otherwise(32.0 * WORDS)
+    odd = (1 - F.exp(-2 * expected / bits)) / 2
+    most = F.when(level == 0, expected + 1e-6).otherwise(bits * odd + 6.5 * F.sqrt(bits * odd * (1 - odd)) + 8)
+    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (apart <= most)
 
 
 def equal_sets(sketched: DataFrame) -> DataFrame:

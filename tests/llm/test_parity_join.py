@@ -80,12 +80,28 @@ def test_sketches_allow_every_link_and_few_others(spark):
     common = np.sort(draw.integers(0, 2**64, 511, dtype=np.uint64))
     more = np.sort(np.append(common, draw.integers(0, 2**64, 20, dtype=np.uint64)))
     rows.append((True, *[(len(s), parity_level(len(s)), parity_words(s).tolist()) for s in (common, more)]))
+    common = np.sort(draw.integers(0, 2**64, 2047, dtype=np.uint64))
+    more = np.sort(np.append(common, draw.integers(0, 2**64, 20, dtype=np.uint64)))
+    rows.append((True, *[(len(s), parity_level(len(s)), parity_words(s).tolist()) for s in (common, more)]))
     one = "struct<n_shingles:bigint,level:int,words:array<bigint>>"
     found = spark.createDataFrame(rows, f"linked boolean, a {one}, b {one}").select("linked", may_link("a", "b", 85).alias("may")).collect()
     assert all(r["may"] for r in found if r["linked"])
     assert sum(r["may"] for r in found if not r["linked"]) < 0.1 * len(found)
 
 
+def test_sketches_tell_sets_just_below_the_threshold_apart(spark):
+    draw, rows = np.random.default_rng(6), []
+    for n in [520, 600, 800, 1000] * 5:
+        # Four fifths of all shingles are common: too few for a link at 85 %.
+        both = n * 8 // 9
+        common = draw.integers(0, 2**64, both, dtype=np.uint64)
+        a, b = (np.sort(np.concatenate([common, draw.integers(0, 2**64, n - both, dtype=np.uint64)])) for _ in range(2))
+        rows.append(tuple((n, parity_level(n), parity_words(s).tolist()) for s in (a, b)))
+    one = "struct<n_shingles:bigint,level:int,words:array<bigint>>"
+    found = spark.createDataFrame(rows, f"a {one}, b {one}").select(may_link("a", "b", 85).alias("may")).collect()
+    assert sum(r["may"] for r in found) <= 2
+
+
 def test_linked_sizes_are_in_neighbouring_bands():
     starts = band_starts(85)
     band = lambda n: max(i for i, s in enumerate(starts) if s <= n)
