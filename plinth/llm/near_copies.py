@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plinth.llm.linking import linked_groups, parity_words
-from plinth.llm.shingles import mix, random_words, shingles
+from plinth.llm.shingles import Rebuilt, mix, random_words, shingles
 from plinth.llm.tables import stored
 
 # 64 bands of 8 bins: of pairs with a likeness of 0.8, 8 in a million share no band; of those with 0.5, 78 % share none.
@@ -19,7 +19,7 @@ BINS, ROWS = 512, 8
 SKETCH = "n_shingles bigint, digest binary, words array<bigint>, keys array<bigint>"
 _U = np.uint64
 # For each bin the order in which others are asked for a value when it is empty.
-_DONORS = np.argsort(random_words(BINS * BINS, 2).reshape(BINS, BINS), axis=1)
+_DONORS = Rebuilt(lambda bins: np.argsort(random_words(bins * bins, 2).reshape(bins, bins), axis=1), BINS)
 _ASKED = 16  # at once
 _EDGES = np.arange(BINS, dtype=np.uint64) << _U(64 - BINS.bit_length() + 1)
 _BANDS = random_words(BINS, 3).reshape(-1, ROWS) | _U(1)
@@ -38,7 +38,7 @@ def band_keys(hashes: np.ndarray) -> np.ndarray:
     values = hashes[np.minimum(first, len(hashes) - 1)]
     empty, asked = np.flatnonzero(~filled), 0
     while len(empty):
-        donors = _DONORS[empty, asked : asked + _ASKED]
+        donors = _DONORS()[empty, asked : asked + _ASKED]
         able = filled[donors]
         at = able.argmax(axis=1)
         found = able[np.arange(len(empty)), at]

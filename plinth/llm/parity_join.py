@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plinth.llm.linking import linked_groups, parity_words
-from plinth.llm.shingles import mix, random_words, shingles
+from plinth.llm.shingles import Rebuilt, mix, random_words, shingles
 from plinth.llm.tables import stored
 
 #: Segments used in each size band.  Of a larger sketch the first ones are; a smaller one is followed by others with new hashes.
@@ -28,7 +28,7 @@ MIN_BITS = 3
 SKETCH = "n_shingles bigint, digest binary, words array<bigint>, keys array<bigint>"
 _U = np.uint64
 _SEEDS = random_words(SEGMENTS, 4)
-_CODES = random_words(1 << 16, 5)
+_CODES = Rebuilt(random_words, 1 << 16, 5)
 
 
 def band_starts(percent: int) -> list[int]:
@@ -57,7 +57,7 @@ def _segment_keys(hashes: np.ndarray, segments: int, band: int) -> np.ndarray:
         hashes, at = hashes[at < SEGMENTS], at[at < SEGMENTS]
     # A segment has 2^16 bits.  Its key is the XOR of a code for each bit that is set; folded to one word it shows how many are.
     found = np.zeros((2, int(at.max(initial=0)) + 1), np.uint64)
-    np.bitwise_xor.at(found[0], at.astype(np.int64), _CODES[(hashes & _U(0xFFFF)).astype(np.int64)])
+    np.bitwise_xor.at(found[0], at.astype(np.int64), _CODES()[(hashes & _U(0xFFFF)).astype(np.int64)])
     np.bitwise_xor.at(found[1], at.astype(np.int64), _U(1) << (hashes & _U(63)))
     place = np.arange(found.shape[1], dtype=np.uint64) + _U(band << 32)
     return mix(found[0] + mix(place))[np.bitwise_count(found[1]) >= MIN_BITS].view(np.int64)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,18 +26,40 @@ def random_words(n: int, seed: int) -> np.ndarray:
     return mix(np.arange(1, n + 1, dtype=np.uint64) * _U(0x9E3779B97F4A7C15) + _U(seed))
 
 
+class Rebuilt:
+    """A large table that is made where it is first used.
+
+    Functions are sent to Python workers with all that they refer to, and Spark
+    keeps what it sends in the driver's memory.  Of this table only the recipe is sent.
+    """
+
+    def __init__(self, make: Callable[..., np.ndarray], *args: int) -> None:
+        self._make, self._args, self._table = make, args, None
+
+    def __reduce__(self) -> tuple:
+        return Rebuilt, (self._make, *self._args)
+
+    def __call__(self) -> np.ndarray:
+        if self._table is None:
+            self._table = self._make(*self._args)
+        return self._table
+
+
+def _powers(base: int) -> np.ndarray:
+    """The powers of ``base`` from 0 on, modulo 2^64, for every place in a part."""
+    table = np.full(_PART, base, np.uint64)
+    table[0] = 1
+    return np.multiply.accumulate(table)
+
+
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BYTE = random_words(256, 1)
 _BYTE[ord("A") : ord("Z") + 1] = _BYTE[ord("a") : ord("z") + 1]  # A to Z count as a to z
 _BYTE[_SPACE] = 0
 _BASE = 0x5851F42D4C957F2D
-_POWERS = np.full(_PART, _BASE, np.uint64)
-_POWERS[0] = 1
-_POWERS = np.multiply.accumulate(_POWERS)
-_INVERSES = np.full(_PART, pow(_BASE, -1, 1 << 64), np.uint64)
-_INVERSES[0] = 1
-_INVERSES = np.multiply.accumulate(_INVERSES)
+_POWERS = Rebuilt(_powers, _BASE)
+_INVERSES = Rebuilt(_powers, pow(_BASE, -1, 1 << 64))
 
 
 def _word_hashes(text: bytes) -> np.ndarray:
@@ -60,8 +82,8 @@ def _word_hashes(text: bytes) -> np.ndarray:
         space = _SPACE[part]
         starts = np.flatnonzero(~space & np.concatenate(([True], space[:-1])))
         if len(starts):
-            sums = np.add.reduceat(_BYTE[part] * _POWERS[: len(part)], starts)
-            found.append(mix(sums * _INVERSES[starts]))
+            sums = np.add.reduceat(_BYTE[part] * _POWERS()[: len(part)], starts)
+            found.append(mix(sums * _INVERSES()[starts]))
         start = end
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 

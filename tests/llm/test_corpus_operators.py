@@ -12,9 +12,10 @@ import time
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from plinth.llm import queries
+from plinth.llm import near_copies, parity_join, queries, shingles
 from plinth.llm.block_names import exact_groups, name_texts
 from plinth.llm.credentials import BASE_KINDS, find_secrets, span_list
 from plinth.llm.language import drop_unclear, language, language_samples
@@ -376,6 +377,18 @@ def test_equal_hashes_of_different_blocks_are_refused(spark, monkeypatch):
 
 # --- near copies
 
+def test_functions_sent_to_workers_leave_their_tables_behind():
+    text = " ".join(words(300, 3))
+    found = shingles.shingles(text, 4)
+    for function, args in (
+        (shingles.shingles, (text, 4)), (near_copies.band_keys, (found,)), (parity_join._segment_keys, (found, 50, 3)),
+    ):
+        expected = function(*args)  # the tables are made by now
+        sent = cloudpickle.dumps(function)
+        assert len(sent) < 50_000
+        assert np.array_equal(cloudpickle.loads(sent)(*args), expected)
+
+
 def test_near_groups_equal_all_pairs(spark):
     pick = random.Random(4)
     rows, next_id = odd_rows()[:6], 1000
